@@ -8,21 +8,30 @@ the caller writes or collects the result.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loanscope.operators.asof import as_of_lookup
 from loanscope.operators.book import (
     book_as_of,
     current_book,
     current_borrowers,
+    current_loans,
     distinct_partners,
 )
+from loanscope.operators.joins import city_geography
 from loanscope.plans import customers as cust
+from loanscope.plans import feed, quality
 from loanscope.plans import geography as geo
 from loanscope.plans import institutions as inst
 from loanscope.plans import portfolio as port
-from loanscope.sources.tables import RawTables
+from loanscope.session import work_dir
+from loanscope.sources import ingest
+from loanscope.sources.sinks import publish, read_published
+from loanscope.sources.tables import RawTables, read_raw
 
 # The moment the earlier book is taken at when partner statuses are compared.
 PARTNER_STATUS_BASELINE = "2026-01-01 00:00:00"
@@ -284,3 +293,150 @@ def partner_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     b = BookInputs(spark, data_dir)
     old = inst.partner_measures(book_as_of(b.raw.loans, PARTNER_STATUS_BASELINE), b.partners)
     return inst.partner_status_changes(old, b.partner_measures)
+
+
+# Change feed
+
+# The moment loan statuses are reported as of.
+STATUS_AS_OF = "2026-01-01 00:00:00"
+
+
+def dedupe_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed with one row per event id, first delivery kept."""
+    return feed.dedupe_status_events(BookInputs(spark, data_dir).raw.events)
+
+
+def loan_status_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan's status as of 2026-01-01 from the change feed."""
+    return feed.loan_status_as_of(BookInputs(spark, data_dir).raw.events, STATUS_AS_OF)
+
+
+def status_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of consecutive status pairs per loan in the feed."""
+    return feed.status_transition_matrix(BookInputs(spark, data_dir).raw.events)
+
+
+def event_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: events, late events and the worst delay."""
+    return feed.event_lateness_profile(BookInputs(spark, data_dir).raw.events)
+
+
+def cure_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of overdue reports per month followed by a return to Active."""
+    return feed.cure_rate_by_month(BookInputs(spark, data_dir).raw.events)
+
+
+def daily_new_defaults_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans reported Defaulted per day with a trailing 7-day mean."""
+    return feed.daily_new_defaults_trend(BookInputs(spark, data_dir).raw.events)
+
+
+def time_to_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from disbursement to the first reported default per loan."""
+    b = BookInputs(spark, data_dir)
+    return feed.time_to_default(current_loans(b.raw.loans), b.raw.events)
+
+
+def run_apply_loan_status_feed(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Merge the feed into the current loan table and publish it.
+
+    Publishes ``<out_dir>/loan_status`` and the feed rows of unknown loans to
+    ``<out_dir>/unknown_loan_events``; returns the published status table.
+    """
+    raw = RawTables(spark, data_dir)
+    current = current_loans(raw.loans)
+    publish(feed.events_for_unknown_loans(raw.events, current), os.path.join(out_dir, "unknown_loan_events"))
+    publish(feed.apply_status_feed(current, raw.events), os.path.join(out_dir, "loan_status"))
+    return read_published(spark, os.path.join(out_dir, "loan_status"))
+
+
+def apply_loan_status_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current loan's status after the change feed, published under the working folder."""
+    return run_apply_loan_status_feed(spark, data_dir, work_dir(spark, "apply_loan_status_feed"))
+
+
+def customer_profile_at_loan_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current loan with the borrower version current at the loan row's extract time."""
+    raw = RawTables(spark, data_dir)
+    loans = current_loans(raw.loans).select(
+        "loan_id", "customer_id", F.col("updated_at").alias("loan_updated_at")
+    )
+    versions = raw.customers.dropDuplicates(["customer_id", "updated_at"])
+    looked = as_of_lookup(
+        loans,
+        "loan_id",
+        "customer_id",
+        "loan_updated_at",
+        versions,
+        "updated_at",
+        ["city_id", "annual_income", "cibil_score"],
+    )
+    return looked.select(
+        "loan_id",
+        "customer_id",
+        "loan_updated_at",
+        F.col("updated_at").alias("customer_version_at"),
+        "city_id",
+        "annual_income",
+        "cibil_score",
+    )
+
+
+# Ingestion and data quality
+
+
+def ingest_loan_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the current loan table (one row per loan) under the working folder."""
+    return ingest.ingest_loan_snapshot(spark, data_dir, work_dir(spark, "ingest_loan_snapshot"))
+
+
+def ingest_customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the current borrower table under the working folder."""
+    return ingest.ingest_customer_snapshot(spark, data_dir, work_dir(spark, "ingest_customer_snapshot"))
+
+
+def ingest_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the partner table under the working folder."""
+    return ingest.ingest_institutions(spark, data_dir, work_dir(spark, "ingest_institutions"))
+
+
+def build_geography_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities with state name and region."""
+    raw = RawTables(spark, data_dir)
+    return city_geography(raw.dim_city, raw.dim_state)
+
+
+def run_quarantine_invalid_loans(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Validate every loans row; publish failures to ``<out_dir>/quarantine`` and the rest to ``<out_dir>/valid``."""
+    raw = RawTables(spark, data_dir)
+    validated = quality.validate_loans(raw.loans, raw.customers, raw.institutions)
+    publish(quality.quarantine_invalid_loans(validated), os.path.join(out_dir, "quarantine"))
+    publish(quality.valid_loans(validated), os.path.join(out_dir, "valid"))
+    return read_published(spark, os.path.join(out_dir, "quarantine"))
+
+
+def quarantine_invalid_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw loan rows failing validation, each with the first rule broken."""
+    return run_quarantine_invalid_loans(spark, data_dir, work_dir(spark, "quarantine_invalid_loans"))
+
+
+def loan_data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row, null and distinct counts per column of the six raw tables, as stored."""
+    names = ["loans", "customers", "institutions", "loan_status_events", "dim_city", "dim_state"]
+    return quality.loan_data_quality_profile({n: read_raw(spark, data_dir, n) for n in names})
+
+
+def orphan_loan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan references to borrowers or partners missing from the master tables."""
+    raw = RawTables(spark, data_dir)
+    return quality.orphan_loan_references(raw.loans, raw.customers, raw.institutions)
+
+
+def conflicting_loan_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans delivered with more than one distinct row."""
+    return quality.conflicting_loan_snapshots(RawTables(spark, data_dir).loans)
+
+
+def namesake_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partner names shared by several ids once case and blanks are ignored."""
+    return quality.namesake_institutions(RawTables(spark, data_dir).institutions)

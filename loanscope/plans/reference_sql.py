@@ -425,3 +425,184 @@ SELECT p.institution_name, r.city_name, CAST(COUNT(loan_id) AS BIGINT) AS total_
 FROM city_rows r JOIN partners p ON r.institution_id = p.institution_id
 GROUP BY 1, 2
 """
+
+# Change feed
+
+_FIRST = """
+firsts AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rn FROM loan_status_events
+    ) WHERE rn = 1
+)
+"""
+
+DEDUPE_STATUS_EVENTS_SQL = f"""
+WITH {_FIRST}
+SELECT event_id, loan_id, loan_status, event_time, received_at, channel FROM firsts
+"""
+
+LOAN_STATUS_AS_OF_SQL = """
+SELECT loan_id, loan_status, event_time FROM (
+    SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY event_time DESC, event_id DESC) AS rn
+    FROM loan_status_events
+    WHERE event_time IS NOT NULL AND event_time <= TIMESTAMP '2026-01-01 00:00:00'
+) WHERE rn = 1
+"""
+
+_ORDERED = f"""
+{_FIRST},
+ordered AS (
+    SELECT *, lead(loan_status) OVER (PARTITION BY loan_id ORDER BY event_time, event_id) AS next_status
+    FROM firsts WHERE event_time IS NOT NULL
+)
+"""
+
+STATUS_TRANSITION_MATRIX_SQL = f"""
+WITH {_ORDERED}
+SELECT loan_status AS from_status, next_status AS to_status, CAST(COUNT(*) AS BIGINT) AS transitions
+FROM ordered WHERE next_status IS NOT NULL GROUP BY 1, 2
+"""
+
+CURE_RATE_BY_MONTH_SQL = f"""
+WITH {_ORDERED}
+SELECT CAST(date_trunc('month', event_time) AS DATE) AS month, CAST(COUNT(*) AS BIGINT) AS overdue_events,
+       CAST(SUM(CASE WHEN next_status = 'Active' THEN 1 ELSE 0 END) AS BIGINT) AS cured,
+       {_pct("SUM(CASE WHEN next_status = 'Active' THEN 1 ELSE 0 END)", "COUNT(*)")} AS cure_rate_pct
+FROM ordered WHERE loan_status = 'Overdue' GROUP BY 1
+"""
+
+_LATE_US = "(epoch_us(received_at) - epoch_us(event_time))"
+
+EVENT_LATENESS_PROFILE_SQL = f"""
+WITH {_FIRST}
+SELECT channel, CAST(COUNT(*) AS BIGINT) AS events,
+       CAST(SUM(CASE WHEN {_LATE_US} > 86400000000 THEN 1 ELSE 0 END) AS BIGINT) AS late_events,
+       {_pct(f"SUM(CASE WHEN {_LATE_US} > 86400000000 THEN 1 ELSE 0 END)", "COUNT(*)")} AS late_share_pct,
+       CAST(floor(MAX({_LATE_US}) / 1000000) AS BIGINT) AS max_lateness_seconds
+FROM firsts WHERE event_time IS NOT NULL GROUP BY channel
+"""
+
+_CURRENT = """
+cur AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY updated_at DESC) AS rn
+        FROM loans WHERE loan_id IS NOT NULL) WHERE rn = 1
+)
+"""
+
+TIME_TO_DEFAULT_SQL = f"""
+WITH {_CURRENT},
+f AS (SELECT loan_id, MIN(event_time) AS first_default_time FROM loan_status_events
+      WHERE loan_status = 'Defaulted' AND event_time IS NOT NULL GROUP BY loan_id)
+SELECT c.loan_id, c.disbursement_date, f.first_default_time,
+       CAST(date_diff('day', c.disbursement_date, CAST(f.first_default_time AS DATE)) AS INTEGER) AS days_to_default
+FROM cur c JOIN f ON c.loan_id = f.loan_id WHERE c.disbursement_date IS NOT NULL
+"""
+
+DAILY_NEW_DEFAULTS_TREND_SQL = """
+WITH t AS (SELECT CAST(event_time AS DATE) AS d, * FROM loan_status_events WHERE event_time IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(MIN(d), MAX(d), INTERVAL 1 DAY)) AS DATE) AS event_date FROM t),
+per AS (SELECT d, COUNT(DISTINCT loan_id) AS n FROM t WHERE loan_status = 'Defaulted' GROUP BY d),
+filled AS (SELECT event_date, CAST(COALESCE(n, 0) AS BIGINT) AS defaults FROM days LEFT JOIN per ON per.d = days.event_date)
+SELECT event_date, defaults,
+       AVG(CAST(defaults AS DOUBLE)) OVER (ORDER BY event_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS avg_7d
+FROM filled
+"""
+
+APPLY_LOAN_STATUS_FEED_SQL = f"""
+WITH {_CURRENT},
+last AS (
+    SELECT * FROM (
+        SELECT loan_id, loan_status, event_time,
+               row_number() OVER (PARTITION BY loan_id ORDER BY event_time DESC, event_id DESC) AS rn
+        FROM loan_status_events WHERE event_time IS NOT NULL) WHERE rn = 1
+)
+SELECT c.loan_id,
+       CASE WHEN l.event_time > c.updated_at THEN l.loan_status ELSE c.loan_status END AS loan_status,
+       CASE WHEN l.event_time > c.updated_at THEN 'feed' ELSE 'snapshot' END AS status_source,
+       CASE WHEN l.event_time > c.updated_at THEN l.event_time ELSE c.updated_at END AS status_time
+FROM cur c LEFT JOIN last l ON c.loan_id = l.loan_id
+"""
+
+CUSTOMER_PROFILE_AT_LOAN_SNAPSHOT_SQL = f"""
+WITH {_CURRENT},
+v AS (SELECT DISTINCT customer_id, updated_at, city_id, annual_income, cibil_score FROM customers),
+m AS (
+    SELECT * FROM (
+        SELECT c.loan_id, v.updated_at, v.city_id, v.annual_income, v.cibil_score,
+               row_number() OVER (PARTITION BY c.loan_id ORDER BY v.updated_at DESC) AS rn
+        FROM cur c JOIN v ON c.customer_id = v.customer_id AND v.updated_at <= c.updated_at
+    ) WHERE rn = 1
+)
+SELECT c.loan_id, c.customer_id, c.updated_at AS loan_updated_at, m.updated_at AS customer_version_at,
+       m.city_id, m.annual_income, m.cibil_score
+FROM cur c LEFT JOIN m ON c.loan_id = m.loan_id
+"""
+
+# Ingestion and data quality
+
+INGEST_LOAN_SNAPSHOT_SQL = f"""
+WITH {_CURRENT}
+SELECT loan_id, customer_id, institution_id, loan_amount, loan_status, disbursement_date, updated_at FROM cur
+"""
+
+INGEST_CUSTOMER_SNAPSHOT_SQL = """
+SELECT customer_id, full_name, city_id, employemnet_type AS employment_type, annual_income, cibil_score, updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC) AS rn FROM customers)
+WHERE rn = 1
+"""
+
+INGEST_INSTITUTIONS_SQL = """
+SELECT institution_id, MIN(institution_name) AS institution_name FROM institutions
+WHERE institution_id IS NOT NULL GROUP BY institution_id
+"""
+
+BUILD_GEOGRAPHY_DIMENSION_SQL = """
+SELECT c.city_id, c.city_name, c.state_id, s.state_name, s.region, c.tier_classification
+FROM dim_city c LEFT JOIN dim_state s ON c.state_id = s.state_id
+"""
+
+QUARANTINE_INVALID_LOANS_SQL = """
+WITH r AS (
+    SELECT l.*,
+        CASE WHEN loan_id IS NULL THEN 'null_loan_id'
+             WHEN loan_amount IS NULL OR loan_amount <= 0 THEN 'bad_amount'
+             WHEN loan_status IS NULL OR loan_status NOT IN ('Active', 'Closed', 'Overdue', 'Defaulted') THEN 'bad_status'
+             WHEN NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = l.customer_id) THEN 'unknown_customer'
+             WHEN NOT EXISTS (SELECT 1 FROM institutions i WHERE i.institution_id = l.institution_id)
+                 THEN 'unknown_institution'
+        END AS reason
+    FROM loans l
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+ORPHAN_LOAN_REFERENCES_SQL = """
+WITH t AS (SELECT DISTINCT loan_id, customer_id, institution_id FROM loans),
+f AS (
+    SELECT t.*,
+        NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = t.customer_id) AS missing_customer,
+        NOT EXISTS (SELECT 1 FROM institutions i WHERE i.institution_id = t.institution_id) AS missing_institution
+    FROM t
+)
+SELECT * FROM f WHERE missing_customer OR missing_institution
+"""
+
+CONFLICTING_LOAN_SNAPSHOTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM loans WHERE loan_id IS NOT NULL),
+m AS (
+    SELECT loan_id, CAST(COUNT(*) AS BIGINT) AS snapshot_rows,
+           arg_min_null(loan_status, updated_at) AS first_status, arg_max_null(loan_status, updated_at) AS last_status
+    FROM d GROUP BY loan_id HAVING COUNT(*) >= 2
+)
+SELECT *, first_status IS DISTINCT FROM last_status AS status_changed FROM m
+"""
+
+NAMESAKE_INSTITUTIONS_SQL = """
+WITH d AS (SELECT DISTINCT institution_id, institution_name FROM institutions WHERE institution_name IS NOT NULL),
+k AS (SELECT *, lower(trim(regexp_replace(institution_name, '[\\s\\x{00A0}\\x{2007}\\x{202F}]+', ' ', 'g'))) AS name_key
+      FROM d)
+SELECT name_key, CAST(COUNT(DISTINCT institution_id) AS BIGINT) AS ids,
+       CAST(COUNT(DISTINCT institution_name) AS BIGINT) AS spellings
+FROM k GROUP BY name_key HAVING COUNT(DISTINCT institution_id) >= 2
+"""
