@@ -24,6 +24,7 @@ from loanscope.operators.book import (
 )
 from loanscope.operators.joins import city_geography
 from loanscope.plans import customers as cust
+from loanscope.plans import distribution as dist
 from loanscope.plans import feed, quality
 from loanscope.plans import geography as geo
 from loanscope.plans import institutions as inst
@@ -440,3 +441,46 @@ def conflicting_loan_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def namesake_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partner names shared by several ids once case and blanks are ignored."""
     return quality.namesake_institutions(RawTables(spark, data_dir).institutions)
+
+
+# Distributions and samples
+
+# Seed of the audit sample.
+AUDIT_SEED = 42
+
+
+def borrower_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the disbursed book held by the top 1%, 5% and 10% of borrowers."""
+    return dist.borrower_concentration(BookInputs(spark, data_dir).book)
+
+
+def institution_loss_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partners ranked by defaulted value with the running share of losses."""
+    return dist.institution_loss_pareto(BookInputs(spark, data_dir).partner_measures)
+
+
+def loan_amount_percentiles_by_institution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and 90th percentile of loan size per partner name."""
+    b = BookInputs(spark, data_dir)
+    return dist.loan_amount_percentiles_by_institution(b.book, b.partners)
+
+
+def median_income_by_employment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borrower count and exact median income per employment type."""
+    return dist.median_income_by_employment(BookInputs(spark, data_dir).borrowers)
+
+
+def approx_loan_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of loan size per partner name."""
+    b = BookInputs(spark, data_dir)
+    return dist.approx_loan_amount_quantiles(b.book, b.partners)
+
+
+def frequent_partners_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partner ids holding at least 1% of all raw loan rows."""
+    return dist.frequent_partners(RawTables(spark, data_dir).loans)
+
+
+def audit_sample_per_institution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 20 random disbursed current loans per partner id (seed 42)."""
+    return dist.audit_sample(current_loans(RawTables(spark, data_dir).loans), seed=AUDIT_SEED)

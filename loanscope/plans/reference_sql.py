@@ -606,3 +606,73 @@ SELECT name_key, CAST(COUNT(DISTINCT institution_id) AS BIGINT) AS ids,
        CAST(COUNT(DISTINCT institution_name) AS BIGINT) AS spellings
 FROM k GROUP BY name_key HAVING COUNT(DISTINCT institution_id) >= 2
 """
+
+# Distributions
+
+BORROWER_CONCENTRATION_SQL = f"""
+WITH {BOOK},
+e AS (SELECT customer_id, SUM(loan_amount) AS exposure FROM disb WHERE loan_amount IS NOT NULL GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY exposure DESC, customer_id) AS rk, COUNT(*) OVER () AS n,
+             SUM(exposure) OVER () AS total FROM e),
+p AS (SELECT unnest([1, 5, 10]) AS top_pct)
+SELECT CAST(p.top_pct AS INTEGER) AS top_pct, CAST((p.top_pct * MAX(n) + 99) // 100 AS BIGINT) AS borrowers,
+       {_pct("COALESCE(SUM(CASE WHEN rk <= (p.top_pct * n + 99) // 100 THEN exposure END), 0)", "MAX(total)")}
+           AS share_pct
+FROM p, r GROUP BY p.top_pct
+"""
+
+INSTITUTION_LOSS_PARETO_SQL = f"""
+WITH {BOOK}, {_PARTNER_ROWS},
+l AS (SELECT institution_name, {_LOSS} AS loss FROM partner_rows GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY loss DESC, institution_name NULLS LAST) AS rk,
+             SUM(loss) OVER (ORDER BY loss DESC, institution_name NULLS LAST
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running,
+             SUM(loss) OVER () AS total
+      FROM l WHERE loss > 0)
+SELECT CAST(rk AS INTEGER) AS rank, institution_name, {_lakhs("loss")} AS loss_lakhs,
+       {_pct("running", "total")} AS cumulative_share_pct
+FROM r
+"""
+
+
+def _interpolated(value: str, num: int, den: int) -> str:
+    """Exact linear interpolation at p = num/den over rows ranked ``rk`` among ``n``."""
+    pos = f"((n - 1) * {num})"
+    lo = f"({pos} // {den} + 1)"
+    frac = f"({pos} % {den})"
+    hi = f"(CASE WHEN {frac} > 0 THEN {lo} + 1 ELSE {lo} END)"
+    lo_v = f"MAX(CASE WHEN rk = {lo} THEN {value} END)"
+    hi_v = f"MAX(CASE WHEN rk = {hi} THEN {value} END)"
+    return _r(f"{lo_v} * {den} + ({hi_v} - {lo_v}) * MAX({frac})", str(den))
+
+
+LOAN_AMOUNT_PERCENTILES_BY_INSTITUTION_SQL = f"""
+WITH {BOOK}, {_PARTNER_ROWS},
+r AS (SELECT institution_name, loan_amount,
+             row_number() OVER (PARTITION BY institution_name ORDER BY loan_amount) AS rk,
+             COUNT(*) OVER (PARTITION BY institution_name) AS n
+      FROM partner_rows WHERE loan_amount IS NOT NULL)
+SELECT institution_name, CAST(MAX(n) AS BIGINT) AS loans,
+       {_interpolated("loan_amount", 1, 2)} AS p50_amount, {_interpolated("loan_amount", 9, 10)} AS p90_amount
+FROM r GROUP BY institution_name
+"""
+
+MEDIAN_INCOME_BY_EMPLOYMENT_SQL = f"""
+WITH {BOOK},
+c AS (SELECT employment_type, COUNT(*) AS borrowers, COUNT(annual_income) AS with_income
+      FROM borrowers GROUP BY 1),
+r AS (SELECT employment_type, annual_income,
+             row_number() OVER (PARTITION BY employment_type ORDER BY annual_income) AS rk,
+             COUNT(*) OVER (PARTITION BY employment_type) AS n
+      FROM borrowers WHERE annual_income IS NOT NULL),
+m AS (SELECT employment_type, {_interpolated("annual_income", 1, 2)} AS median_income FROM r GROUP BY 1)
+SELECT c.employment_type, CAST(c.borrowers AS BIGINT) AS borrowers, CAST(c.with_income AS BIGINT) AS with_income,
+       m.median_income
+FROM c LEFT JOIN m ON c.employment_type IS NOT DISTINCT FROM m.employment_type
+"""
+
+FREQUENT_PARTNERS_APPROX_SQL = """
+WITH c AS (SELECT institution_id, COUNT(*) AS approx_rows FROM loans GROUP BY 1)
+SELECT institution_id, CAST(approx_rows AS BIGINT) AS approx_rows FROM c
+WHERE approx_rows >= 0.01 * (SELECT COUNT(*) FROM loans)
+"""
