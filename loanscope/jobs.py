@@ -22,17 +22,18 @@ from loanscope.operators.book import (
     current_loans,
     distinct_partners,
 )
-from loanscope.operators.joins import city_geography
+from loanscope.operators.joins import city_geography, sized_broadcast
 from loanscope.plans import customers as cust
 from loanscope.plans import distribution as dist
 from loanscope.plans import feed, quality
 from loanscope.plans import geography as geo
 from loanscope.plans import institutions as inst
 from loanscope.plans import portfolio as port
-from loanscope.session import work_dir
+from loanscope.session import checkpoint_root, work_dir
 from loanscope.sources import ingest
 from loanscope.sources.sinks import publish, read_published
 from loanscope.sources.tables import RawTables, read_raw
+from loanscope.streaming import jobs as streams
 
 # The moment the earlier book is taken at when partner statuses are compared.
 PARTNER_STATUS_BASELINE = "2026-01-01 00:00:00"
@@ -484,3 +485,86 @@ def frequent_partners_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sample_per_institution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 20 random disbursed current loans per partner id (seed 42)."""
     return dist.audit_sample(current_loans(RawTables(spark, data_dir).loans), seed=AUDIT_SEED)
+
+
+# Streaming jobs, run over the table files of ``data_dir`` until drained
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = work_dir(spark, name)
+    return os.path.join(base, "out"), os.path.join(base, "checkpoint")
+
+
+def _drain(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_loan_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the loan snapshot file into the current loan table; return the table."""
+    out, ckpt = _stream_dirs(spark, "stream_loan_snapshot_ingest")
+    _drain(streams.run_loan_snapshot_ingest(spark, data_dir, out, ckpt, file_glob="loans.parquet"))
+    return streams.snapshot_ingest_result(spark, out)
+
+
+def stream_loan_status_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the change feed into each loan's latest status; return the table."""
+    out, ckpt = _stream_dirs(spark, "stream_loan_status_feed")
+    _drain(streams.run_loan_status_feed(spark, data_dir, out, ckpt, file_glob="loan_status_events.parquet"))
+    return streams.loan_status_feed_result(spark, out)
+
+
+def stream_status_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the change feed into distinct-event counts per day and status."""
+    out, ckpt = _stream_dirs(spark, "stream_status_event_counts")
+    _drain(streams.run_status_event_counts(spark, data_dir, out, ckpt, file_glob="loan_status_events.parquet"))
+    return streams.status_event_counts_result(spark, out)
+
+
+def stream_late_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the change feed, quarantining events that arrive more than a day late."""
+    out, ckpt = _stream_dirs(spark, "stream_late_event_quarantine")
+    _drain(streams.run_late_event_quarantine(spark, data_dir, out, ckpt, file_glob="loan_status_events.parquet"))
+    return streams.late_event_quarantine_result(spark, out)
+
+
+def loan_city_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """loan_id -> borrower city_name for current loans, materialised for stream joins."""
+    raw = RawTables(spark, data_dir)
+    loans = current_loans(raw.loans).select("loan_id", "customer_id")
+    homes = current_borrowers(raw.customers).select("customer_id", "city_id")
+    cities = sized_broadcast(raw.dim_city.select("city_id", "city_name"))
+    checkpoint_root(spark)
+    return loans.join(homes, "customer_id").join(cities, "city_id").select("loan_id", "city_name").checkpoint()
+
+
+def loan_partner_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """loan_id -> partner name for current loans (one row per distinct partner row)."""
+    raw = RawTables(spark, data_dir)
+    loans = current_loans(raw.loans).select("loan_id", "institution_id")
+    checkpoint_root(spark)
+    joined = loans.join(distinct_partners(raw.institutions), "institution_id")
+    return joined.select("loan_id", "institution_name").checkpoint()
+
+
+def stream_city_default_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the change feed into new defaults per borrower city and day."""
+    out, ckpt = _stream_dirs(spark, "stream_city_default_alerts")
+    lookup = loan_city_lookup(spark, data_dir)
+    _drain(
+        streams.run_city_default_alerts(spark, data_dir, lookup, out, ckpt, file_glob="loan_status_events.parquet")
+    )
+    return streams.city_default_alerts_result(spark, out)
+
+
+def stream_institution_default_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the change feed into defaulted loans per partner name."""
+    out, ckpt = _stream_dirs(spark, "stream_institution_default_watch")
+    lookup = loan_partner_lookup(spark, data_dir)
+    _drain(
+        streams.run_institution_default_watch(
+            spark, data_dir, lookup, out, ckpt, file_glob="loan_status_events.parquet"
+        )
+    )
+    return streams.institution_default_watch_result(spark, out)

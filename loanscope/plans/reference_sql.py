@@ -676,3 +676,47 @@ WITH c AS (SELECT institution_id, COUNT(*) AS approx_rows FROM loans GROUP BY 1)
 SELECT institution_id, CAST(approx_rows AS BIGINT) AS approx_rows FROM c
 WHERE approx_rows >= 0.01 * (SELECT COUNT(*) FROM loans)
 """
+
+# Streaming jobs: their final results over the whole input
+
+STREAM_LOAN_SNAPSHOT_INGEST_SQL = INGEST_LOAN_SNAPSHOT_SQL
+
+STREAM_LOAN_STATUS_FEED_SQL = """
+SELECT loan_id, loan_status, event_time, event_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY event_time DESC, event_id DESC) AS rn
+    FROM loan_status_events WHERE event_time IS NOT NULL
+) WHERE rn = 1
+"""
+
+STREAM_STATUS_EVENT_COUNTS_SQL = """
+SELECT CAST(event_time AS DATE) AS event_date, loan_status, CAST(COUNT(DISTINCT event_id) AS BIGINT) AS events
+FROM loan_status_events WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_LATE_EVENT_QUARANTINE_SQL = f"""
+WITH {_FIRST}
+SELECT event_id, loan_id, event_time, received_at,
+       CAST(floor({_LATE_US} / 1000000) AS BIGINT) AS lateness_seconds
+FROM firsts WHERE event_time IS NULL OR {_LATE_US} > 86400000000
+"""
+
+STREAM_CITY_DEFAULT_ALERTS_SQL = f"""
+WITH {_CURRENT},
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC) AS rn
+                     FROM customers) WHERE rn = 1)
+SELECT c.city_name, CAST(e.event_time AS DATE) AS event_date, CAST(COUNT(DISTINCT e.loan_id) AS BIGINT) AS new_defaults
+FROM loan_status_events e JOIN cur l ON e.loan_id = l.loan_id JOIN b ON l.customer_id = b.customer_id
+JOIN dim_city c ON b.city_id = c.city_id
+WHERE e.loan_status = 'Defaulted' AND e.event_time IS NOT NULL
+GROUP BY 1, 2
+"""
+
+STREAM_INSTITUTION_DEFAULT_WATCH_SQL = f"""
+WITH {_CURRENT},
+p AS (SELECT DISTINCT institution_id, institution_name FROM institutions)
+SELECT p.institution_name, CAST(COUNT(DISTINCT e.loan_id) AS BIGINT) AS defaulted_loans,
+       MAX(e.event_time) AS last_default_time
+FROM loan_status_events e JOIN cur l ON e.loan_id = l.loan_id JOIN p ON l.institution_id = p.institution_id
+WHERE e.loan_status = 'Defaulted'
+GROUP BY 1
+"""

@@ -104,3 +104,39 @@ def read_published(spark: SparkSession, table_dir: str, schema=None) -> DataFram
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
+
+
+BATCH_PREFIX = "batch="
+
+
+def append_batch(df: DataFrame, table_dir: str, batch_id: int) -> str:
+    """Write ``df`` as the rows of micro-batch ``batch_id`` of an append-only table.
+
+    A batch already written completely is not written again, so a replayed
+    micro-batch adds nothing twice.
+    """
+    spark = df.sparkSession
+    name = f"{BATCH_PREFIX}{batch_id:012d}"
+    path = f"{table_dir.rstrip('/')}/{name}"
+    fs, hpath, jvm = _fs_and_path(spark, path)
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, SUCCESS_MARKER)):
+        return path
+    if fs.exists(hpath):
+        path = f"{path}.{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_appended(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """All complete batches of an append-only table (empty with ``schema`` if none)."""
+    fs, hpath, jvm = _fs_and_path(spark, table_dir)
+    paths: dict[str, str] = {}
+    if fs.exists(hpath):
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(BATCH_PREFIX):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS_MARKER)):
+                    paths.setdefault(name.split(".")[0], status.getPath().toString())
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*sorted(paths.values()))
