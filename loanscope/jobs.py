@@ -29,6 +29,7 @@ from loanscope.plans import feed, quality
 from loanscope.plans import geography as geo
 from loanscope.plans import institutions as inst
 from loanscope.plans import portfolio as port
+from loanscope.plans import runner
 from loanscope.session import checkpoint_root, work_dir
 from loanscope.sources import ingest
 from loanscope.sources.sinks import publish, read_published
@@ -237,8 +238,8 @@ def customers_without_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 borrower history with validity intervals."""
-    return cust.customer_history_scd2(BookInputs(spark, data_dir).raw.customers)
+    """Type-2 borrower history with validity intervals, merged from the versioned extract."""
+    return cust.merge_customer_history(None, RawTables(spark, data_dir).customers)
 
 
 # Partner institutions
@@ -568,3 +569,8 @@ def stream_institution_default_watch(spark: SparkSession, data_dir: str) -> Data
         )
     )
     return streams.institution_default_watch_result(spark, out)
+
+
+def run_all_risk_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the twenty risk reports under the working folder; return the manifest."""
+    return runner.run_all_risk_reports(spark, data_dir, work_dir(spark, "run_all_risk_reports"))

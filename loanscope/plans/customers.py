@@ -172,3 +172,26 @@ def customer_history_scd2(customers: DataFrame) -> DataFrame:
         F.col("updated_at").alias("valid_from"),
         nxt.alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+HISTORY_ATTRIBUTES = ["full_name", "city_id", "employment_type", "annual_income", "cibil_score"]
+
+
+def merge_customer_history(history: DataFrame | None, new_rows: DataFrame) -> DataFrame:
+    """Merge newly extracted borrower rows into a type-2 history table.
+
+    Only borrowers present in ``new_rows`` are rebuilt: their stored versions
+    and the new ones are combined (a version already on file counts once), and
+    validity intervals are recomputed, which closes each previously current row
+    at the next version's extract time. Other borrowers' rows pass unchanged.
+    """
+    incoming = new_rows.select("customer_id", *HISTORY_ATTRIBUTES, "updated_at")
+    if history is None:
+        return customer_history_scd2(incoming)
+    touched = incoming.select("customer_id").distinct()
+    kept = history.join(touched, "customer_id", "left_anti")
+    stored = history.join(touched, "customer_id", "left_semi").select(
+        "customer_id", *HISTORY_ATTRIBUTES, F.col("valid_from").alias("updated_at")
+    )
+    rebuilt = customer_history_scd2(stored.unionByName(incoming))
+    return kept.select(*rebuilt.columns).unionByName(rebuilt)

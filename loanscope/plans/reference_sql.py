@@ -720,3 +720,33 @@ FROM loan_status_events e JOIN cur l ON e.loan_id = l.loan_id JOIN p ON l.instit
 WHERE e.loan_status = 'Defaulted'
 GROUP BY 1
 """
+
+# The manifest of the twenty-report run: each report's row count.
+
+_RISK_REPORT_SQL = {
+    "status_distribution": STATUS_DISTRIBUTION_SQL,
+    "portfolio_kpis": PORTFOLIO_KPIS_SQL,
+    "portfolio_risk_rates": PORTFOLIO_RISK_RATES_SQL,
+    "status_value_share": STATUS_VALUE_SHARE_SQL,
+    "portfolio_health_summary": PORTFOLIO_HEALTH_SUMMARY_SQL,
+    "city_volume": CITY_VOLUME_SQL,
+    "city_default_rates": CITY_DEFAULT_RATES_SQL,
+    "city_exposure": CITY_EXPOSURE_SQL,
+    "city_risk_tiers": CITY_RISK_TIERS_SQL,
+    "city_risk_dashboard": CITY_RISK_DASHBOARD_SQL,
+    "customer_loan_summary": CUSTOMER_LOAN_SUMMARY_SQL,
+    "customer_defaulters": CUSTOMER_DEFAULTERS_SQL,
+    "customer_high_exposure": CUSTOMER_HIGH_EXPOSURE_SQL,
+    "segment_default_rates": SEGMENT_DEFAULT_RATES_SQL,
+    "collection_priority": COLLECTION_PRIORITY_SQL,
+    "institution_volume": INSTITUTION_VOLUME_SQL,
+    "institution_default_rates": INSTITUTION_DEFAULT_RATES_SQL,
+    "institution_loss_contribution": INSTITUTION_LOSS_CONTRIBUTION_SQL,
+    "institution_partner_status": INSTITUTION_PARTNER_STATUS_SQL,
+    "institution_scorecard": INSTITUTION_SCORECARD_SQL,
+}
+
+RUN_ALL_RISK_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({sql})"
+    for name, sql in _RISK_REPORT_SQL.items()
+)
