@@ -25,7 +25,7 @@ from loanscope.operators.book import (
 from loanscope.operators.joins import city_geography, sized_broadcast
 from loanscope.plans import customers as cust
 from loanscope.plans import distribution as dist
-from loanscope.plans import feed, quality
+from loanscope.plans import feed, models, quality
 from loanscope.plans import geography as geo
 from loanscope.plans import institutions as inst
 from loanscope.plans import portfolio as port
@@ -574,3 +574,27 @@ def stream_institution_default_watch(spark: SparkSession, data_dir: str) -> Data
 def run_all_risk_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the twenty risk reports under the working folder; return the manifest."""
     return runner.run_all_risk_reports(spark, data_dir, work_dir(spark, "run_all_risk_reports"))
+
+
+# Learned views
+
+SEGMENTS = 5
+
+
+def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five borrower segments by credit score, income and disbursed exposure."""
+    raw = RawTables(spark, data_dir)
+    features = models.segment_features(current_borrowers(raw.customers), current_loans(raw.loans))
+    return models.kmeans_segments(features, k=SEGMENTS)
+
+
+def default_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of default for held-out loans (loan_id % 5 == 0) from a model of the others."""
+    raw = RawTables(spark, data_dir)
+    examples = models.model_examples(
+        current_loans(raw.loans),
+        current_borrowers(raw.customers),
+        raw.dim_city,
+        distinct_partners(raw.institutions),
+    )
+    return models.default_probability(examples)

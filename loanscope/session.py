@@ -17,8 +17,17 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = None, app_name: str = "loanscope", shuffle_partitions: int | None = None):
-    """A session with the settings the reports assume (AQE on, UTC, no UI)."""
+def build_session(
+    master: str | None = None,
+    app_name: str = "loanscope",
+    shuffle_partitions: int | None = None,
+    checkpoint_dir: str | None = None,
+):
+    """A session with the settings the reports assume (AQE on, UTC, no UI).
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir`` when the deployment has
+    not named a shared folder already.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -31,30 +40,42 @@ def build_session(master: str | None = None, app_name: str = "loanscope", shuffl
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_KEY, checkpoint_dir)
     return builder.getOrCreate()
 
 
+def _configured_root(spark: SparkSession) -> str | None:
+    root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    if root:
+        return root
+    try:
+        return spark.conf.get(CHECKPOINT_KEY, None)
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared working folder of this session.
+    """The shared working folder of this session, also registered as its checkpoint dir.
 
-    Reads ``spark.checkpoint.dir`` (also honouring a directory already set on
-    the SparkContext). A local-mode session without one gets a new folder under
-    the system temp directory, registered as its checkpoint dir; a cluster
-    session without one is an error, since executors need a shared folder.
+    Reads ``spark.checkpoint.dir`` from the session (or a directory already set
+    on the SparkContext). A local-mode session without one gets a new folder
+    under the system temp directory; a cluster session without one is an
+    error, since executors need a shared folder.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = _configured_root(spark)
     if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root
-    if not spark.sparkContext.master.startswith("local"):
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder on a shared file system")
-    root = tempfile.mkdtemp(prefix="loanscope-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="loanscope-"))
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

@@ -15,13 +15,10 @@ from loanscope.session import build_session  # noqa: E402
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", app_name="loanscope-tests", shuffle_partitions=8)
-    session.sparkContext.setLogLevel("ERROR")
     # Tests run in local mode, where the session has no shared folder of its own.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="loanscope-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    folder = tempfile.mkdtemp(prefix="loanscope-tests-")
+    session = build_session("local[8]", app_name="loanscope-tests", shuffle_partitions=8, checkpoint_dir=folder)
+    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
