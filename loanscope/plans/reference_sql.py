@@ -750,3 +750,59 @@ RUN_ALL_RISK_REPORTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS report_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({sql})"
     for name, sql in _RISK_REPORT_SQL.items()
 )
+
+# Partner status movement between the 2026-01-01 book and the latest book
+
+_BOOK_AS_OF = """
+old_book AS (
+    SELECT * FROM (SELECT DISTINCT * FROM loans WHERE loan_id IS NULL
+                   AND updated_at <= TIMESTAMP '2026-01-01 00:00:00')
+    UNION ALL
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY updated_at DESC) AS rn
+        FROM loans WHERE loan_id IS NOT NULL AND updated_at <= TIMESTAMP '2026-01-01 00:00:00') WHERE rn = 1
+)
+"""
+
+
+def _partner_status(book: str) -> str:
+    return f"""
+    SELECT p.institution_name, {_pct(_D, "COUNT(loan_id)")} AS rate,
+           CASE WHEN {_D} * 100 > 15 * COUNT(loan_id) THEN 'BLACKLIST CANDIDATE'
+                WHEN {_D} * 100 >= 5 * COUNT(loan_id) THEN 'PROBATION' ELSE 'PREFERRED PARTNER' END AS status
+    FROM {book} l JOIN partners p ON l.institution_id = p.institution_id
+    WHERE l.disbursement_date IS NOT NULL
+    GROUP BY p.institution_name HAVING COUNT(loan_id) >= 50
+    """
+
+
+PARTNER_STATUS_CHANGES_SQL = f"""
+WITH {BOOK}, {_BOOK_AS_OF},
+o AS ({_partner_status("old_book")}),
+n AS ({_partner_status("book")})
+SELECT CASE WHEN o.status IS NOT NULL THEN o.institution_name ELSE n.institution_name END AS institution_name,
+       o.status AS old_status, n.status AS new_status, o.rate AS old_rate_pct, n.rate AS new_rate_pct
+FROM o FULL OUTER JOIN n ON o.institution_name IS NOT DISTINCT FROM n.institution_name
+WHERE o.status IS DISTINCT FROM n.status
+"""
+
+# Column profile of the six raw tables, with column names as stored in the files
+
+_STORED_COLUMNS = {
+    "loans": ["loan_id", "customer_id", "institution_id", "loan_amount", "loan_status", "disbursement_date",
+              "updated_at"],
+    "customers": ["customer_id", "full_name", "city_id", "employemnet_type", "annual_income", "cibil_score",
+                  "updated_at"],
+    "institutions": ["institution_id", "institution_name"],
+    "loan_status_events": ["event_id", "loan_id", "loan_status", "event_time", "received_at", "channel"],
+    "dim_city": ["city_id", "city_name", "state_id", "tier_classification"],
+    "dim_state": ["state_id", "state_name", "region"],
+}
+
+LOAN_DATA_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(COUNT(*) AS BIGINT) AS row_count, "
+    f"CAST(COUNT(*) - COUNT({c}) AS BIGINT) AS null_count, CAST(COUNT(DISTINCT {c}) AS BIGINT) AS distinct_count "
+    f"FROM {t}"
+    for t, cols in _STORED_COLUMNS.items()
+    for c in cols
+)

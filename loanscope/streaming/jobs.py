@@ -151,15 +151,16 @@ def run_status_event_counts(
 ) -> StreamingQuery:
     """Running count of distinct events per (event date, status), however late they arrive.
 
-    Deduplication by event_id and the count are Structured Streaming state
+    Deduplication of (event_id, day, status) and the count are Structured Streaming state
     (kept in the checkpoint); each micro-batch's changed counts replace the
     stored ones. Counts only grow, so the largest stored count is the newest.
     """
     events = file_stream(spark, source_dir, STATUS_EVENTS_SCHEMA, file_glob, max_files)
     counts = (
-        events.dropDuplicates(["event_id"])
-        .where(F.col("event_time").isNotNull())
-        .groupBy(F.col("event_time").cast("date").alias("event_date"), "loan_status")
+        events.where(F.col("event_time").isNotNull())
+        .select("event_id", F.col("event_time").cast("date").alias("event_date"), "loan_status")
+        .dropDuplicates(["event_id", "event_date", "loan_status"])
+        .groupBy("event_date", "loan_status")
         .agg(F.count(F.lit(1)).alias("events"))
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(
