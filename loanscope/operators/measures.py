@@ -72,3 +72,18 @@ def grand_total(df: DataFrame, column: str) -> Column:
     gathered into a single partition.
     """
     return df.agg(F.sum(column)).scalar()
+
+
+def with_grand_totals(df: DataFrame, **totals: str) -> DataFrame:
+    """``df`` pinned once (reliable checkpoint) with columns holding sums over all its rows.
+
+    ``with_grand_totals(m, total_loss="loss")`` adds ``total_loss``. The sums
+    are scalar subqueries over the checkpointed rows, so the pipeline that
+    produced ``df`` runs once, and no group is moved into a single partition.
+    Meant for aggregated tables (one row per partner, per borrower).
+    """
+    from loanscope.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    pinned = df.checkpoint()
+    return pinned.select("*", *[grand_total(pinned, col).alias(name) for name, col in totals.items()])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loanscope.functions.exact import in_lakhs, pct, round_quotient
 from loanscope.operators.book import disbursed
 from loanscope.operators.joins import sized_broadcast
-from loanscope.operators.measures import grand_total
+from loanscope.operators.measures import with_grand_totals
 from loanscope.operators.ranking import ranked_within, to_paise
 
 # Partner tables at or below this many rows are broadcast to per-loan rows.
@@ -50,12 +50,13 @@ def borrower_concentration(book: DataFrame, top_pcts: tuple[int, ...] = (1, 5, 1
         .agg(F.sum("loan_amount").cast("decimal(28,2)").alias("exposure"))
     )
     ranked = ranked_within(exposure, [], [F.col("exposure").desc(), F.col("customer_id").asc()])
-    n = ranked.agg(F.count(F.lit(1))).scalar()
+    n = F.col("_n")
+    ranked = ranked.select("*", ranked.agg(F.count(F.lit(1))).scalar().alias("_n"))
     firsts = []
     for p in top_pcts:
         k = F.call_function("div", n * F.lit(p) + F.lit(99), F.lit(100))
         firsts.append(F.sum(F.when(F.col("rank") <= k, F.col("exposure"))).cast("decimal(28,2)").alias(f"_top{p}"))
-    totals = ranked.agg(F.sum("exposure").cast("decimal(28,2)").alias("_all"), *firsts)
+    totals = ranked.agg(F.sum("exposure").cast("decimal(28,2)").alias("_all"), F.max("_n").alias("_n"), *firsts)
     rows = [
         F.struct(
             F.lit(p).cast("int").alias("top_pct"),
@@ -69,8 +70,11 @@ def borrower_concentration(book: DataFrame, top_pcts: tuple[int, ...] = (1, 5, 1
 
 def institution_loss_pareto(measures: DataFrame) -> DataFrame:
     """Partner names with losses, ranked by loss, with the cumulative share of all losses."""
-    losses = measures.where(F.col("loss") > 0).select(
-        "institution_name", "loss", to_paise(F.col("loss")).alias("_loss_paise")
+    losses = with_grand_totals(
+        measures.where(F.col("loss") > 0).select(
+            "institution_name", "loss", to_paise(F.col("loss")).alias("_loss_paise")
+        ),
+        _total="_loss_paise",
     )
     ranked = ranked_within(
         losses,
@@ -78,12 +82,11 @@ def institution_loss_pareto(measures: DataFrame) -> DataFrame:
         [F.col("loss").desc(), F.col("institution_name").asc_nulls_last()],
         amount_paise="_loss_paise",
     )
-    total = grand_total(losses, "_loss_paise")
     return ranked.select(
         F.col("rank").cast("int").alias("rank"),
         "institution_name",
         in_lakhs(F.col("loss")).alias("loss_lakhs"),
-        pct(F.col("running"), total).alias("cumulative_share_pct"),
+        pct(F.col("running"), F.col("_total")).alias("cumulative_share_pct"),
     ).orderBy("rank")
 
 
@@ -187,9 +190,11 @@ def frequent_partners(loans: DataFrame, min_share: float = 0.01) -> DataFrame:
     partial count per partner id, so the hot partner costs one row per task.
     The count is exact, which is inside any approximation allowance.
     """
-    counts = loans.groupBy("institution_id").agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = grand_total(counts, "approx_rows")
-    return counts.where(F.col("approx_rows") >= total * F.lit(min_share)).orderBy(F.col("approx_rows").desc())
+    counts = with_grand_totals(
+        loans.groupBy("institution_id").agg(F.count(F.lit(1)).alias("approx_rows")), _rows="approx_rows"
+    )
+    keep = F.col("approx_rows") >= F.col("_rows") * F.lit(min_share)
+    return counts.where(keep).select("institution_id", "approx_rows").orderBy(F.col("approx_rows").desc())
 
 
 def audit_sample(current: DataFrame, per_group: int = 20, seed: int = 42) -> DataFrame:

@@ -16,7 +16,7 @@ from loanscope.functions.exact import in_crores, in_lakhs, mean_in_lakhs, pct
 from loanscope.functions.labels import final_status_rounded, partner_status_exact
 from loanscope.operators.book import disbursed
 from loanscope.operators.joins import sized_broadcast
-from loanscope.operators.measures import grand_total, loan_measures, sum_measures
+from loanscope.operators.measures import loan_measures, sum_measures, with_grand_totals
 
 
 
@@ -57,15 +57,16 @@ def institution_default_rates(measures: DataFrame, min_loans: int = 50) -> DataF
 def institution_loss_contribution(measures: DataFrame) -> DataFrame:
     """Funding, defaulted value and share of all defaulted value per partner name.
 
-    The denominator is a scalar subquery over the per-name rows, so names are
-    never gathered into one partition. A book without losses gives null shares.
+    The per-name rows are pinned once and the denominator is a scalar subquery
+    over them, so names are never gathered into one partition. A book without
+    losses gives null shares.
     """
-    total_loss = grand_total(measures, "loss")
-    return measures.select(
+    m = with_grand_totals(measures, _total_loss="loss")
+    return m.select(
         "institution_name",
         in_crores(F.col("amount")).alias("total_funded_crores"),
         in_lakhs(F.col("loss")).alias("defaulted_value_lakhs"),
-        pct(F.col("loss"), total_loss).alias("loss_contribution_pct"),
+        pct(F.col("loss"), F.col("_total_loss")).alias("loss_contribution_pct"),
     ).orderBy(F.col("defaulted_value_lakhs").desc_nulls_last(), _name().asc_nulls_last())
 
 
@@ -110,11 +111,11 @@ def top5_institutions_to_blacklist(measures: DataFrame, k: int = 5) -> DataFrame
 def institution_concentration_index(measures: DataFrame) -> DataFrame:
     """Herfindahl index of disbursed value across names and the largest name's share.
 
-    The total is a scalar subquery; the index is a plain global aggregate.
+    The total comes from the pinned per-name rows; the index is a global aggregate.
     """
-    total = grand_total(measures, "amount").cast("double")
-    share = F.col("amount").cast("double") / total
-    return measures.agg(
+    m = with_grand_totals(measures, _total="amount")
+    share = F.col("amount").cast("double") / F.col("_total").cast("double")
+    return m.agg(
         F.count(F.lit(1)).alias("partners"),
         F.sum(share * share).alias("hhi"),
         F.max(share).alias("top_share"),
