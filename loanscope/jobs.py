@@ -23,6 +23,7 @@ from loanscope.operators.book import (
     distinct_partners,
 )
 from loanscope.operators.joins import city_geography, sized_broadcast
+from loanscope.operators.measures import sum_measures
 from loanscope.plans import customers as cust
 from loanscope.plans import distribution as dist
 from loanscope.plans import feed, models, quality
@@ -598,3 +599,16 @@ def default_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
         distinct_partners(raw.institutions),
     )
     return models.default_probability(examples)
+
+
+# Portfolio at risk per place and per partner
+
+
+def city_portfolio_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defaulted-or-overdue share of each borrower city's disbursed book, by count and value."""
+    return port.portfolio_at_risk(sum_measures(BookInputs(spark, data_dir).city_measures, "city_name"), "city_name")
+
+
+def institution_portfolio_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defaulted-or-overdue share of each partner name's disbursed book, by count and value."""
+    return port.portfolio_at_risk(BookInputs(spark, data_dir).partner_measures, "institution_name")

@@ -44,6 +44,9 @@ def measure_aggregates() -> list[Column]:
         F.coalesce(F.sum(F.when(is_defaulted(), F.col("loan_amount"))), F.lit(0))
         .cast(SUM_TYPE)
         .alias("loss"),
+        F.coalesce(F.sum(F.when(F.col("loan_status") == OVERDUE, F.col("loan_amount"))), F.lit(0))
+        .cast(SUM_TYPE)
+        .alias("overdue_amount"),
     ]
 
 
@@ -52,7 +55,8 @@ def loan_measures(book: DataFrame, *by: str | Column) -> DataFrame:
 
     rows: row count; loans: non-null loan ids; active/closed/overdue/defaulted:
     rows with exactly that status; amount: sum of loan_amount (null if none);
-    amounts: non-null amounts; loss: amount of defaulted rows, 0 if none.
+    amounts: non-null amounts; loss: amount of defaulted rows, 0 if none;
+    overdue_amount: amount of overdue rows, 0 if none.
     """
     return book.groupBy(*by).agg(*measure_aggregates())
 
@@ -62,6 +66,7 @@ def sum_measures(measures: DataFrame, *by: str | Column) -> DataFrame:
     aggs = [F.sum(m).cast("bigint").alias(m) for m in _COUNTS]
     aggs.append(F.sum("amount").cast(SUM_TYPE).alias("amount"))
     aggs.append(F.coalesce(F.sum("loss"), F.lit(0)).cast(SUM_TYPE).alias("loss"))
+    aggs.append(F.coalesce(F.sum("overdue_amount"), F.lit(0)).cast(SUM_TYPE).alias("overdue_amount"))
     return measures.groupBy(*by).agg(*aggs)
 
 

@@ -806,3 +806,21 @@ LOAN_DATA_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
     for t, cols in _STORED_COLUMNS.items()
     for c in cols
 )
+
+# Portfolio at risk per place and per partner
+
+_PAR_COLS = f"""CAST(COUNT(*) AS BIGINT) AS total_loans,
+       CAST(SUM(CASE WHEN loan_status IN ('Defaulted', 'Overdue') THEN 1 ELSE 0 END) AS BIGINT) AS at_risk_loans,
+       {_pct("SUM(CASE WHEN loan_status IN ('Defaulted', 'Overdue') THEN 1 ELSE 0 END)", "COUNT(*)")} AS par_count_pct,
+       {_pct("COALESCE(SUM(CASE WHEN loan_status IN ('Defaulted', 'Overdue') THEN loan_amount END), 0)",
+             "SUM(loan_amount)")} AS par_value_pct"""
+
+CITY_PORTFOLIO_AT_RISK_SQL = f"""
+WITH {BOOK}, {_CITY_ROWS}
+SELECT city_name, {_PAR_COLS} FROM city_rows GROUP BY city_name
+"""
+
+INSTITUTION_PORTFOLIO_AT_RISK_SQL = f"""
+WITH {BOOK}, {_PARTNER_ROWS}
+SELECT institution_name, {_PAR_COLS} FROM partner_rows GROUP BY institution_name
+"""
