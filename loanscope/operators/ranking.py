@@ -8,8 +8,9 @@ holds a tenth of all loans; a single global ranking is one group of everything).
 
 1. range-partitions the rows by (group, order) and sorts each partition, so a
    large group is spread over consecutive partitions, in order;
-2. numbers the rows of each (partition, group) run and keeps a running sum,
-   partition-locally (Arrow batches through ``mapInPandas``, no shuffle);
+2. numbers the rows of each (partition, group) run partition-locally, with no
+   shuffle: a monotonically increasing id taken right after the sort, or, when
+   a running sum is wanted, Arrow batches through ``mapInPandas``;
 3. pins that result with a reliable ``checkpoint`` so partition ids stay fixed
    if a task is retried or an executor is lost;
 4. aggregates one row per (partition, group) run -- at most groups + partitions
@@ -36,7 +37,11 @@ _KEY, _PID, _LRANK, _LSUM = "_run_key", "_run_pid", "_run_rank", "_run_sum"
 
 
 def _local_positions(amount: str | None):
-    """mapInPandas body: partition-local rank and running sum per run of equal keys."""
+    """mapInPandas body: partition-local rank and running sum per run of equal keys.
+
+    The runs of one partition arrive in sorted order, possibly split over
+    several Arrow batches, so the last run's counters carry into the next batch.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
@@ -77,9 +82,15 @@ def ranked_within(
     """``df`` with ``rank`` (1-based within the group, by ``order``) and optionally ``running``.
 
     ``order`` must make the order total within a group (end it with a unique
-    key). ``amount_paise`` names a non-null whole-number column whose running
-    sum within the group, in rank order, is returned as ``running``
-    (``decimal(38,0)``). Null group values form their own group.
+    key) when ranks must be unique; ties get distinct consecutive ranks in an
+    arbitrary order. ``amount_paise`` names a non-null whole-number column
+    whose running sum within the group, in rank order, is returned as
+    ``running`` (``decimal(38,0)``). Null group values form their own group.
+
+    Without ``amount_paise`` everything stays in the JVM: the partition-local
+    position is ``monotonically_increasing_id`` taken right after the sort.
+    Running sums go through Arrow batches (``mapInPandas``), still without a
+    shuffle.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -89,26 +100,39 @@ def ranked_within(
     sort = [F.col(_KEY).asc(), *order]
     ordered = keyed.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
 
-    extra = [T.StructField(_PID, T.IntegerType()), T.StructField(_LRANK, T.LongType())]
-    if amount_paise:
-        extra.append(T.StructField(_LSUM, T.LongType()))
-    schema = T.StructType(ordered.schema.fields + extra)
-    local = ordered.mapInPandas(_local_positions(amount_paise), schema).checkpoint()
+    if amount_paise is None:
+        local = ordered.select(
+            "*", F.spark_partition_id().alias(_PID), F.monotonically_increasing_id().alias("_run_pos")
+        ).checkpoint()
+        runs = local.groupBy(_PID, _KEY).agg(
+            F.min("_run_pos").alias("_run_first"), F.count(F.lit(1)).alias("_run_rows")
+        )
+        local_rank = F.col("_run_pos") - F.col("_run_first") + F.lit(1)
+        keep = ["_run_first"]
+    else:
+        extra = [
+            T.StructField(_PID, T.IntegerType()),
+            T.StructField(_LRANK, T.LongType()),
+            T.StructField(_LSUM, T.LongType()),
+        ]
+        schema = T.StructType(ordered.schema.fields + extra)
+        local = ordered.mapInPandas(_local_positions(amount_paise), schema).checkpoint()
+        runs = local.groupBy(_PID, _KEY).agg(
+            F.max(_LRANK).alias("_run_rows"), F.max(_LSUM).cast("decimal(38,0)").alias("_run_total")
+        )
+        local_rank = F.col(_LRANK)
+        keep = []
 
-    run_aggs = [F.max(_LRANK).alias("_run_rows")]
-    if amount_paise:
-        run_aggs.append(F.max(_LSUM).cast("decimal(38,0)").alias("_run_total"))
-    runs = local.groupBy(_PID, _KEY).agg(*run_aggs)
     before = Window.partitionBy(_KEY).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offset_cols = [F.coalesce(F.sum("_run_rows").over(before), F.lit(0)).alias("_rank_before")]
     if amount_paise:
         offset_cols.append(
             F.coalesce(F.sum("_run_total").over(before), F.lit(0)).cast("decimal(38,0)").alias("_sum_before")
         )
-    offsets = runs.select(_PID, _KEY, *offset_cols)
+    offsets = runs.select(_PID, _KEY, *keep, *offset_cols)
 
     joined = local.join(sized_broadcast(offsets, RUN_TABLE_BROADCAST_ROWS), [_PID, _KEY])
-    out = [*df.columns, (F.col("_rank_before") + F.col(_LRANK)).cast("bigint").alias("rank")]
+    out = [*df.columns, (F.col("_rank_before") + local_rank).cast("bigint").alias("rank")]
     if amount_paise:
         running = F.col("_sum_before") + F.col(_LSUM).cast("decimal(38,0)")
         out.append(running.cast("decimal(38,0)").alias("running"))
