@@ -76,6 +76,8 @@ def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 42, max_rounds:
     is one distributed pass; its result is checkpointed to cut the lineage.
     """
     checkpoint_root(features.sparkSession)
+    # MLlib makes many passes over its input; pin the features once.
+    features = features.checkpoint()
     assembled = VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="_vec").transform(features)
     model = KMeans(k=k, seed=seed, featuresCol="_vec", predictionCol="cluster", maxIter=50, tol=0.0).fit(assembled)
     points = model.transform(assembled).drop("_vec").withColumn("cluster", F.col("cluster").cast("int"))
@@ -142,7 +144,10 @@ def default_probability(examples: DataFrame, holdout_mod: int = 5) -> DataFrame:
     Partner and city enter as default rates learnt from the training loans
     (smoothed towards the overall rate), so no held-out label leaks in.
     """
+    checkpoint_root(examples.sparkSession)
     held = F.pmod(F.col("loan_id"), F.lit(holdout_mod)) == 0
+    # Fitting makes several passes (indexers, scaler, optimiser); pin the examples once.
+    examples = examples.checkpoint()
     train = examples.where(~held)
     prior = train.agg(F.avg("label")).scalar()
     enc_partner = _target_rate(train, "institution_id", "x_partner_rate", prior)
@@ -152,6 +157,7 @@ def default_probability(examples: DataFrame, holdout_mod: int = 5) -> DataFrame:
         .join(sized_broadcast(enc_city, ENCODING_BROADCAST_ROWS), "city_id", "left")
         .withColumn("x_partner_rate", F.coalesce(F.col("x_partner_rate"), prior))
         .withColumn("x_city_rate", F.coalesce(F.col("x_city_rate"), prior))
+        .checkpoint()
     )
     numeric = [
         "x_score",

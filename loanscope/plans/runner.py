@@ -18,8 +18,10 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanscope.operators.book import current_book, current_borrowers, distinct_partners
@@ -63,7 +65,7 @@ class SharedInputs:
         raw = RawTables(spark, data_dir)
         self.book = current_book(raw.loans).checkpoint()
         self.borrowers = current_borrowers(raw.customers).checkpoint()
-        self.partners = distinct_partners(raw.institutions).checkpoint()
+        self.partners = distinct_partners(raw.institutions)
         self.city_measures = geo.borrower_city_measures(self.book, self.borrowers, raw.dim_city).checkpoint()
         self.borrower_disbursed = cust.borrower_measures(self.book, self.borrowers, True).checkpoint()
         self.borrower_all = cust.borrower_measures(self.book, self.borrowers, False).checkpoint()
@@ -96,10 +98,24 @@ def risk_reports(s: SharedInputs) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
-def run_all_risk_reports(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def _publish_report(spark: SparkSession, name: str, build: Callable[[], DataFrame], out_dir: str, tag: str):
+    """Publish one report under ``tag`` unless already there; return its row count."""
+    report_dir = os.path.join(out_dir, name)
+    done = find_version(spark, report_dir, tag)
+    if done is not None:
+        return spark.read.parquet(done).count()
+    rows = Observation(f"{name}_rows")
+    publish(build().observe(rows, F.count(F.lit(1)).alias("rows")), report_dir, tag)
+    return rows.get["rows"]
+
+
+def run_all_risk_reports(spark: SparkSession, data_dir: str, out_dir: str, parallel: int = 4) -> DataFrame:
     """Publish every report to ``<out_dir>/<report>`` and the manifest to ``<out_dir>/_manifest``.
 
-    Returns the manifest: one row per report with its row count.
+    Reports are independent, so up to ``parallel`` of them are written at once
+    (concurrent Spark jobs from one session). Row counts are observed while a
+    report is written, without a second pass. Returns the manifest: one row
+    per report with its row count.
     """
     tag = input_fingerprint(spark, data_dir)
     manifest_dir = os.path.join(out_dir, "_manifest")
@@ -107,10 +123,9 @@ def run_all_risk_reports(spark: SparkSession, data_dir: str, out_dir: str) -> Da
     if done is not None:
         return spark.read.schema(MANIFEST_SCHEMA).parquet(done)
     shared = SharedInputs(spark, data_dir)
-    counts: list[tuple[str, int]] = []
-    for name, build in risk_reports(shared).items():
-        report_dir = os.path.join(out_dir, name)
-        path = find_version(spark, report_dir, tag) or publish(build(), report_dir, tag)
-        counts.append((name, spark.read.parquet(path).count()))
+    reports = risk_reports(shared)
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = {name: pool.submit(_publish_report, spark, name, build, out_dir, tag) for name, build in reports.items()}
+        counts = [(name, int(futures[name].result())) for name in reports]
     publish(spark.createDataFrame(counts, MANIFEST_SCHEMA), manifest_dir, tag)
     return read_published(spark, manifest_dir, MANIFEST_SCHEMA)
