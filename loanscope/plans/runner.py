@@ -127,5 +127,6 @@ def run_all_risk_reports(spark: SparkSession, data_dir: str, out_dir: str, paral
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         futures = {name: pool.submit(_publish_report, spark, name, build, out_dir, tag) for name, build in reports.items()}
         counts = [(name, int(futures[name].result())) for name in reports]
-    publish(spark.createDataFrame(counts, MANIFEST_SCHEMA), manifest_dir, tag)
+    # Twenty rows: one file keeps the listed order for readers.
+    publish(spark.createDataFrame(counts, MANIFEST_SCHEMA).coalesce(1), manifest_dir, tag)
     return read_published(spark, manifest_dir, MANIFEST_SCHEMA)

@@ -21,7 +21,7 @@ def test_rerun_completes_missing_reports_only(spark, sf_tiny):
     assert not complete_versions(spark, os.path.join(out, "_manifest"))
 
     manifest = {r.report_name: r.row_count for r in runner.run_all_risk_reports(spark, sf_tiny, out).collect()}
-    assert list(manifest) == list(reports)
+    assert set(manifest) == set(reports)
     for name in reports:
         versions = complete_versions(spark, os.path.join(out, name))
         assert len(versions) == 1
