@@ -127,16 +127,24 @@ def append_batch(df: DataFrame, table_dir: str, batch_id: int) -> str:
     return path
 
 
-def read_appended(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """All complete batches of an append-only table (empty with ``schema`` if none)."""
+def complete_batches(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """Complete batches of an append-only table: batch id -> folder."""
     fs, hpath, jvm = _fs_and_path(spark, table_dir)
-    paths: dict[str, str] = {}
-    if fs.exists(hpath):
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(BATCH_PREFIX):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS_MARKER)):
-                    paths.setdefault(name.split(".")[0], status.getPath().toString())
+    found: dict[int, str] = {}
+    if not fs.exists(hpath):
+        return found
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(BATCH_PREFIX):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS_MARKER)):
+                batch_id = int(name[len(BATCH_PREFIX):].split(".")[0])
+                found.setdefault(batch_id, status.getPath().toString())
+    return found
+
+
+def read_appended(spark: SparkSession, table_dir: str, schema, after: int = -1) -> DataFrame:
+    """Complete batches of an append-only table with ids above ``after`` (empty if none)."""
+    paths = [p for b, p in sorted(complete_batches(spark, table_dir).items()) if b > after]
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*sorted(paths.values()))
+    return spark.read.schema(schema).parquet(*paths)

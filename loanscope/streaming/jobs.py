@@ -2,13 +2,14 @@
 
 Every job reads Parquet files from a folder as they land (each file once, with
 an explicit schema), keeps its progress in a checkpoint folder and writes
-through a restartable sink, so a stopped job resumes with no lost or doubled
-rows. ``run_*`` functions start a query and return it; callers decide the
-trigger (``available_now`` drains what has landed and stops).
-
-Static lookups joined to the feed (current loans, borrowers, cities, partners)
-are materialised once with a reliable checkpoint before the stream starts, so
-micro-batches do not recompute them.
+through a restartable sink (``streaming.upsert.KeyedUpsert`` or an append-only
+batch folder), so a stopped job resumes with no lost or doubled rows. ``run_*``
+functions start a query and return it; ``available_now`` drains what has
+landed and stops. ``*_result`` functions read a job's output table.
+
+Static lookups joined to the feed (current loans with their borrower city or
+partner name) are passed in already materialised, so micro-batches do not
+recompute them.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from loanscope.functions.labels import DEFAULTED
 from loanscope.plans.feed import LATE_AFTER_MICROS, lateness_micros, whole_seconds_floor
-from loanscope.sources.ingest import LOAN_COLUMNS
-from loanscope.sources.sinks import append_batch, publish, read_appended, read_published
+from loanscope.sources.sinks import append_batch, read_appended
 from loanscope.sources.tables import LOANS_SCHEMA, STATUS_EVENTS_SCHEMA
 from loanscope.streaming.upsert import KeyedUpsert
 
@@ -47,14 +48,17 @@ def _start(writer, checkpoint: str, available_now: bool, name: str) -> Streaming
 # Snapshot ingestion
 
 
+def snapshot_sink(out_dir: str) -> KeyedUpsert:
+    """Current loan table: one row per loan_id, its latest snapshot row."""
+    return KeyedUpsert(os.path.join(out_dir, "loans"), ["loan_id"], [F.col("updated_at").desc()], LOANS_SCHEMA)
+
+
 class _SnapshotBatch:
     """Quarantine rows without a loan_id; upsert the rest by loan_id, latest row wins."""
 
     def __init__(self, out_dir: str):
         self.quarantine_dir = os.path.join(out_dir, "quarantine")
-        self.upsert = KeyedUpsert(
-            os.path.join(out_dir, "loans"), ["loan_id"], [F.col("updated_at").desc()], LOAN_COLUMNS
-        )
+        self.upsert = snapshot_sink(out_dir)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -72,15 +76,14 @@ def run_loan_snapshot_ingest(
     max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep ``<out_dir>/loans`` (one row per loan, latest snapshot) current as files land."""
+    """Keep the current loan table under ``out_dir`` up to date as snapshot files land."""
     stream = file_stream(spark, source_dir, LOANS_SCHEMA, file_glob, max_files)
     writer = stream.writeStream.foreachBatch(_SnapshotBatch(out_dir))
     return _start(writer, checkpoint, available_now, "loan_snapshot_ingest")
 
 
 def snapshot_ingest_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    table = read_published(spark, os.path.join(out_dir, "loans"), LOANS_SCHEMA)
-    return table if table is not None else spark.createDataFrame([], LOANS_SCHEMA)
+    return snapshot_sink(out_dir).result(spark)
 
 
 def snapshot_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -89,7 +92,20 @@ def snapshot_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Latest status per loan from the feed
 
-LATEST_STATUS_COLUMNS = ["loan_id", "loan_status", "event_time", "event_id"]
+LATEST_STATUS_SCHEMA = T.StructType(
+    [
+        T.StructField("loan_id", T.LongType()),
+        T.StructField("loan_status", T.StringType()),
+        T.StructField("event_time", T.TimestampNTZType()),
+        T.StructField("event_id", T.LongType()),
+    ]
+)
+
+
+def latest_status_sink(out_dir: str) -> KeyedUpsert:
+    """Each loan's event with the latest event time, ties to the larger event id."""
+    order = [F.col("event_time").desc(), F.col("event_id").desc()]
+    return KeyedUpsert(os.path.join(out_dir, "latest_status"), ["loan_id"], order, LATEST_STATUS_SCHEMA)
 
 
 def run_loan_status_feed(
@@ -101,43 +117,34 @@ def run_loan_status_feed(
     max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep ``<out_dir>/latest_status``: each loan's event with the latest event time.
-
-    Ties go to the larger event_id; copies and re-sends change nothing and a
-    late event never replaces a newer one.
-    """
+    """Keep each loan's latest timed event; copies, re-sends and late events never overwrite it."""
     stream = file_stream(spark, source_dir, STATUS_EVENTS_SCHEMA, file_glob, max_files).where(
         F.col("event_time").isNotNull()
     )
-    sink = KeyedUpsert(
-        os.path.join(out_dir, "latest_status"),
-        ["loan_id"],
-        [F.col("event_time").desc(), F.col("event_id").desc()],
-        LATEST_STATUS_COLUMNS,
-    )
-    return _start(stream.writeStream.foreachBatch(sink), checkpoint, available_now, "loan_status_feed")
+    writer = stream.writeStream.foreachBatch(latest_status_sink(out_dir))
+    return _start(writer, checkpoint, available_now, "loan_status_feed")
 
 
 def loan_status_feed_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    table = read_published(spark, os.path.join(out_dir, "latest_status"))
-    if table is None:
-        return spark.createDataFrame([], "loan_id bigint, loan_status string, event_time timestamp_ntz, event_id bigint")
-    return table
+    return latest_status_sink(out_dir).result(spark)
 
 
 # Event counts per day and status (native stateful operators)
 
+COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("event_date", T.DateType()),
+        T.StructField("loan_status", T.StringType()),
+        T.StructField("events", T.LongType()),
+    ]
+)
 
-class _ReplaceCounts:
-    """Upsert counts emitted in update mode: the newest running count per group wins."""
-
-    def __init__(self, table_dir: str):
-        self.sink = KeyedUpsert(
-            table_dir, ["event_date", "loan_status"], [F.col("events").desc()], ["event_date", "loan_status", "events"]
-        )
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.sink(batch, batch_id)
+def counts_sink(out_dir: str) -> KeyedUpsert:
+    """Running counts emitted in update mode: counts only grow, so the largest is the newest."""
+    return KeyedUpsert(
+        os.path.join(out_dir, "status_counts"), ["event_date", "loan_status"], [F.col("events").desc()], COUNTS_SCHEMA
+    )
 
 
 def run_status_event_counts(
@@ -151,9 +158,9 @@ def run_status_event_counts(
 ) -> StreamingQuery:
     """Running count of distinct events per (event date, status), however late they arrive.
 
-    Deduplication of (event_id, day, status) and the count are Structured Streaming state
-    (kept in the checkpoint); each micro-batch's changed counts replace the
-    stored ones. Counts only grow, so the largest stored count is the newest.
+    Deduplication of (event_id, day, status) and the count are Structured
+    Streaming state kept in the checkpoint (use the RocksDB state store on a
+    cluster); each micro-batch's changed counts go to the sink.
     """
     events = file_stream(spark, source_dir, STATUS_EVENTS_SCHEMA, file_glob, max_files)
     counts = (
@@ -163,55 +170,58 @@ def run_status_event_counts(
         .groupBy("event_date", "loan_status")
         .agg(F.count(F.lit(1)).alias("events"))
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        _ReplaceCounts(os.path.join(out_dir, "status_counts"))
-    )
+    writer = counts.writeStream.outputMode("update").foreachBatch(counts_sink(out_dir))
     return _start(writer, checkpoint, available_now, "status_event_counts")
 
 
 def status_event_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    table = read_published(spark, os.path.join(out_dir, "status_counts"))
-    if table is None:
-        return spark.createDataFrame([], "event_date date, loan_status string, events bigint")
-    return table.select("event_date", "loan_status", F.col("events").cast("bigint"))
+    return counts_sink(out_dir).result(spark)
 
 
 # Late-event quarantine
 
-FIRST_DELIVERY_COLUMNS = ["event_id", "loan_id", "loan_status", "event_time", "received_at", "channel"]
+
+def first_delivery_sink(out_dir: str) -> KeyedUpsert:
+    """Each event id at its earliest delivery."""
+    return KeyedUpsert(
+        os.path.join(out_dir, "first_deliveries"), ["event_id"], [F.col("received_at").asc()], STATUS_EVENTS_SCHEMA
+    )
+
+
+def _is_late():
+    late_us = lateness_micros(F.col("event_time"), F.col("received_at"))
+    return F.col("event_time").isNull() | (late_us > LATE_AFTER_MICROS)
+
+
+def _late_columns(df: DataFrame) -> DataFrame:
+    late_us = lateness_micros(F.col("event_time"), F.col("received_at"))
+    return df.select(
+        "event_id", "loan_id", "event_time", "received_at", whole_seconds_floor(late_us).alias("lateness_seconds")
+    )
 
 
 class _LateSplit:
-    """Keep each event id at its earliest delivery; publish late and on-time splits."""
+    """Route each batch's newly seen event ids: late ones to quarantine, the rest downstream.
+
+    The exact result (each id judged at its earliest delivery, whatever the
+    arrival order) is the first-delivery table filtered at read time.
+    """
 
     def __init__(self, out_dir: str):
         self.out_dir = out_dir
-        self.firsts = KeyedUpsert(
-            os.path.join(out_dir, "first_deliveries"),
-            ["event_id"],
-            [F.col("received_at").asc()],
-            FIRST_DELIVERY_COLUMNS,
-        )
+        self.firsts = first_delivery_sink(out_dir)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()
+        # Route first, from ids of earlier batches only, then log the batch, so a
+        # replayed batch routes the same rows and adds nothing twice.
+        seen = self.firsts.keys_seen(spark, before=batch_id)
+        fresh = self.firsts.best(batch).join(seen, "event_id", "left_anti")
+        append_batch(_late_columns(fresh.where(_is_late())), os.path.join(self.out_dir, "late_quarantine"), batch_id)
+        append_batch(fresh.where(~_is_late()), os.path.join(self.out_dir, "on_time"), batch_id)
         self.firsts(batch, batch_id)
-        firsts = read_published(spark, os.path.join(self.out_dir, "first_deliveries"))
-        late_us = lateness_micros(F.col("event_time"), F.col("received_at"))
-        is_late = F.col("event_time").isNull() | (late_us > LATE_AFTER_MICROS)
-        tag = f"{batch_id:012d}"
-        publish(
-            firsts.where(is_late).select(
-                "event_id",
-                "loan_id",
-                "event_time",
-                "received_at",
-                whole_seconds_floor(late_us).alias("lateness_seconds"),
-            ),
-            os.path.join(self.out_dir, "late_quarantine"),
-            tag,
-        )
-        publish(firsts.where(~is_late), os.path.join(self.out_dir, "on_time"), tag)
+        batch.unpersist()
 
 
 def run_late_event_quarantine(
@@ -230,17 +240,29 @@ def run_late_event_quarantine(
 
 
 def late_event_quarantine_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    table = read_published(spark, os.path.join(out_dir, "late_quarantine"))
-    if table is None:
-        return spark.createDataFrame(
-            [], "event_id bigint, loan_id bigint, event_time timestamp_ntz, received_at timestamp_ntz, "
-            "lateness_seconds bigint"
-        )
-    return table
+    return _late_columns(first_delivery_sink(out_dir).result(spark).where(_is_late()))
 
 
 # Defaults per city and day, defaults per partner
 
+CITY_DEFAULT_SCHEMA = T.StructType(
+    [
+        T.StructField("city_name", T.StringType()),
+        T.StructField("event_date", T.DateType()),
+        T.StructField("loan_id", T.LongType()),
+    ]
+)
+
+
+def city_default_sink(out_dir: str) -> KeyedUpsert:
+    """One row per (city, date, defaulted loan)."""
+    return KeyedUpsert(
+        os.path.join(out_dir, "default_loans"),
+        ["city_name", "event_date", "loan_id"],
+        [F.col("loan_id").asc()],
+        CITY_DEFAULT_SCHEMA,
+    )
+
 
 def run_city_default_alerts(
     spark: SparkSession,
@@ -255,30 +277,40 @@ def run_city_default_alerts(
     """Distinct loans moving to Defaulted per (borrower city, event date).
 
     ``loan_cities`` maps loan_id to city_name (a static, materialised lookup).
-    The sink keeps one row per (city, date, loan), so counts are exact however
-    often an event is delivered.
     """
     events = file_stream(spark, source_dir, STATUS_EVENTS_SCHEMA, file_glob, max_files)
     defaults = events.where((F.col("loan_status") == DEFAULTED) & F.col("event_time").isNotNull())
     keyed = defaults.join(loan_cities, "loan_id").select(
         "city_name", F.col("event_time").cast("date").alias("event_date"), "loan_id"
     )
-    sink = KeyedUpsert(
-        os.path.join(out_dir, "default_loans"),
-        ["city_name", "event_date", "loan_id"],
-        [F.col("loan_id").asc()],
-        ["city_name", "event_date", "loan_id"],
-    )
-    return _start(keyed.writeStream.foreachBatch(sink), checkpoint, available_now, "city_default_alerts")
+    writer = keyed.writeStream.foreachBatch(city_default_sink(out_dir))
+    return _start(writer, checkpoint, available_now, "city_default_alerts")
 
 
 def city_default_alerts_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    table = read_published(spark, os.path.join(out_dir, "default_loans"))
-    if table is None:
-        return spark.createDataFrame([], "city_name string, event_date date, new_defaults bigint")
+    table = city_default_sink(out_dir).result(spark)
     return table.groupBy("city_name", "event_date").agg(F.count(F.lit(1)).alias("new_defaults"))
 
 
+PARTNER_DEFAULT_SCHEMA = T.StructType(
+    [
+        T.StructField("institution_name", T.StringType()),
+        T.StructField("loan_id", T.LongType()),
+        T.StructField("event_time", T.TimestampNTZType()),
+    ]
+)
+
+
+def partner_default_sink(out_dir: str) -> KeyedUpsert:
+    """One row per (partner name, defaulted loan) with the latest default time seen."""
+    return KeyedUpsert(
+        os.path.join(out_dir, "defaulted_loans"),
+        ["institution_name", "loan_id"],
+        [F.col("event_time").desc_nulls_last()],
+        PARTNER_DEFAULT_SCHEMA,
+    )
+
+
 def run_institution_default_watch(
     spark: SparkSession,
     source_dir: str,
@@ -292,27 +324,16 @@ def run_institution_default_watch(
     """Defaulted loans per partner name with the latest default time.
 
     ``loan_partners`` maps loan_id to institution_name (static, materialised).
-    The sink keeps one row per (name, loan) with the latest event time seen.
     """
     events = file_stream(spark, source_dir, STATUS_EVENTS_SCHEMA, file_glob, max_files)
     defaults = events.where(F.col("loan_status") == DEFAULTED).join(loan_partners, "loan_id")
     per_loan = defaults.select("institution_name", "loan_id", "event_time")
-    sink = KeyedUpsert(
-        os.path.join(out_dir, "defaulted_loans"),
-        ["institution_name", "loan_id"],
-        [F.col("event_time").desc_nulls_last()],
-        ["institution_name", "loan_id", "event_time"],
-    )
-    return _start(per_loan.writeStream.foreachBatch(sink), checkpoint, available_now, "institution_default_watch")
+    writer = per_loan.writeStream.foreachBatch(partner_default_sink(out_dir))
+    return _start(writer, checkpoint, available_now, "institution_default_watch")
 
 
 def institution_default_watch_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    table = read_published(spark, os.path.join(out_dir, "defaulted_loans"))
-    if table is None:
-        return spark.createDataFrame(
-            [], "institution_name string, defaulted_loans bigint, last_default_time timestamp_ntz"
-        )
+    table = partner_default_sink(out_dir).result(spark)
     return table.groupBy("institution_name").agg(
         F.count(F.lit(1)).alias("defaulted_loans"), F.max("event_time").alias("last_default_time")
     )
-

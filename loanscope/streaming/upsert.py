@@ -1,19 +1,27 @@
-"""A restartable keyed-upsert sink for ``foreachBatch``.
-
-Each micro-batch is reduced to its best row per key, merged with the current
-version of the target table (best row per key again) and published as a new
-version tagged with the batch id. The stream's checkpoint records which batches
-are committed; a batch replayed after a stop finds its version already
-published and does nothing, so no row is lost or applied twice. Late rows never
-overwrite better ones because "best" is decided by the row order, not by arrival.
+"""A restartable keyed-upsert sink for ``foreachBatch``, merged on read.
+
+Each micro-batch appends only its best row per key to a log folder
+``<table>/log/batch=<id>/`` -- write cost grows with the batch, not with the
+table -- and a batch replayed after a stop finds its folder complete and adds
+nothing. Reading the table takes the best row per key over the latest
+compacted base (``<table>/base/v=<last batch>/``) and the log batches after
+it. Every ``compact_every`` batches the sink writes a new base, so reads stay
+bounded. "Best" is decided by the row order (latest snapshot, latest event
+time, earliest delivery), never by arrival, so late rows cannot overwrite
+better ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from loanscope.sources.sinks import append_batch, complete_batches, complete_versions, publish, read_appended
 
-from loanscope.sources.sinks import find_version, publish, read_published
+VERSION_PREFIX = "v="
 
 
 def best_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -23,24 +31,69 @@ def best_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFra
 
 
 class KeyedUpsert:
-    """``foreachBatch`` callback merging batches into a published keyed table."""
+    """``foreachBatch`` callback keeping the best row per key of everything streamed."""
 
-    def __init__(self, table_dir: str, keys: list[str], order: list[Column], columns: list[str]):
+    def __init__(
+        self,
+        table_dir: str,
+        keys: list[str],
+        order: list[Column],
+        schema: T.StructType,
+        compact_every: int = 25,
+    ):
         self.table_dir = table_dir
         self.keys = keys
         self.order = order
-        self.columns = columns
+        self.schema = schema
+        self.columns = [f.name for f in schema.fields]
+        self.compact_every = compact_every
+
+    @property
+    def log_dir(self) -> str:
+        return os.path.join(self.table_dir, "log")
+
+    @property
+    def base_dir(self) -> str:
+        return os.path.join(self.table_dir, "base")
+
+    def best(self, batch: DataFrame) -> DataFrame:
+        """The best row per key of one batch."""
+        return best_per_key(batch.select(*self.columns), self.keys, self.order)
+
+    def keys_seen(self, spark: SparkSession, before: int) -> DataFrame:
+        """Distinct keys stored by batches with an id below ``before`` (key columns only)."""
+        base, upto = self._base(spark, below=before)
+        paths = [p for b, p in sorted(complete_batches(spark, self.log_dir).items()) if upto < b < before]
+        newer = spark.read.schema(self.schema).parquet(*paths).select(*self.keys) if paths else None
+        parts = [df for df in (base.select(*self.keys) if base is not None else None, newer) if df is not None]
+        if not parts:
+            return spark.createDataFrame([], T.StructType([self.schema[k] for k in self.keys]))
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return rows.distinct()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tag = f"{batch_id:012d}"
-        if find_version(spark, self.table_dir, tag) is not None:
-            return
-        incoming = batch.select(*self.columns)
-        current = read_published(spark, self.table_dir)
-        merged = incoming if current is None else current.select(*self.columns).unionByName(incoming)
-        publish(best_per_key(merged, self.keys, self.order), self.table_dir, tag)
-
-    def result(self, spark) -> DataFrame | None:
-        """The current published table."""
-        return read_published(spark, self.table_dir)
+        append_batch(self.best(batch), self.log_dir, batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch.sparkSession, batch_id)
+
+    def _base(self, spark: SparkSession, below: int | None = None) -> tuple[DataFrame | None, int]:
+        """The latest compacted base (covering batches up to ``upto``), optionally below a batch id."""
+        chosen, upto = None, -1
+        for name in complete_versions(spark, self.base_dir):
+            covers = int(name[len(VERSION_PREFIX):].split(".")[0])
+            if below is None or covers < below:
+                chosen, upto = name, covers
+        if chosen is None:
+            return None, -1
+        return spark.read.schema(self.schema).parquet(os.path.join(self.base_dir, chosen)), upto
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        """The table: best row per key over the base and the newer log batches."""
+        base, upto = self._base(spark)
+        newer = read_appended(spark, self.log_dir, self.schema, after=upto)
+        rows = newer if base is None else base.unionByName(newer)
+        return best_per_key(rows, self.keys, self.order)
+
+    def compact(self, spark: SparkSession, upto: int) -> str:
+        """Write the table as of batch ``upto`` as the new base (idempotent per batch id)."""
+        return publish(self.result(spark), self.base_dir, f"{upto:012d}")

@@ -110,10 +110,11 @@ def test_replayed_batch_is_applied_once(spark, scratch):
     # Made-up rows for the test: two versions of loan 1 and one of loan 2.
     rows = [(1, "Active", 1), (1, "Overdue", 2), (2, "Closed", 1)]
     df = spark.createDataFrame(rows, "loan_id long, loan_status string, v int")
-    sink = KeyedUpsert(os.path.join(scratch, "t"), ["loan_id"], [F.col("v").desc()], ["loan_id", "loan_status", "v"])
+    sink = KeyedUpsert(os.path.join(scratch, "t"), ["loan_id"], [F.col("v").desc()], df.schema, compact_every=2)
     sink(df, 0)
-    later = spark.createDataFrame([(1, "Active", 1)], "loan_id long, loan_status string, v int")
+    later = spark.createDataFrame([(1, "Active", 1), (3, "Active", 5)], df.schema)
     sink(later, 1)
     sink(later, 1)
+    sink(spark.createDataFrame([(3, "Closed", 4)], df.schema), 2)
     got = sorted(tuple(r) for r in sink.result(spark).collect())
-    assert got == [(1, "Overdue", 2), (2, "Closed", 1)]
+    assert got == [(1, "Overdue", 2), (2, "Closed", 1), (3, "Active", 5)]
