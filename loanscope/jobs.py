@@ -612,3 +612,23 @@ def city_portfolio_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def institution_portfolio_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defaulted-or-overdue share of each partner name's disbursed book, by count and value."""
     return port.portfolio_at_risk(BookInputs(spark, data_dir).partner_measures, "institution_name")
+
+
+# Added views of roll-forward, vintage losses and partner geography
+
+
+def roll_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of Active events followed by Overdue and Overdue events followed by Defaulted."""
+    return feed.roll_rate_by_month(BookInputs(spark, data_dir).raw.events)
+
+
+def vintage_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative default share per disbursement year by whole months since disbursement."""
+    b = BookInputs(spark, data_dir)
+    return feed.vintage_loss_curve(current_loans(b.raw.loans), b.raw.events)
+
+
+def partner_city_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partner name, the share of its disbursed book in its largest borrower city."""
+    b = BookInputs(spark, data_dir)
+    return inst.partner_city_concentration(inst.partner_city_measures(b.book, b.borrowers, b.raw.dim_city, b.partners))

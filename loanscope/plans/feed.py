@@ -2,9 +2,10 @@
 
 The feed is delivered at least once: exact copies and re-sends of an event id
 with a later ``received_at``. ``first_deliveries`` keeps each event id at its
-earliest delivery; the other reports build on it. Per-loan orderings use
-windows partitioned by loan_id (a loan has a handful of events, so no key is
-hot) and ``row_number() = 1`` picks, which Spark limits map-side.
+earliest delivery; the other reports build on it. Picks of one row per key
+use ``row_number() = 1`` windows, which Spark limits map-side before the
+shuffle; each event's successor within its loan comes from the distributed
+``with_next`` operator, so no loan's history is gathered in one task.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from loanscope.functions.exact import pct
 from loanscope.functions.labels import DEFAULTED
+from loanscope.operators.ranking import with_next
 
 MICROS_PER_SECOND = 1_000_000
 LATE_AFTER_MICROS = 24 * 3600 * MICROS_PER_SECOND
@@ -81,9 +83,15 @@ def events_for_unknown_loans(events: DataFrame, current: DataFrame) -> DataFrame
 
 
 def _ordered_events(events: DataFrame) -> DataFrame:
-    """First deliveries with an event time, each with the loan's next event status."""
-    w = Window.partitionBy("loan_id").orderBy("event_time", "event_id")
-    return timed(first_deliveries(events)).withColumn("_next_status", F.lead("loan_status").over(w))
+    """First deliveries with an event time, each with the loan's next event status.
+
+    The successor comes from ``with_next`` (ranks plus a join on loan and
+    rank) rather than a window, so a loan with a very long history does not
+    sit in one task.
+    """
+    order = [F.col("event_time").asc(), F.col("event_id").asc()]
+    nxt = with_next(timed(first_deliveries(events)), ["loan_id"], order, ["loan_status"], prefix="_next_")
+    return nxt.withColumnRenamed("_next_loan_status", "_next_status")
 
 
 def status_transition_matrix(events: DataFrame) -> DataFrame:
@@ -108,6 +116,29 @@ def cure_rate_by_month(events: DataFrame) -> DataFrame:
     ).orderBy("month")
 
 
+# Each status's next worse state: a roll forward.
+ROLLS_FORWARD_TO = {"Active": "Overdue", "Overdue": "Defaulted"}
+
+
+def roll_rate_by_month(events: DataFrame) -> DataFrame:
+    """Per month and status (Active, Overdue): events, those whose next event is the next worse state, and the rate."""
+    rolls = F.create_map(*[F.lit(x) for pair in ROLLS_FORWARD_TO.items() for x in pair])
+    ordered = _ordered_events(events).where(F.col("loan_status").isin(*ROLLS_FORWARD_TO))
+    m = ordered.groupBy(
+        F.trunc(F.col("event_time").cast("date"), "month").alias("month"), F.col("loan_status").alias("from_status")
+    ).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count(F.when(F.col("_next_status") == rolls[F.col("loan_status")], 1)).alias("rolled_forward"),
+    )
+    return m.select(
+        "month",
+        "from_status",
+        "events",
+        "rolled_forward",
+        pct(F.col("rolled_forward"), F.col("events")).alias("roll_rate_pct"),
+    ).orderBy("month", "from_status")
+
+
 def lateness_micros(event_time: Column, received_at: Column) -> Column:
     """Microseconds from event_time to received_at (wall-clock, no time zone)."""
     return F.timestamp_diff("MICROSECOND", event_time, received_at)
@@ -170,6 +201,54 @@ def time_to_default(current: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def whole_months_between(start: Column, end: Column) -> Column:
+    """Whole calendar months from date ``start`` to date ``end`` (a partial month does not count)."""
+    months = (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
+    return (months - F.when(F.dayofmonth(end) < F.dayofmonth(start), 1).otherwise(0)).cast("int")
+
+
+def vintage_loss_curve(current: DataFrame, events: DataFrame) -> DataFrame:
+    """Cumulative default share of each disbursement year by whole months since disbursement.
+
+    A loan's default is its first reported Defaulted event (as in
+    ``time_to_default``); loans whose first default is dated before their
+    disbursement are not placed on the curve, since the feed is not reconciled
+    with the book. One row per (vintage, month) with at least one new default.
+    The per-vintage running total runs over that aggregated table, at most
+    vintages times months rows.
+    """
+    first = (
+        timed(events)
+        .where(F.col("loan_status") == DEFAULTED)
+        .groupBy("loan_id")
+        .agg(F.min("event_time").alias("_first_default"))
+    )
+    loans = current.where(F.col("disbursement_date").isNotNull()).select(
+        "loan_id", "disbursement_date", F.year("disbursement_date").alias("vintage")
+    )
+    sizes = loans.groupBy("vintage").agg(F.count(F.lit(1)).alias("vintage_loans"))
+    months = whole_months_between(F.col("disbursement_date"), F.col("_first_default").cast("date"))
+    new = (
+        loans.join(first, "loan_id")
+        .select("vintage", months.alias("months_since_disbursement"))
+        .where(F.col("months_since_disbursement") >= 0)
+        .groupBy("vintage", "months_since_disbursement")
+        .agg(F.count(F.lit(1)).alias("new_defaults"))
+    )
+    upto = Window.partitionBy("vintage").orderBy("months_since_disbursement").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    curve = new.join(sizes, "vintage").withColumn("cumulative_defaults", F.sum("new_defaults").over(upto))
+    return curve.select(
+        "vintage",
+        "months_since_disbursement",
+        "vintage_loans",
+        "new_defaults",
+        F.col("cumulative_defaults").cast("bigint").alias("cumulative_defaults"),
+        pct(F.col("cumulative_defaults"), F.col("vintage_loans")).alias("cumulative_default_rate_pct"),
+    ).orderBy("vintage", "months_since_disbursement")
+
+
 def daily_new_defaults_trend(events: DataFrame, window_days: int = 7) -> DataFrame:
     """Loans reported Defaulted per calendar day with a trailing mean, every day of the span.
 

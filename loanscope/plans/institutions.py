@@ -141,6 +141,18 @@ def institution_default_rate_intervals(measures: DataFrame, z: float = 1.959964)
     ).orderBy(_name().asc_nulls_last())
 
 
+def partner_city_measures(
+    book: DataFrame, borrowers: DataFrame, cities: DataFrame, partners: DataFrame
+) -> DataFrame:
+    """Disbursed measures per (partner name, borrower city name)."""
+    per_pair = loan_measures(disbursed(book), "institution_id", "customer_id")
+    placed = per_pair.join(borrowers.select("customer_id", "city_id"), "customer_id").join(
+        sized_broadcast(cities.select("city_id", "city_name")), "city_id"
+    )
+    per_city = sum_measures(placed, "institution_id", "city_name")
+    return sum_measures(per_city.join(partners, "institution_id"), "institution_name", "city_name")
+
+
 def institution_city_exposure(
     book: DataFrame, borrowers: DataFrame, cities: DataFrame, partners: DataFrame
 ) -> DataFrame:
@@ -150,12 +162,7 @@ def institution_city_exposure(
     the broadcast city table, summed per (institution_id, city) and only then
     joined to partner names, so the hot partner never meets a join unreduced.
     """
-    per_pair = loan_measures(disbursed(book), "institution_id", "customer_id")
-    placed = per_pair.join(borrowers.select("customer_id", "city_id"), "customer_id").join(
-        sized_broadcast(cities.select("city_id", "city_name")), "city_id"
-    )
-    per_city = sum_measures(placed, "institution_id", "city_name")
-    m = sum_measures(per_city.join(partners, "institution_id"), "institution_name", "city_name")
+    m = partner_city_measures(book, borrowers, cities, partners)
     return m.select(
         "institution_name",
         "city_name",
@@ -184,3 +191,32 @@ def partner_status_changes(old_measures: DataFrame, new_measures: DataFrame) ->
         .select(name.alias("institution_name"), "old_status", "new_status", "old_rate_pct", "new_rate_pct")
         .orderBy(F.col("institution_name").asc_nulls_last())
     )
+
+
+def partner_city_concentration(pair_measures: DataFrame) -> DataFrame:
+    """Per partner name: its borrower cities, its book and the share held by its largest city.
+
+    ``pair_measures`` is ``partner_city_measures``. A partner's rows are at
+    most one per city of the fixed city list, so the per-partner window is
+    small whatever the size of the book. The largest city is the one with the
+    most disbursed money (ties to the first name); partners whose loans all
+    lack an amount get a null share.
+    """
+    w = Window.partitionBy("institution_name")
+    pick = w.orderBy(F.col("amount").desc_nulls_last(), F.col("city_name").asc_nulls_last())
+    ranked = pair_measures.select(
+        "institution_name",
+        "city_name",
+        "amount",
+        F.count(F.lit(1)).over(w).alias("_cities"),
+        F.sum("amount").over(w).alias("_total"),
+        F.row_number().over(pick).alias("_pick"),
+    ).where(F.col("_pick") == 1)
+    return ranked.select(
+        "institution_name",
+        F.col("_cities").cast("bigint").alias("borrower_cities"),
+        in_lakhs(F.col("_total")).alias("portfolio_lakhs"),
+        F.col("city_name").alias("top_city"),
+        in_lakhs(F.col("amount")).alias("top_city_lakhs"),
+        pct(F.col("amount"), F.col("_total")).alias("top_city_share_pct"),
+    ).orderBy(F.col("top_city_share_pct").desc_nulls_last(), _name().asc_nulls_last())

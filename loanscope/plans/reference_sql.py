@@ -824,3 +824,64 @@ INSTITUTION_PORTFOLIO_AT_RISK_SQL = f"""
 WITH {BOOK}, {_PARTNER_ROWS}
 SELECT institution_name, {_PAR_COLS} FROM partner_rows GROUP BY institution_name
 """
+
+# Roll-forward rates, vintage loss curve and partner city concentration
+
+ROLL_RATE_BY_MONTH_SQL = f"""
+WITH {_ORDERED},
+flagged AS (
+    SELECT CAST(date_trunc('month', event_time) AS DATE) AS month, loan_status AS from_status,
+           CASE WHEN (loan_status = 'Active' AND next_status = 'Overdue')
+                  OR (loan_status = 'Overdue' AND next_status = 'Defaulted') THEN 1 ELSE 0 END AS rolled
+    FROM ordered WHERE loan_status IN ('Active', 'Overdue')
+)
+SELECT month, from_status, CAST(COUNT(*) AS BIGINT) AS events, CAST(SUM(rolled) AS BIGINT) AS rolled_forward,
+       {_pct("SUM(rolled)", "COUNT(*)")} AS roll_rate_pct
+FROM flagged GROUP BY 1, 2
+"""
+
+VINTAGE_LOSS_CURVE_SQL = f"""
+WITH {_CURRENT},
+f AS (SELECT loan_id, MIN(event_time) AS first_default FROM loan_status_events
+      WHERE loan_status = 'Defaulted' AND event_time IS NOT NULL GROUP BY loan_id),
+v AS (SELECT loan_id, disbursement_date, year(disbursement_date) AS vintage FROM cur
+      WHERE disbursement_date IS NOT NULL),
+sizes AS (SELECT vintage, COUNT(*) AS vintage_loans FROM v GROUP BY vintage),
+m AS (
+    SELECT v.vintage,
+           (year(CAST(f.first_default AS DATE)) - year(v.disbursement_date)) * 12
+           + month(CAST(f.first_default AS DATE)) - month(v.disbursement_date)
+           - CASE WHEN day(CAST(f.first_default AS DATE)) < day(v.disbursement_date) THEN 1 ELSE 0 END AS months
+    FROM v JOIN f ON v.loan_id = f.loan_id
+),
+n AS (SELECT vintage, months, COUNT(*) AS new_defaults FROM m WHERE months >= 0 GROUP BY 1, 2),
+c AS (
+    SELECT n.*, s.vintage_loans,
+           SUM(new_defaults) OVER (PARTITION BY n.vintage ORDER BY months
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+    FROM n JOIN sizes s ON n.vintage = s.vintage
+)
+SELECT CAST(vintage AS INTEGER) AS vintage, CAST(months AS INTEGER) AS months_since_disbursement,
+       CAST(vintage_loans AS BIGINT) AS vintage_loans, CAST(new_defaults AS BIGINT) AS new_defaults,
+       CAST(cum AS BIGINT) AS cumulative_defaults, {_pct("cum", "vintage_loans")} AS cumulative_default_rate_pct
+FROM c
+"""
+
+PARTNER_CITY_CONCENTRATION_SQL = f"""
+WITH {BOOK}, {_CITY_ROWS},
+pc AS (
+    SELECT p.institution_name, r.city_name, SUM(r.loan_amount) AS amount
+    FROM city_rows r JOIN partners p ON r.institution_id = p.institution_id
+    GROUP BY 1, 2
+),
+ranked AS (
+    SELECT *, COUNT(*) OVER (PARTITION BY institution_name) AS cities,
+           SUM(amount) OVER (PARTITION BY institution_name) AS total,
+           row_number() OVER (PARTITION BY institution_name
+                              ORDER BY amount DESC NULLS LAST, city_name ASC NULLS LAST) AS pick
+    FROM pc
+)
+SELECT institution_name, CAST(cities AS BIGINT) AS borrower_cities, {_lakhs("total")} AS portfolio_lakhs,
+       city_name AS top_city, {_lakhs("amount")} AS top_city_lakhs, {_pct("amount", "total")} AS top_city_share_pct
+FROM ranked WHERE pick = 1
+"""

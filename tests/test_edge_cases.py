@@ -226,3 +226,45 @@ def test_repartitioned_input_changes_nothing(spark, sf_tiny):
     a = port.portfolio_health_summary(current_book(loans)).collect()
     b = port.portfolio_health_summary(current_book(loans.repartition(7, "customer_id"))).collect()
     assert a == b
+
+
+@pytest.mark.parametrize(
+    "start, end, months",
+    [
+        (dt.date(2024, 1, 31), dt.date(2024, 2, 29), 0),
+        (dt.date(2024, 1, 15), dt.date(2024, 2, 15), 1),
+        (dt.date(2024, 1, 15), dt.date(2024, 2, 14), 0),
+        (dt.date(2023, 12, 1), dt.date(2025, 1, 1), 13),
+        (dt.date(2024, 3, 10), dt.date(2024, 3, 10), 0),
+        (dt.date(2024, 3, 10), dt.date(2024, 2, 10), -1),
+    ],
+)
+def test_whole_months_between(spark, start, end, months):
+    from loanscope.plans.feed import whole_months_between
+
+    df = spark.createDataFrame([(start, end)], "s date, e date")
+    assert df.select(whole_months_between(F.col("s"), F.col("e"))).first()[0] == months
+
+
+def test_roll_rates_follow_each_loan_in_time_order(spark):
+    from loanscope.plans.feed import roll_rate_by_month
+    from loanscope.sources.tables import STATUS_EVENTS_SCHEMA
+
+    def ev(eid, loan, status, day, recv_days=0):
+        t = dt.datetime(2025, 3, day)
+        return (eid, loan, status, t, t + dt.timedelta(days=recv_days), "app")
+
+    rows = [
+        # Loan 1: Active -> Overdue -> Defaulted, delivered out of order, one re-send.
+        ev(3, 1, "Defaulted", 20),
+        ev(1, 1, "Active", 1),
+        ev(2, 1, "Overdue", 10),
+        ev(2, 1, "Overdue", 10, recv_days=2),
+        # Loan 2: Active -> Closed; loan 3: a lone Overdue with no successor.
+        ev(4, 2, "Active", 2),
+        ev(5, 2, "Closed", 3),
+        ev(6, 3, "Overdue", 5),
+    ]
+    events = spark.createDataFrame(rows, STATUS_EVENTS_SCHEMA)
+    got = {(r["from_status"], r["events"], r["rolled_forward"]) for r in roll_rate_by_month(events).collect()}
+    assert got == {("Active", 2, 1), ("Overdue", 2, 1)}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from loanscope.operators.ranking import ranked_within
+from loanscope.operators.ranking import ranked_within, with_next
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +50,15 @@ def test_global_ranking_without_groups(spark, skewed):
     got = ranked_within(skewed, [], [F.col("v").desc(), F.col("id").asc()], num_partitions=6)
     ranks = sorted(r["rank"] for r in got.select("rank").collect())
     assert ranks == list(range(1, skewed.count() + 1))
+
+
+@pytest.mark.parametrize("parts", [1, 6])
+def test_next_row_matches_lead(spark, skewed, parts):
+    order = [F.col("v").asc(), F.col("id").asc()]
+    got = with_next(skewed, ["grp"], order, ["v", "id"], num_partitions=parts)
+    w = Window.partitionBy("grp").orderBy(*order)
+    want = skewed.select("id", F.lead("v").over(w).alias("next_v"), F.lead("id").over(w).alias("next_id"))
+    assert got.count() == skewed.count()
+    assert sorted(map(tuple, got.select("id", "next_v", "next_id").collect())) == sorted(
+        map(tuple, want.collect())
+    )
