@@ -175,8 +175,25 @@ def default_probability(examples: DataFrame, holdout_mod: int = 5) -> DataFrame:
         OneHotEncoder(inputCols=["i_employment", "i_tier"], outputCols=["o_employment", "o_tier"], handleInvalid="keep"),
         VectorAssembler(inputCols=[*numeric, "o_employment", "o_tier"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-4),
     ]
-    model = Pipeline(stages=stages).fit(encoded.where(~held))
-    scored = model.transform(encoded.where(held))
-    return scored.select("loan_id", vector_to_array("probability")[1].alias("p_default"))
+    prepare = Pipeline(stages=stages).fit(encoded.where(~held))
+    fitted = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-4).fit(
+        prepare.transform(encoded.where(~held))
+    )
+    scored = prepare.transform(encoded.where(held))
+    return scored.select("loan_id", _probability(fitted, F.col("features")).alias("p_default"))
+
+
+def _probability(fitted, features: Column) -> Column:
+    """P(label = 1) of a binomial logistic model, as a native expression of its coefficients.
+
+    Equal to the model's own probability column, but scoring does not ship
+    the fitted model (which keeps a training summary tied to the session) to
+    the tasks.
+    """
+    weights = [float(w) for w in fitted.coefficients.toArray()]
+    values = vector_to_array(features)
+    margin = F.lit(float(fitted.intercept))
+    for i, w in enumerate(weights):
+        margin = margin + values[i] * F.lit(w)
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))

@@ -70,3 +70,10 @@ def test_borrower_scan_reads_only_needed_columns(spark, sf_tiny):
     plan = plan_text(jobs.city_risk_dashboard(spark, sf_tiny))
     schemas = re.findall(r"customers\.parquet[^\n]*ReadSchema: struct<([^>]*)>", plan)
     assert schemas and all("full_name" not in s and "annual_income" not in s for s in schemas)
+
+
+@pytest.mark.parametrize("name", ["status_transition_matrix", "cure_rate_by_month", "roll_rate_by_month"])
+def test_successor_events_use_no_per_loan_window(spark, sf_tiny, name):
+    # The only windows left are the one-row picks (first delivery) and the small offset table.
+    plan = plan_text(getattr(jobs, name)(spark, sf_tiny))
+    assert "lead(" not in plan
