@@ -632,3 +632,10 @@ def partner_city_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partner name, the share of its disbursed book in its largest borrower city."""
     b = BookInputs(spark, data_dir)
     return inst.partner_city_concentration(inst.partner_city_measures(b.book, b.borrowers, b.raw.dim_city, b.partners))
+
+
+def partner_overdue_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partner name, how its loans' overdue reports end: cured to Active or rolled to Defaulted."""
+    b = BookInputs(spark, data_dir)
+    per_loan = feed.overdue_outcomes_per_loan(b.raw.events)
+    return inst.partner_overdue_outcomes(per_loan, current_loans(b.raw.loans), b.partners)

@@ -139,6 +139,16 @@ def roll_rate_by_month(events: DataFrame) -> DataFrame:
     ).orderBy("month", "from_status")
 
 
+def overdue_outcomes_per_loan(events: DataFrame) -> DataFrame:
+    """Per loan: Overdue events, those whose next event is Active (cured) and those whose next is Defaulted."""
+    overdue = _ordered_events(events).where(F.col("loan_status") == "Overdue")
+    return overdue.groupBy("loan_id").agg(
+        F.count(F.lit(1)).alias("overdue_events"),
+        F.count(F.when(F.col("_next_status") == "Active", 1)).alias("cured"),
+        F.count(F.when(F.col("_next_status") == DEFAULTED, 1)).alias("rolled_to_default"),
+    )
+
+
 def lateness_micros(event_time: Column, received_at: Column) -> Column:
     """Microseconds from event_time to received_at (wall-clock, no time zone)."""
     return F.timestamp_diff("MICROSECOND", event_time, received_at)

@@ -220,3 +220,24 @@ def partner_city_concentration(pair_measures: DataFrame) -> DataFrame:
         in_lakhs(F.col("amount")).alias("top_city_lakhs"),
         pct(F.col("amount"), F.col("_total")).alias("top_city_share_pct"),
     ).orderBy(F.col("top_city_share_pct").desc_nulls_last(), _name().asc_nulls_last())
+
+
+def partner_overdue_outcomes(per_loan: DataFrame, current: DataFrame, partners: DataFrame) -> DataFrame:
+    """Per partner name: overdue events of its loans, the share cured and the share rolled to default.
+
+    ``per_loan`` is ``feed.overdue_outcomes_per_loan`` (one row per loan), so
+    events meet the loan table already reduced; the counts are summed per
+    institution_id before the partner names are attached and summed again.
+    """
+    counts = ["overdue_events", "cured", "rolled_to_default"]
+    loans = current.select("loan_id", "institution_id")
+    per_id = per_loan.join(loans, "loan_id").groupBy("institution_id").agg(*[F.sum(c).alias(c) for c in counts])
+    named = per_id.join(partners, "institution_id").groupBy("institution_name").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in counts]
+    )
+    return named.select(
+        "institution_name",
+        *counts,
+        pct(F.col("cured"), F.col("overdue_events")).alias("cure_rate_pct"),
+        pct(F.col("rolled_to_default"), F.col("overdue_events")).alias("default_roll_rate_pct"),
+    ).orderBy(F.col("default_roll_rate_pct").desc_nulls_last(), _name().asc_nulls_last())

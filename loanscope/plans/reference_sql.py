@@ -885,3 +885,19 @@ SELECT institution_name, CAST(cities AS BIGINT) AS borrower_cities, {_lakhs("tot
        city_name AS top_city, {_lakhs("amount")} AS top_city_lakhs, {_pct("amount", "total")} AS top_city_share_pct
 FROM ranked WHERE pick = 1
 """
+
+PARTNER_OVERDUE_OUTCOMES_SQL = f"""
+WITH {_CURRENT}, {_ORDERED},
+partners AS (SELECT DISTINCT institution_id, institution_name FROM institutions),
+o AS (
+    SELECT p.institution_name,
+           CASE WHEN e.next_status = 'Active' THEN 1 ELSE 0 END AS cured,
+           CASE WHEN e.next_status = 'Defaulted' THEN 1 ELSE 0 END AS rolled
+    FROM ordered e JOIN cur c ON e.loan_id = c.loan_id JOIN partners p ON c.institution_id = p.institution_id
+    WHERE e.loan_status = 'Overdue'
+)
+SELECT institution_name, CAST(COUNT(*) AS BIGINT) AS overdue_events, CAST(SUM(cured) AS BIGINT) AS cured,
+       CAST(SUM(rolled) AS BIGINT) AS rolled_to_default, {_pct("SUM(cured)", "COUNT(*)")} AS cure_rate_pct,
+       {_pct("SUM(rolled)", "COUNT(*)")} AS default_roll_rate_pct
+FROM o GROUP BY institution_name
+"""
