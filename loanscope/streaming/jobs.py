@@ -216,11 +216,13 @@ class _LateSplit:
         batch = batch.persist()
         # Route first, from ids of earlier batches only, then log the batch, so a
         # replayed batch routes the same rows and adds nothing twice.
-        seen = self.firsts.keys_seen(spark, before=batch_id)
-        fresh = self.firsts.best(batch).join(seen, "event_id", "left_anti")
+        best = self.firsts.best(batch).persist()
+        seen = self.firsts.keys_seen(spark, before=batch_id, among=best.select("event_id"))
+        fresh = best.join(seen, "event_id", "left_anti")
         append_batch(_late_columns(fresh.where(_is_late())), os.path.join(self.out_dir, "late_quarantine"), batch_id)
         append_batch(fresh.where(~_is_late()), os.path.join(self.out_dir, "on_time"), batch_id)
         self.firsts(batch, batch_id)
+        best.unpersist()
         batch.unpersist()
 
 

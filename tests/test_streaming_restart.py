@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from loanscope.sources.sinks import complete_batches
 from loanscope.sources.tables import read_table
 from loanscope.streaming import jobs as streams
 from loanscope.streaming.upsert import KeyedUpsert
@@ -93,6 +94,13 @@ def test_late_quarantine_survives_restart(spark, sf_small, scratch):
         duck(sf_small),
         reference_sql.STREAM_LATE_EVENT_QUARANTINE_SQL,
     )
+    # The routed outputs: every event id went once to quarantine or downstream, none lost or doubled.
+    routed = []
+    for folder in ("late_quarantine", "on_time"):
+        paths = list(complete_batches(spark, os.path.join(out, folder)).values())
+        routed.append(spark.read.parquet(*paths).select("event_id"))
+    ids = routed[0].unionByName(routed[1])
+    assert ids.count() == ids.distinct().count() == events.select("event_id").distinct().count()
 
 
 def test_snapshot_ingest_survives_restart(spark, sf_small, scratch):
