@@ -23,7 +23,7 @@ def build_session(
     shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
 ):
-    """A session with the settings the reports assume (AQE on, UTC, no UI).
+    """A session with the settings the reports assume (AQE on, UTC, no UI, RocksDB state).
 
     ``checkpoint_dir`` sets ``spark.checkpoint.dir`` when the deployment has
     not named a shared folder already.
@@ -37,6 +37,13 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # Streaming dedupe and count state lives in RocksDB (off-heap, spills to
+        # local disk, incremental checkpoints) rather than in executor memory.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

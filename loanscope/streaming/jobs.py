@@ -159,8 +159,8 @@ def run_status_event_counts(
     """Running count of distinct events per (event date, status), however late they arrive.
 
     Deduplication of (event_id, day, status) and the count are Structured
-    Streaming state kept in the checkpoint (use the RocksDB state store on a
-    cluster); each micro-batch's changed counts go to the sink.
+    Streaming state kept in the checkpoint (RocksDB state store, set by
+    ``build_session``); each micro-batch's changed counts go to the sink.
     """
     events = file_stream(spark, source_dir, STATUS_EVENTS_SCHEMA, file_glob, max_files)
     counts = (
