@@ -84,9 +84,10 @@ def orphan_loan_references(loans: DataFrame, customers: DataFrame, institutions:
 
 def conflicting_loan_snapshots(loans: DataFrame) -> DataFrame:
     """Loans delivered with two or more distinct rows, with their first and last status."""
-    # Hash-partitioning by loan_id also clusters equal rows, so the distinct and
-    # the per-loan aggregate share one shuffle.
-    distinct_rows = loans.where(F.col("loan_id").isNotNull()).repartition("loan_id").distinct()
+    # The distinct drops copies map-side before its shuffle, and the per-loan
+    # count and min_by/max_by aggregate partially before theirs, so a loan
+    # delivered many times never sends its raw rows to one task.
+    distinct_rows = loans.where(F.col("loan_id").isNotNull()).distinct()
     first = F.min_by("loan_status", "updated_at")
     last = F.max_by("loan_status", "updated_at")
     m = distinct_rows.groupBy("loan_id").agg(
