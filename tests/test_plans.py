@@ -77,3 +77,9 @@ def test_successor_events_use_no_per_loan_window(spark, sf_tiny, name):
     # The only windows left are the one-row picks (first delivery) and the small offset table.
     plan = plan_text(getattr(jobs, name)(spark, sf_tiny))
     assert "lead(" not in plan
+
+
+def test_as_of_lookup_takes_the_pair_join_when_no_key_has_many_versions(spark, sf_tiny):
+    # Borrowers here have one to three versions, so the sequence path is not planned.
+    plan = plan_text(jobs.customer_profile_at_loan_snapshot(spark, sf_tiny))
+    assert not any(node in plan for node in PYTHON_NODES)
