@@ -77,10 +77,10 @@ def drop_exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     groups = duplicate_groups(docs, salts).checkpoint()
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    keyed = docs.withColumn("_sha", F.sha2(ascii_lower(text_or_empty()), 256)).withColumn("_id", key)
+    keyed = docs.withColumn("_dedup_sha", F.sha2(ascii_lower(text_or_empty()), 256)).withColumn("_dedup_id", key)
     winners = groups.select(
-        F.col("text_sha256").alias("_sha"), F.coalesce(F.col("keep_id").cast("string"), F.lit("")).alias("_id")
+        F.col("text_sha256").alias("_dedup_sha"), F.coalesce(F.col("keep_id").cast("string"), F.lit("")).alias("_dedup_id")
     )
     # Both steps need the same placement of rows, so the texts are shuffled once.
-    kept = keyed.join(winners, ["_sha", "_id"], "left_semi").dropDuplicates(["_sha", "_id"])
+    kept = keyed.join(winners, ["_dedup_sha", "_dedup_id"], "left_semi").dropDuplicates(["_dedup_sha", "_dedup_id"])
     return kept.select(*docs.columns)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanscope.llm.exact_dedup import mark_exact_duplicates
 from loanscope.llm.mixing import mix_sources
+from loanscope.llm.quality_rules import judge_quality
 from loanscope.llm.text import read_corpus_table
 
 
@@ -21,3 +22,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a weighted mix of the sources takes from every document."""
     return mix_sources(read_corpus_table(spark, data_dir, "documents"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, distances from the languages' usual make-up and the verdict, for every document."""
+    return judge_quality(read_corpus_table(spark, data_dir, "documents"))
