@@ -1,13 +1,17 @@
 """The corpus operators applied to whole tables.
 
 Each function takes ``(spark, data_dir)``, where ``data_dir`` holds the corpus
-tables as ``<table>.parquet``, and returns the operator's full result.
+tables as ``<table>.parquet``, and returns the operator's full result. Tokenizer
+files are looked up in the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from loanscope.llm.bpe import token_digests
 from loanscope.llm.exact_dedup import mark_exact_duplicates
 from loanscope.llm.mixing import mix_sources
 from loanscope.llm.quality_rules import judge_quality
@@ -27,3 +31,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, distances from the languages' usual make-up and the verdict, for every document."""
     return judge_quality(read_corpus_table(spark, data_dir, "documents"))
+
+
+def bpe_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts and digests of every document's ids and decoded text."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_digests(read_corpus_table(spark, data_dir, "documents"), vocabulary)

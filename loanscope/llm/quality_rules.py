@@ -21,19 +21,16 @@ from loanscope.session import checkpoint_root
 
 LANGUAGES = ("de", "en", "es", "fr")
 
-# The commonest words of German, English, Spanish and French.
-COMMON_WORDS = (
-    "der die und in den von zu das mit im ein nicht "
-    "the of and to a is that for it was on with "
-    "de la que el y los en las por se un con "
-    "le et les des une dans est pour du qui sur pas"
-).split()
+# Common words of German, English, Spanish and French.
+COMMON_WORDS = "der die und in den von the of and to a is de la que el y los le et les des une un".split()
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# Least words before a histogram is judged, and the largest distance that passes.
-CLASS_WORDS, CLASS_DISTANCE = 50, 0.2
-COMMON_WORDS_LEAST, COMMON_DISTANCE = 200, 0.6
+# Least words before a histogram is judged, and the largest distance that passes. Short texts
+# stray further by chance, so a distance may exceed its limit by SLACK over the number of words.
+CLASS_LEAST, CLASS_DISTANCE = 50, 0.125
+COMMON_LEAST, COMMON_DISTANCE = 150, 0.17
+SLACK = 10.0
 
 # One character stands for each common word while they are counted.
 _CODES = "".join(chr(0x100 + i) for i in range(len(COMMON_WORDS)))
@@ -77,7 +74,7 @@ def measure(docs: DataFrame) -> DataFrame:
     common = F.array(*[F.lit(w) for w in COMMON_WORDS])
     codes = F.array_join(
         F.transform(
-            "_words", lambda w: F.substr(F.lit(_CODES), F.array_position(common, F.lower(w)).cast("int"), F.lit(1))
+            "_words", lambda w: F.substr(F.lit(_CODES), F.array_position(common, w).cast("int"), F.lit(1))
         ),
         "",
     )
@@ -86,18 +83,16 @@ def measure(docs: DataFrame) -> DataFrame:
         "doc_id",
         "lang",
         F.size("_words").cast("bigint").alias("n_words"),
-        _removed(text, WORD).cast("bigint").alias("word_chars"),
+        F.length(F.array_join("_words", "")).cast("bigint").alias("word_chars"),
         _removed(text, r"[#*$%&|<>]+").cast("bigint").alias("n_symbols"),
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
         _repeated_words(F.col("_words")).cast("bigint").alias("n_repeat_words"),
-        F.length(text).alias("_chars"),
-        _removed(text, r"\p{Ll}+").alias("_lower"),
         _removed(text, r"\p{Lu}+").alias("_upper"),
         _removed(text, r"\p{N}+").alias("_digits"),
         _removed(text, r"[.,;:'\"?()\-]+").alias("_marks"),
         coded.alias("_codes"),
     )
-    known = F.col("_lower") + F.col("_upper") + F.col("_digits") + F.col("_marks")
+    other = F.col("word_chars") - F.col("_upper") - F.col("_digits") - F.col("_marks") - F.col("n_symbols")
     return counted.select(
         "doc_id",
         "lang",
@@ -106,7 +101,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_symbols",
         "n_dup_lines",
         "n_repeat_words",
-        F.array("_lower", "_upper", "_digits", "_marks", F.col("word_chars") - known).alias("classes"),
+        F.array("_upper", "_digits", "_marks", "n_symbols", other).alias("classes"),
         F.array(
             *[(F.length("_codes") - F.length(F.replace("_codes", F.lit(c), F.lit("")))) for c in _CODES],
             F.col("n_words") - F.length("_codes"),
@@ -161,8 +156,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         return F.array_min(F.array(*[jensen_shannon(F.col(column), ref) for ref in known]))
 
     near = shares.withColumns({"class_distance": nearest("classes"), "common_distance": nearest("common")})
-    like = ((F.col("n_words") < CLASS_WORDS) | (F.col("class_distance") <= CLASS_DISTANCE)) & (
-        (F.col("n_words") < COMMON_WORDS_LEAST) | (F.col("common_distance") <= COMMON_DISTANCE)
+    excess = F.lit(SLACK) / F.greatest(F.col("n_words"), F.lit(1))
+    like = ((F.col("n_words") < CLASS_LEAST) | (F.col("class_distance") <= CLASS_DISTANCE + excess)) & (
+        (F.col("n_words") < COMMON_LEAST) | (F.col("common_distance") <= COMMON_DISTANCE + excess)
     )
     return near.select(
         "doc_id",
