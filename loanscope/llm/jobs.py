@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanscope.llm.bpe import token_digests
 from loanscope.llm.exact_dedup import mark_exact_duplicates
+from loanscope.llm.language import held_out_languages
 from loanscope.llm.mixing import mix_sources
+from loanscope.llm.quality_model import held_out_quality
 from loanscope.llm.quality_rules import judge_quality
 from loanscope.llm.text import read_corpus_table
 
@@ -37,3 +39,14 @@ def bpe_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = N
     """Token counts and digests of every document's ids and decoded text."""
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_digests(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, by a classifier that never saw a fifth of the labels."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return held_out_quality(docs, read_corpus_table(spark, data_dir, "labels"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, by a model that never saw a third of them."""
+    return held_out_languages(read_corpus_table(spark, data_dir, "documents"))
