@@ -121,11 +121,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame, training_docs: int = TRAIN
     drawn = known.filter(F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 30)) < int(share * (1 << 30)))
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     packed = rows.mapInArrow(_features, "doc_id bigint, label double, at binary, counts binary")
-    order = F.xxhash64("doc_id", F.lit("order"))
-    (row,) = (
-        packed.repartition(1).sortWithinPartitions(order, "doc_id", "label", "at").mapInArrow(_fit_task, "weights binary").collect()
+    in_order = packed.repartition(1).sortWithinPartitions(
+        F.xxhash64("doc_id", F.lit("order")), "doc_id", "label", "at"
     )
-    return np.frombuffer(row.weights, np.float32)
+    fitted = in_order.mapInArrow(_fit_task, "weights binary").collect()
+    return np.frombuffer(fitted[0].weights, np.float32) if fitted else np.zeros(FEATURES + 1, np.float32)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
