@@ -15,6 +15,7 @@ from loanscope.llm.bpe import token_digests
 from loanscope.llm.exact_dedup import mark_exact_duplicates
 from loanscope.llm.language import held_out_languages
 from loanscope.llm.mixing import mix_sources
+from loanscope.llm.near_dedup import find_near_duplicates
 from loanscope.llm.quality_model import held_out_quality
 from loanscope.llm.quality_rules import judge_quality
 from loanscope.llm.text import read_corpus_table
@@ -50,3 +51,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, by a model that never saw a third of them."""
     return held_out_languages(read_corpus_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which near-duplicate component every document belongs to, and which one stays."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
