@@ -18,6 +18,7 @@ from loanscope.llm.mixing import mix_sources
 from loanscope.llm.near_dedup import find_near_duplicates
 from loanscope.llm.quality_model import held_out_quality
 from loanscope.llm.quality_rules import judge_quality
+from loanscope.llm.repeated_spans import remove_repeated_spans
 from loanscope.llm.text import read_corpus_table
 
 
@@ -56,3 +57,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which near-duplicate component every document belongs to, and which one stays."""
     return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere in the corpus, and the digest of the rest."""
+    return remove_repeated_spans(read_corpus_table(spark, data_dir, "documents")).drop("kept_text")
