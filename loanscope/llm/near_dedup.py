@@ -12,10 +12,11 @@ what links connect.
 3. In every band, each node is paired with the band's smallest node: as many
    pairs as nodes, not all pairs. Pairs whose sketches are far apart are dropped,
    the others are compared on their full sets, and links form components.
-4. Where a band still holds several components, every node outside the band's
-   largest one is paired with all nodes of other components, again by sketch and
-   then in full. So no pair that shares a band goes unexamined unless its two
-   documents are connected already.
+4. Where a band still holds several components, its nodes are joined on their
+   rarest shingles. Two sets as similar as asked for always share one of the
+   rarest fifth, in whatever order rarity is measured, so this finds every link
+   left; texts that merely share a common passage don't meet. Pairs within one
+   component are left out, and the rest goes by sketch and then in full.
 
 Nothing is collected: links and components stay in tables, and rows of frequent
 keys stay where they are (``skew.join_results``).
@@ -29,7 +30,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanscope.llm.skew import join_results
@@ -45,6 +46,7 @@ SKETCH_LONGS = 8
 # five deviations beyond that at 0.8.
 SKETCH_FAR = round(32 * SKETCH_LONGS * (1 - (1 - 1 / (32 * SKETCH_LONGS)) ** (2 * BANDS * ROWS * 0.45)))
 
+RARITY_SLOTS = 1 << 18
 REMEMBERED_WORDS = 300_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _rng = np.random.default_rng(20)
@@ -135,6 +137,41 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles fall into each slot of a table of fixed size."""
+    counts = np.zeros(RARITY_SLOTS, np.int64)
+    for _, texts in text_slices(batches):
+        for text in texts:
+            counts += np.bincount((shingles(text) % np.uint64(RARITY_SLOTS)).astype(np.int64), minlength=RARITY_SLOTS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+
+def rarest_shingles(texts: DataFrame) -> DataFrame:
+    """``node, rare``: the shingles of each text that any similar text shares one of at least.
+
+    ``texts`` has ``node`` and ``text``. Of n shingles these are the
+    n - ceil(0.8 n) + 1 rarest, by how full their slot is.
+    """
+    slots = texts.select("text").mapInArrow(_count_slots, "slot bigint, n bigint")
+    table = np.zeros(RARITY_SLOTS, np.int64)
+    for slot, n in slots.groupBy("slot").agg(F.sum("n")).toPandas().itertuples(index=False):  # RARITY_SLOTS rows at most
+        table[slot] = n
+    shipped = texts.sparkSession.sparkContext.broadcast(table)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        full = shipped.value
+        for batch, said in text_slices(batches):
+            rare = []
+            for found in map(shingles, said):
+                order = np.lexsort((found, full[(found % np.uint64(RARITY_SLOTS)).astype(np.int64)]))
+                most = len(found) - -(-SIMILAR_PERCENT * len(found) // 100) + 1
+                rare.append(found[order[:most]].view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(rare, pa.list_(pa.int64()))], ["node", "rare"])
+
+    return texts.select("node", "text").mapInArrow(choose, "node bigint, rare array<bigint>")
+
+
 def _far_apart(a: str, b: str) -> Column:
     counts = [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_LONGS)]
     return reduce(lambda x, y: x + y, counts) > SKETCH_FAR
@@ -226,24 +263,29 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     links = confirmed(near.select("a", "b")).checkpoint()
     found = connected(links).checkpoint()
 
-    # Bands with several components: what is outside the largest one meets all the others.
+    # Bands with several components: their nodes meet again on rare shingles.
     placed = members.filter(F.col("size") > 2).join(found, "node", "left").select(
         "band", "node", F.coalesce("component", "node").alias("component")
     )
-    parts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("part"))
-    ranked = parts.withColumn(
-        "place", F.row_number().over(Window.partitionBy("band").orderBy(F.desc("part"), "component"))
-    )
-    outside = placed.join(ranked.filter(F.col("place") > 1).select("band", "component"), ["band", "component"])
-    strays = with_sketch(outside.withColumnRenamed("node", "a"), "a").select(
-        "band", "a", F.col("component").alias("part_a"), "sketch_a"
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = mixed.filter(F.col("low") != F.col("high")).select("band")
+    open_ = placed.join(mixed, "band", "left_semi").select("node", "component").distinct().checkpoint()
+    rare = rarest_shingles(texts.join(open_, "node", "left_semi")).select("node", F.explode("rare").alias("rare"))
+    keyed = rare.distinct().join(open_, "node").checkpoint()
+
+    # For each shingle, what is outside its largest component meets all the others.
+    parts = keyed.groupBy("rare", "component").agg(F.count(F.lit(1)).alias("part"))
+    most = parts.groupBy("rare").agg(
+        F.max_by("component", F.struct("part", "component")).alias("main"), F.count(F.lit(1)).alias("parts")
     )
-    others = with_sketch(
-        placed.join(outside.select("band").distinct(), "band", "left_semi").withColumnRenamed("node", "b"), "b"
+    several = keyed.join(most.filter(F.col("parts") > 1), "rare").select("rare", "node", "component", "main").checkpoint()
+    strays = several.filter(F.col("component") != F.col("main")).select(
+        "rare", F.col("node").alias("a"), F.col("component").alias("part_a")
     )
-    across = (F.col("component") != F.col("part_a")) & ~_far_apart("sketch_a", "sketch_b")
-    more = strays.join(others, "band").filter(across).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    late = confirmed(more.distinct().join(links, ["a", "b"], "left_anti")).checkpoint()
+    met = strays.join(several.withColumnRenamed("node", "b"), "rare").filter(F.col("component") != F.col("part_a"))
+    more = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    more = with_sketch(with_sketch(more, "b"), "a").filter(~_far_apart("sketch_a", "sketch_b")).select("a", "b")
+    late = confirmed(more).checkpoint()
     if not late.isEmpty():
         found = connected(links.unionByName(late)).checkpoint()
 
