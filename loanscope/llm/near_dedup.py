@@ -12,6 +12,7 @@ what links connect.
 3. In every band, each node is paired with the band's smallest node: as many
    pairs as nodes, not all pairs. Pairs whose sketches are far apart are dropped,
    the others are compared on their full sets, and links form components.
+   The best linked node of each band is tried in the same way, until no link is new.
 4. Where a band still holds several components, its nodes are joined on their
    rarest shingles. Two sets as similar as asked for always share one of the
    rarest fifth, in whatever order rarity is measured, so this finds every link
@@ -263,10 +264,25 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     links = confirmed(near.select("a", "b")).checkpoint()
     found = connected(links).checkpoint()
 
-    # Bands with several components: their nodes meet again on rare shingles.
-    placed = members.filter(F.col("size") > 2).join(found, "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("component")
-    )
+    # The smallest node of a band may be an outlier: pair the rest with its best linked node too, while that helps.
+    crowded = members.filter(F.col("size") > 2).select("band", "node")
+    while True:
+        placed = crowded.join(found, "node", "left").select(
+            "band", "node", F.coalesce("component", "node").alias("component")
+        )
+        ends = links.select(F.col("a").alias("node")).unionAll(links.select(F.col("b").alias("node")))
+        linked = placed.join(ends.groupBy("node").agg(F.count(F.lit(1)).alias("links")), "node")
+        hubs = linked.groupBy("band").agg(F.max_by(F.struct("node", "component"), F.struct("links", "node")).alias("hub"))
+        apart = placed.join(hubs, "band").filter(F.col("component") != F.col("hub.component"))
+        pairs = apart.select(F.col("hub.node").alias("a"), F.col("node").alias("b")).distinct()
+        near = with_sketch(with_sketch(pairs, "b"), "a").filter(~_far_apart("sketch_a", "sketch_b"))
+        new = confirmed(near.select("a", "b")).checkpoint()
+        if new.isEmpty():
+            break
+        links = links.unionByName(new).checkpoint()
+        found = connected(links).checkpoint()
+
+    # Bands that still have several components: their nodes meet again on rare shingles.
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = mixed.filter(F.col("low") != F.col("high")).select("band")
     open_ = placed.join(mixed, "band", "left_semi").select("node", "component").distinct().checkpoint()
