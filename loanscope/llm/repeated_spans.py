@@ -226,7 +226,8 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
 
     Texts are UTF-8 bytes; null is empty. Matches lie within documents, never
     across two. ``n_spans`` counts the maximal removed runs, and ``kept_text``
-    (binary, as a cut may split a character) is what remains. Rows that repeat
+    (binary, as a cut may split a character) is what remains, or null for a document
+    of which no part can repeat. Rows that repeat
     are copies of each other like any. An empty table gives an empty result.
     """
     folder = work_dir(docs.sparkSession, "repeated-spans")
@@ -258,7 +259,7 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
             "doc_id", "id", "row", "found",
             F.octet_length("text").cast("bigint").alias("n_bytes"),
             F.when(~open_, F.sha2("text", 256)).alias("kept_sha256"),
-            "text",
+            F.when(open_, F.col("text")).alias("text"),
         ),
     )
     cut = texts.filter(open_).select("id", "row", "found", "text").mapInArrow(
@@ -310,6 +311,6 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     none = F.lit(0).cast("bigint")
     untouched = texts.filter(~open_).select(
         "doc_id", "n_bytes", none.alias("n_removed"), none.alias("n_spans"), "kept_sha256",
-        F.col("text").cast("binary").alias("kept_text"),
+        F.lit(None).cast("binary").alias("kept_text"),
     )
     return removed.unionByName(untouched)
