@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanscope.llm.bpe import token_digests
 from loanscope.llm.exact_dedup import mark_exact_duplicates
 from loanscope.llm.language import held_out_languages
+from loanscope.llm.language_model import held_out_scores
 from loanscope.llm.mixing import mix_sources
 from loanscope.llm.near_dedup import find_near_duplicates
 from loanscope.llm.quality_model import held_out_quality
@@ -62,3 +63,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats elsewhere in the corpus, and the digest of the rest."""
     return remove_repeated_spans(read_corpus_table(spark, data_dir, "documents")).drop("kept_text")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, by models that never saw a seventh of them."""
+    return held_out_scores(read_corpus_table(spark, data_dir, "documents"))

@@ -120,3 +120,17 @@ def mix_sources(
     return placed.select(
         "doc_id", "size", "source_size", "target", (whole * F.col("size") + part).cast("bigint").alias("taken")
     )
+
+
+def draw_mix(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` as the mix takes them: left out, once or repeated, all columns untouched.
+
+    A document of which the mix takes a part counts as whole from one half on.
+    Rows that share an id are taken as often as the one taken most.
+    """
+    size = F.greatest("size", F.lit(1))
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_mix_id")
+    times = mix_sources(docs, **options).groupBy(key).agg(F.max(F.floor(F.col("taken") / size + 0.5)).alias("_mix_times"))
+    drawn = docs.withColumn("_mix_id", key).join(times.filter(F.col("_mix_times") > 0), "_mix_id")
+    repeated = F.explode(F.array_repeat(F.lit(1), F.col("_mix_times").cast("int"))).alias("_mix_copy")
+    return drawn.select(*docs.columns, repeated).select(*docs.columns)
