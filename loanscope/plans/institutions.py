@@ -136,8 +136,8 @@ def institution_default_rate_intervals(measures: DataFrame, z: float = 1.959964)
         F.col("loans"),
         F.col("defaulted").alias("defaults"),
         p.alias("rate"),
-        (center - half).alias("lower"),
-        (center + half).alias("upper"),
+        F.greatest(center - half, F.lit(0.0)).alias("lower"),
+        F.least(center + half, F.lit(1.0)).alias("upper"),
     ).orderBy(_name().asc_nulls_last())
 
 

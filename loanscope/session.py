@@ -37,6 +37,7 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Streaming dedupe and count state lives in RocksDB (off-heap, spills to
         # local disk, incremental checkpoints) rather than in executor memory.
         .config(

@@ -102,5 +102,6 @@ def _read_delivered_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
         .option("nullValue", "")
+        .option("quote", "")  # the files have no quoting: quote characters belong to the names
         .csv(path)
     )

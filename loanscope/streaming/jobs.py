@@ -28,14 +28,27 @@ from loanscope.sources.tables import LOANS_SCHEMA, STATUS_EVENTS_SCHEMA
 from loanscope.streaming.upsert import KeyedUpsert
 
 
+# Files that one micro-batch takes, so that a first run over a long backlog can stop and resume.
+FILES_PER_BATCH = 1000
+
+
 def file_stream(
     spark: SparkSession, source_dir: str, schema, file_glob: str = "*.parquet", max_files: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files landing in ``source_dir`` (names matching ``file_glob``)."""
+    """A stream of the Parquet files landing in ``source_dir`` (names matching ``file_glob``).
+
+    If ``file_glob`` names a table stored as a folder, its part files are
+    streamed. A name without a wildcard that matches nothing is an error.
+    """
+    target = spark._jvm.org.apache.hadoop.fs.Path(source_dir, file_glob)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if "*" not in file_glob:
+        if not files.exists(target):
+            raise FileNotFoundError(f"no {file_glob} in {source_dir}")
+        if files.getFileStatus(target).isDirectory():
+            source_dir, file_glob = target.toString(), "*.parquet"
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    return reader.option("maxFilesPerTrigger", max_files or FILES_PER_BATCH).parquet(source_dir)
 
 
 def _start(writer, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
