@@ -15,6 +15,7 @@ which reading back takes away again.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,23 +54,28 @@ def reply_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         .select("tree", "node", F.when(F.col("_known"), F.col("parent")).alias("up"), "gain")
         .checkpoint()
     )
-    jumps = []
+    jumps, rooted = [], []
     while True:  # after turn k, ``up`` is 2**k messages above ``node`` and ``gain`` sums those between
-        reach = jump.filter(F.col("up").isNotNull()).select("node", "up")
+        # Messages whose jump has passed the root are settled and take no further part but as targets.
+        rooted.append(jump.filter(F.col("up").isNull()))
+        reach = jump.filter(F.col("up").isNotNull())
         if reach.isEmpty():
             break
-        jumps.append(reach)
-        above = jump.select(F.col("node").alias("up"), F.col("up").alias("_up"), F.col("gain").alias("_gain"))
+        jumps.append(reach.select("node", "up"))
+        above = reduce(DataFrame.unionByName, rooted, reach).select(
+            F.col("node").alias("up"), F.col("up").alias("_up"), F.col("gain").alias("_gain")
+        )
         jump = (
-            jump.join(above, "up", "left")
-            .select("tree", "node", F.col("_up").alias("up"), (F.col("gain") + F.coalesce("_gain", F.lit(0.0))).alias("gain"))
+            reach.join(above, "up")
+            .select("tree", "node", F.col("_up").alias("up"), (F.col("gain") + F.col("_gain")).alias("gain"))
             .checkpoint()
         )
 
     replied = links.select(F.col("parent").alias("node")).filter(F.col("node").isNotNull())
     best = Window.partitionBy("tree").orderBy(F.desc("gain"), "node")
     paths = (
-        jump.join(replied, "node", "left_anti")
+        reduce(DataFrame.unionByName, rooted)
+        .join(replied, "node", "left_anti")
         .withColumn("_rank", F.row_number().over(best))
         .filter(F.col("_rank") <= per_tree)
         .select("tree", F.col("node").alias("leaf"), F.col("gain").alias("branch_score"), "node", F.lit(0).alias("height"))
