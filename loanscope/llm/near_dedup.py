@@ -15,8 +15,10 @@ what links connect.
 4. Where a band still holds several components, its nodes are joined on their
    rarest shingles. Two sets as similar as asked for always share one of the
    rarest fifth, in whatever order rarity is measured, so this finds every link
-   left; texts that merely share a common passage don't meet. Pairs within one
-   component are left out, and the rest goes by sketch and then in full.
+   left; texts that merely share a common passage don't meet. The join itself
+   leaves out pairs within one component, pairs whose sketches are far apart, and
+   pairs that can't share enough after the shingle they meet on. The rest is
+   compared in full.
 
 Nothing is collected: links and components stay in tables, and rows of frequent
 keys stay where they are (``skew.join_results``).
@@ -148,10 +150,11 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def rarest_shingles(texts: DataFrame) -> DataFrame:
-    """``node, rare``: the shingles of each text that any similar text shares one of at least.
+    """``node, n, rare``: the shingles of each text that any similar text shares one of at least.
 
     ``texts`` has ``node`` and ``text``. Of n shingles these are the
-    n - ceil(0.8 n) + 1 rarest, by how full their slot is.
+    n - ceil(0.8 n) + 1 rarest, by how full their slot is, rarest first. Ties go by
+    hash, so all texts order their shingles alike.
     """
     slots = texts.select("text").mapInArrow(_count_slots, "slot bigint, n bigint")
     table = np.zeros(RARITY_SLOTS, np.int64)
@@ -162,14 +165,17 @@ def rarest_shingles(texts: DataFrame) -> DataFrame:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         full = shipped.value
         for batch, said in text_slices(batches):
-            rare = []
+            sizes, rare = [], []
             for found in map(shingles, said):
                 order = np.lexsort((found, full[(found % np.uint64(RARITY_SLOTS)).astype(np.int64)]))
                 most = len(found) - -(-SIMILAR_PERCENT * len(found) // 100) + 1
+                sizes.append(len(found))
                 rare.append(found[order[:most]].view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(rare, pa.list_(pa.int64()))], ["node", "rare"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node"), pa.array(sizes, pa.int64()), pa.array(rare, pa.list_(pa.int64()))], ["node", "n", "rare"]
+            )
 
-    return texts.select("node", "text").mapInArrow(choose, "node bigint, rare array<bigint>")
+    return texts.select("node", "text").mapInArrow(choose, "node bigint, n bigint, rare array<bigint>")
 
 
 def _far_apart(a: str, b: str) -> Column:
@@ -270,21 +276,27 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = mixed.filter(F.col("low") != F.col("high")).select("band")
     open_ = placed.join(mixed, "band", "left_semi").select("node", "component").distinct().checkpoint()
-    rare = rarest_shingles(texts.join(open_, "node", "left_semi")).select("node", F.explode("rare").alias("rare"))
-    keyed = rare.distinct().join(open_, "node").checkpoint()
+    # ``left`` counts a set's shingles from this one on: the most that it can share with a
+    # set whose first common shingle this is.
+    rare = rarest_shingles(texts.join(open_, "node", "left_semi")).select("node", "n", F.posexplode("rare").alias("at", "rare"))
+    keyed = rare.select("node", "n", "rare", (F.col("n") - F.col("at")).alias("left")).distinct().join(open_, "node").checkpoint()
 
     # For each shingle, what is outside its largest component meets all the others.
     parts = keyed.groupBy("rare", "component").agg(F.count(F.lit(1)).alias("part"))
     most = parts.groupBy("rare").agg(
         F.max_by("component", F.struct("part", "component")).alias("main"), F.count(F.lit(1)).alias("parts")
     )
-    several = keyed.join(most.filter(F.col("parts") > 1), "rare").select("rare", "node", "component", "main").checkpoint()
-    strays = several.filter(F.col("component") != F.col("main")).select(
-        "rare", F.col("node").alias("a"), F.col("component").alias("part_a")
+    several = (
+        keyed.join(most.filter(F.col("parts") > 1), "rare")
+        .join(sketches, "node")
+        .select("rare", "node", "n", "left", "component", "main", "sketch")
+        .checkpoint()
     )
-    met = strays.join(several.withColumnRenamed("node", "b"), "rare").filter(F.col("component") != F.col("part_a"))
-    more = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = with_sketch(with_sketch(more, "b"), "a").filter(~_far_apart("sketch_a", "sketch_b")).select("a", "b")
+    strays = several.filter(F.col("component") != F.col("main")).drop("main").alias("x")
+    enough = (100 + SIMILAR_PERCENT) * F.least("x.left", "y.left") >= SIMILAR_PERCENT * (F.col("x.n") + F.col("y.n"))
+    may_link = (F.col("x.component") != F.col("y.component")) & enough & ~_far_apart("x.sketch", "y.sketch")
+    met = strays.join(several.alias("y"), (F.col("x.rare") == F.col("y.rare")) & may_link)
+    more = met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     late = confirmed(more).checkpoint()
     if not late.isEmpty():
         found = connected(links.unionByName(late)).checkpoint()
