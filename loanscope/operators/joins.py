@@ -27,11 +27,6 @@ def sized_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) ->
     return df
 
 
-def borrower_places(borrowers: DataFrame, cities: DataFrame) -> DataFrame:
-    """Current borrowers with their city row attached; unmatched borrowers drop."""
-    return borrowers.join(sized_broadcast(cities), "city_id", "inner")
-
-
 def city_geography(dim_city: DataFrame, dim_state: DataFrame) -> DataFrame:
     """Each city with its state name and region; both null when the state is missing."""
     return dim_city.join(

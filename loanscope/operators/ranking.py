@@ -142,33 +142,3 @@ def ranked_within(
 def to_paise(amount: Column) -> Column:
     """A two-place rupee amount as whole paise (exact)."""
     return (amount * F.lit(100)).cast("bigint")
-
-
-def with_next(
-    df: DataFrame,
-    group_cols: list[str],
-    order: list[Column],
-    value_cols: list[str],
-    prefix: str = "next_",
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """``df`` with each row's following row's ``value_cols`` within its group, as ``<prefix><col>``.
-
-    The same as ``lead(col).over(Window.partitionBy(*group_cols).orderBy(*order))``
-    (null on a group's last row), but no group is gathered in one task: rows
-    are ranked with ``ranked_within`` and each row meets its successor by an
-    equi-join on (group, rank), whose keys are unique per row, so a hot group
-    spreads over every partition of the join. ``order`` must be total within
-    a group, and ``df`` must not have a column named ``rank``. Null group
-    values form their own group, as in a window.
-    """
-    ranked = ranked_within(df, group_cols, order, num_partitions=num_partitions)
-    succ = ranked.select(
-        *[F.col(c).alias(f"_succ_{c}") for c in group_cols],
-        (F.col("rank") - F.lit(1)).alias("_succ_rank"),
-        *[F.col(c).alias(f"{prefix}{c}") for c in value_cols],
-    )
-    cond = [F.col(c).eqNullSafe(F.col(f"_succ_{c}")) for c in group_cols]
-    cond.append(F.col("rank") == F.col("_succ_rank"))
-    joined = ranked.join(succ, cond, "left")
-    return joined.select(*df.columns, *[f"{prefix}{c}" for c in value_cols])

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanscope.functions.exact import LAKH, in_lakhs, mean_in_lakhs, pct, round_quotient
@@ -21,7 +21,6 @@ from loanscope.functions.labels import income_bracket
 from loanscope.functions.text import fold_key
 from loanscope.operators.book import disbursed
 from loanscope.operators.measures import loan_measures, sum_measures
-from loanscope.operators.ranking import with_next
 
 
 def borrower_measures(book: DataFrame, borrowers: DataFrame, disbursed_only: bool = True) -> DataFrame:
@@ -161,10 +160,7 @@ def customer_history_scd2(customers: DataFrame) -> DataFrame:
     current version), so one customer's intervals neither overlap nor leave gaps.
     """
     versions = customers.dropDuplicates(["customer_id", "updated_at"])
-    # Successor by rank and join, not a window: a customer with many versions
-    # would otherwise sit in one task.
-    versions = with_next(versions, ["customer_id"], [F.col("updated_at").asc()], ["updated_at"], prefix="_next_")
-    nxt = F.col("_next_updated_at")
+    nxt = F.lead("updated_at").over(Window.partitionBy("customer_id").orderBy("updated_at"))
     return versions.select(
         "customer_id",
         "full_name",

@@ -104,40 +104,26 @@ def exact_percentiles(
     ``fractions`` maps an output column to p as (numerator, denominator); the
     value sits at 0-based position p * (n - 1) of the sorted non-null values.
     Returns the group columns, ``n`` and one decimal(18,2) column per fraction.
+
+    Equal values are counted first, so a value that many rows share is one row
+    from then on; the running count says which positions each value holds.
     """
-    ranked = ranked_within(values, group_cols, [F.col(value).asc()])
-    sizes = ranked.groupBy(*group_cols).agg(F.max("rank").alias("n"))
-    targets = []
+    counted = values.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_rows"))
+    placed = ranked_within(counted, group_cols, [F.col(value).asc()], amount_paise="_rows")
+    sizes = placed.groupBy(*group_cols).agg(F.max("running").cast("bigint").alias("n"))
+    placed = _null_safe_join(placed, sized_broadcast(sizes, PARTNER_BROADCAST_ROWS), group_cols)
+
+    ends, results = [], []
     for name, (num, den) in fractions.items():
-        pos = (F.col("n") - 1) * F.lit(num)
-        lo = F.call_function("div", pos, F.lit(den))
-        frac = pos - lo * F.lit(den)
-        hi = F.when(frac > 0, lo + 1).otherwise(lo)
-        for side, rank in (("lo", lo + 1), ("hi", hi + 1)):
-            targets.append(
-                F.struct(
-                    F.lit(name).alias("_p"),
-                    F.lit(side).alias("_side"),
-                    rank.cast("bigint").alias("rank"),
-                    frac.cast("bigint").alias("_frac"),
-                    F.lit(den).cast("bigint").alias("_den"),
-                )
-            )
-    wanted = sizes.select(*group_cols, "n", F.inline(F.array(*targets)))
-    picked = _null_safe_join(
-        ranked.select(*group_cols, "rank", value), sized_broadcast(wanted, 2_000_000), [*group_cols, "rank"]
-    )
-    per_p = picked.groupBy(*group_cols, "n", "_p", "_frac", "_den").agg(
-        F.max(F.when(F.col("_side") == "lo", F.col(value))).alias("_lo"),
-        F.max(F.when(F.col("_side") == "hi", F.col(value))).alias("_hi"),
-    )
-    interpolated = round_quotient(
-        F.col("_lo") * F.col("_den") + (F.col("_hi") - F.col("_lo")) * F.col("_frac"), F.col("_den")
-    )
-    out = per_p.withColumn("_v", interpolated).groupBy(*group_cols, "n").pivot("_p", list(fractions)).agg(
-        F.first("_v")
-    )
-    return out
+        position = (F.col("n") - 1) * F.lit(num)
+        below = F.call_function("div", position, F.lit(den))
+        past = (position - below * F.lit(den)).cast("bigint")
+        for side, rank in (("lo", below + 1), ("hi", below + F.when(past > 0, 2).otherwise(1))):
+            holds = (F.col("running") >= rank) & (F.col("running") - F.col("_rows") < rank)
+            ends.append(F.max(F.when(holds, F.col(value))).alias(f"_{side}_{name}"))
+        lo, hi, whole = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.lit(den).cast("bigint")
+        results.append(round_quotient(lo * whole + (hi - lo) * past, whole).alias(name))
+    return placed.groupBy(*group_cols, "n").agg(*ends).select(*group_cols, "n", *results)
 
 
 def loan_amount_percentiles_by_institution(book: DataFrame, partners: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ The feed is delivered at least once: exact copies and re-sends of an event id
 with a later ``received_at``. ``first_deliveries`` keeps each event id at its
 earliest delivery; the other reports build on it. Picks of one row per key
 use ``row_number() = 1`` windows, which Spark limits map-side before the
-shuffle; each event's successor within its loan comes from the distributed
-``with_next`` operator, so no loan's history is gathered in one task.
+shuffle; each event's successor comes from a window over its loan's events, of
+which a loan has a handful.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from loanscope.functions.exact import pct
 from loanscope.functions.labels import DEFAULTED
-from loanscope.operators.ranking import with_next
 
 MICROS_PER_SECOND = 1_000_000
 LATE_AFTER_MICROS = 24 * 3600 * MICROS_PER_SECOND
@@ -83,15 +82,9 @@ def events_for_unknown_loans(events: DataFrame, current: DataFrame) -> DataFrame
 
 
 def _ordered_events(events: DataFrame) -> DataFrame:
-    """First deliveries with an event time, each with the loan's next event status.
-
-    The successor comes from ``with_next`` (ranks plus a join on loan and
-    rank) rather than a window, so a loan with a very long history does not
-    sit in one task.
-    """
-    order = [F.col("event_time").asc(), F.col("event_id").asc()]
-    nxt = with_next(timed(first_deliveries(events)), ["loan_id"], order, ["loan_status"], prefix="_next_")
-    return nxt.withColumnRenamed("_next_loan_status", "_next_status")
+    """First deliveries with an event time, each with the loan's next event status."""
+    upcoming = Window.partitionBy("loan_id").orderBy("event_time", "event_id")
+    return timed(first_deliveries(events)).withColumn("_next_status", F.lead("loan_status").over(upcoming))
 
 
 def status_transition_matrix(events: DataFrame) -> DataFrame:
@@ -178,18 +171,6 @@ def event_lateness_profile(events: DataFrame) -> DataFrame:
     ).orderBy(F.col("channel").asc_nulls_last())
 
 
-def late_events(first: DataFrame) -> DataFrame:
-    """Events (one per id) with no event time or received more than 24 hours after it."""
-    late_us = lateness_micros(F.col("event_time"), F.col("received_at"))
-    return first.where(F.col("event_time").isNull() | (late_us > LATE_AFTER_MICROS)).select(
-        "event_id",
-        "loan_id",
-        "event_time",
-        "received_at",
-        whole_seconds_floor(late_us).alias("lateness_seconds"),
-    )
-
-
 def time_to_default(current: DataFrame, events: DataFrame) -> DataFrame:
     """Days from disbursement to the first reported default, per current disbursed loan.
 

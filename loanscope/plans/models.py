@@ -20,6 +20,8 @@ from loanscope.operators.joins import sized_broadcast
 from loanscope.session import checkpoint_root
 
 SEGMENT_FEATURES = ("f_score", "f_income", "f_exposure")
+# A borrower changes cluster only for a mean that is closer by more than this.
+CLOSER = 1e-9
 
 # Lookup tables (per partner, per city) at or below this many rows are broadcast.
 ENCODING_BROADCAST_ROWS = 2_000_000
@@ -48,32 +50,23 @@ def _sq_distance(center: list[float]) -> Column:
     return sum(((F.col(f) - F.lit(c)) ** 2 for f, c in zip(SEGMENT_FEATURES, center)), F.lit(0.0))
 
 
-def _nearest(centers: list[list[float]]) -> Column:
-    """Index of the nearest centre (first on ties)."""
-    dists = [_sq_distance(c) for c in centers]
-    best = F.lit(0)
-    best_d = dists[0]
-    for j in range(1, len(dists)):
-        closer = dists[j] < best_d
-        best = F.when(closer, F.lit(j)).otherwise(best)
-        best_d = F.when(closer, dists[j]).otherwise(best_d)
-    return best
+def _nearest(centers: list[list[float] | None]) -> Column:
+    """``d`` (squared distance) and ``j`` of the nearest centre, the first on ties."""
+    placed = [F.struct(_sq_distance(c).alias("d"), F.lit(j).alias("j")) for j, c in enumerate(centers) if c]
+    return F.array_min(F.array(*placed))
 
 
-def _means(points: DataFrame, k: int) -> tuple[list[list[float]], list[int]]:
+def _means(points: DataFrame, k: int) -> list[list[float] | None]:
+    """Mean of every cluster; None for an empty one."""
     rows = points.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in SEGMENT_FEATURES]).collect()
     by_id = {r["cluster"]: [r[f] for f in SEGMENT_FEATURES] for r in rows}
-    return [by_id.get(j) for j in range(k)], [j for j in range(k) if j not in by_id]
+    return [by_id.get(j) for j in range(k)]
 
 
-def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 42, max_rounds: int = 200) -> DataFrame:
+def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     """customer_id and cluster (0..k-1) at a fixed point of k-means.
 
-    MLlib's k-means|| gives the start; Lloyd rounds then repeat (assign every
-    borrower to the nearest cluster mean, recompute means) until no borrower
-    moves, so each borrower is nearest to its own cluster's mean. An emptied
-    cluster is re-seeded with the borrower farthest from its mean. Each round
-    is one distributed pass; its result is checkpointed to cut the lineage.
+    MLlib's k-means|| gives the start, and ``settle_clusters`` the fixed point.
     """
     checkpoint_root(features.sparkSession)
     # MLlib makes many passes over its input; pin the features once.
@@ -81,20 +74,35 @@ def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 42, max_rounds:
     assembled = VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="_vec").transform(features)
     model = KMeans(k=k, seed=seed, featuresCol="_vec", predictionCol="cluster", maxIter=50, tol=0.0).fit(assembled)
     points = model.transform(assembled).drop("_vec").withColumn("cluster", F.col("cluster").cast("int"))
+    return settle_clusters(points, k).select("customer_id", "cluster")
+
+
+def settle_clusters(points: DataFrame, k: int) -> DataFrame:
+    """``points`` with ``cluster`` moved until none is closer to another cluster's mean.
+
+    A borrower moves when another mean is closer by more than ``CLOSER``. Every
+    move shortens the distances as a whole, so the rounds come to an end. An empty
+    cluster starts again at the borrower farthest from its mean; it stays empty
+    only if no borrower is away from its mean. Each round is one distributed pass,
+    checkpointed to cut the lineage.
+    """
     points = points.checkpoint()
-    for _ in range(max_rounds):
-        centers, empty = _means(points, k)
-        if empty:
-            dist = _sq_distance_to_own(points, centers)
-            far = points.agg(F.max_by(F.struct(*SEGMENT_FEATURES), dist).alias("p")).first()["p"]
-            for j in empty:
-                centers[j] = [far[f] for f in SEGMENT_FEATURES]
-        moved = points.withColumn("_next", _nearest(centers))
-        changes = moved.where(F.col("_next") != F.col("cluster")).count()
-        points = moved.drop("cluster").withColumnRenamed("_next", "cluster").checkpoint()
-        if changes == 0 and not empty:
-            break
-    return points.select("customer_id", F.col("cluster").cast("int"))
+    while True:
+        centers = _means(points, k)
+        own = _sq_distance_to_own(points, centers)
+        if None in centers:
+            far = points.agg(F.max_by(F.struct(*SEGMENT_FEATURES), own).alias("at"), F.max(own).alias("d")).first()
+            if far["d"] is None:
+                return points
+            if far["d"] > CLOSER**2:
+                centers[centers.index(None)] = list(far["at"])
+        near = points.withColumn("_own", own).withColumn("_near", _nearest(centers))
+        moves = F.sqrt("_near.d") + F.lit(CLOSER) < F.sqrt("_own")
+        moved = near.withColumn("_to", F.when(moves, F.col("_near.j")).otherwise(F.col("cluster"))).checkpoint()
+        settled = moved.where(F.col("_to") != F.col("cluster")).isEmpty()
+        points = moved.withColumn("cluster", F.col("_to")).drop("_own", "_near", "_to")
+        if settled:
+            return points
 
 
 def _sq_distance_to_own(points: DataFrame, centers: list[list[float] | None]) -> Column:

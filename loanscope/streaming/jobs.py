@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanscope.functions.labels import DEFAULTED
 from loanscope.plans.feed import LATE_AFTER_MICROS, lateness_micros, whole_seconds_floor
-from loanscope.sources.sinks import append_batch, read_appended
+from loanscope.sources.sinks import append_batch, publish, read_appended
 from loanscope.sources.tables import LOANS_SCHEMA, STATUS_EVENTS_SCHEMA
 from loanscope.streaming.upsert import KeyedUpsert
 
@@ -213,32 +213,6 @@ def _late_columns(df: DataFrame) -> DataFrame:
     )
 
 
-class _LateSplit:
-    """Route each batch's newly seen event ids: late ones to quarantine, the rest downstream.
-
-    The exact result (each id judged at its earliest delivery, whatever the
-    arrival order) is the first-delivery table filtered at read time.
-    """
-
-    def __init__(self, out_dir: str):
-        self.out_dir = out_dir
-        self.firsts = first_delivery_sink(out_dir)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        # Route first, from ids of earlier batches only, then log the batch, so a
-        # replayed batch routes the same rows and adds nothing twice.
-        best = self.firsts.best(batch).persist()
-        seen = self.firsts.keys_seen(spark, before=batch_id, among=best.select("event_id"))
-        fresh = best.join(seen, "event_id", "left_anti")
-        append_batch(_late_columns(fresh.where(_is_late())), os.path.join(self.out_dir, "late_quarantine"), batch_id)
-        append_batch(fresh.where(~_is_late()), os.path.join(self.out_dir, "on_time"), batch_id)
-        self.firsts(batch, batch_id)
-        best.unpersist()
-        batch.unpersist()
-
-
 def run_late_event_quarantine(
     spark: SparkSession,
     source_dir: str,
@@ -248,14 +222,21 @@ def run_late_event_quarantine(
     max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Split the feed into events received more than a day late (or untimed) and on-time ones."""
+    """Log each event id's earliest delivery; ``late_event_quarantine_result`` splits the log.
+
+    An earlier delivery may still land after a later one, so an id is judged only
+    when the log is read. A micro-batch writes its own rows and reads no others.
+    """
     stream = file_stream(spark, source_dir, STATUS_EVENTS_SCHEMA, file_glob, max_files)
-    writer = stream.writeStream.foreachBatch(_LateSplit(out_dir))
+    writer = stream.writeStream.foreachBatch(first_delivery_sink(out_dir))
     return _start(writer, checkpoint, available_now, "late_event_quarantine")
 
 
 def late_event_quarantine_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _late_columns(first_delivery_sink(out_dir).result(spark).where(_is_late()))
+    """Publish late (or untimed) events to ``late_quarantine`` and the others to ``on_time``; return the late ones."""
+    firsts = first_delivery_sink(out_dir).result(spark)
+    publish(firsts.where(~_is_late()), os.path.join(out_dir, "on_time"))
+    return spark.read.parquet(publish(_late_columns(firsts.where(_is_late())), os.path.join(out_dir, "late_quarantine")))
 
 
 # Defaults per city and day, defaults per partner

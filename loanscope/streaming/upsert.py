@@ -19,14 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanscope.operators.joins import sized_broadcast
-from loanscope.sources.sinks import append_batch, complete_batches, complete_versions, publish, read_appended
+from loanscope.sources.sinks import append_batch, complete_versions, publish, read_appended
 
 VERSION_PREFIX = "v="
 
-# Micro-batch key sets at or below this many rows are broadcast to filter stored keys.
-BATCH_KEYS_BROADCAST_ROWS = 2_000_000
-
 
 def best_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """One row per key: the first under ``order`` (exact ties are identical rows)."""
@@ -64,40 +60,18 @@ class KeyedUpsert:
         """The best row per key of one batch."""
         return best_per_key(batch.select(*self.columns), self.keys, self.order)
 
-    def keys_seen(self, spark: SparkSession, before: int, among: DataFrame | None = None) -> DataFrame:
-        """Distinct keys stored by batches with an id below ``before`` (key columns only).
-
-        With ``among`` (distinct key rows, e.g. one micro-batch's keys) only
-        those keys are returned: the stored keys are filtered against
-        ``among`` broadcast when its size is within bound, so the stored
-        table is scanned once but never shuffled.
-        """
-        base, upto = self._base(spark, below=before)
-        paths = [p for b, p in sorted(complete_batches(spark, self.log_dir).items()) if upto < b < before]
-        newer = spark.read.schema(self.schema).parquet(*paths).select(*self.keys) if paths else None
-        parts = [df for df in (base.select(*self.keys) if base is not None else None, newer) if df is not None]
-        if not parts:
-            return spark.createDataFrame([], T.StructType([self.schema[k] for k in self.keys]))
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        if among is not None:
-            rows = rows.join(sized_broadcast(among.select(*self.keys), BATCH_KEYS_BROADCAST_ROWS), self.keys, "left_semi")
-        return rows.distinct()
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         append_batch(self.best(batch), self.log_dir, batch_id)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(batch.sparkSession, batch_id)
 
-    def _base(self, spark: SparkSession, below: int | None = None) -> tuple[DataFrame | None, int]:
-        """The latest compacted base (covering batches up to ``upto``), optionally below a batch id."""
-        chosen, upto = None, -1
-        for name in complete_versions(spark, self.base_dir):
-            covers = int(name[len(VERSION_PREFIX):].split(".")[0])
-            if below is None or covers < below:
-                chosen, upto = name, covers
-        if chosen is None:
+    def _base(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
+        """The latest compacted base and the last batch it covers."""
+        names = complete_versions(spark, self.base_dir)
+        if not names:
             return None, -1
-        return spark.read.schema(self.schema).parquet(os.path.join(self.base_dir, chosen)), upto
+        upto = int(names[-1][len(VERSION_PREFIX):].split(".")[0])
+        return spark.read.schema(self.schema).parquet(os.path.join(self.base_dir, names[-1])), upto
 
     def result(self, spark: SparkSession) -> DataFrame:
         """The table: best row per key over the base and the newer log batches."""

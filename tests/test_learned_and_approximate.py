@@ -30,6 +30,24 @@ def test_kmeans_is_a_fixed_point(spark, sf_small):
     assert (own <= d.min(axis=1) + 1e-9).all()
 
 
+def test_clusters_settle_from_a_poor_start(spark):
+    # Made-up points on a line, all in one cluster at first.
+    rows = [(i, float(i % 3) + i / 1000, 0.0, 0.0, 0) for i in range(60)]
+    points = spark.createDataFrame(rows, "customer_id long, f_score double, f_income double, f_exposure double, cluster int")
+    pdf = models.settle_clusters(points, 3).toPandas()
+    means = pdf.groupby("cluster")["f_score"].mean()
+    assert len(means) == 3
+    own = (pdf["f_score"] - pdf["cluster"].map(means)).abs()
+    assert all((own <= (pdf["f_score"] - m).abs() + 1e-9).all() for m in means)
+
+
+def test_fewer_different_points_than_clusters(spark):
+    rows = [(i, float(i % 2), 0.0, 0.0, 0) for i in range(10)]
+    points = spark.createDataFrame(rows, "customer_id long, f_score double, f_income double, f_exposure double, cluster int")
+    pdf = models.settle_clusters(points, 5).toPandas()
+    assert len(pdf) == 10 and pdf.groupby("f_score")["cluster"].nunique().eq(1).all()
+
+
 def test_default_model_ranks_held_out_loans(spark, sf_small):
     scores = jobs.default_probability_model(spark, sf_small)
     raw = RawTables(spark, sf_small)

@@ -72,11 +72,12 @@ def test_borrower_scan_reads_only_needed_columns(spark, sf_tiny):
     assert schemas and all("full_name" not in s and "annual_income" not in s for s in schemas)
 
 
-@pytest.mark.parametrize("name", ["status_transition_matrix", "cure_rate_by_month", "roll_rate_by_month"])
-def test_successor_events_use_no_per_loan_window(spark, sf_tiny, name):
-    # The only windows left are the one-row picks (first delivery) and the small offset table.
+@pytest.mark.parametrize(
+    "name", ["status_transition_matrix", "cure_rate_by_month", "roll_rate_by_month", "customer_history_scd2"]
+)
+def test_next_rows_come_from_one_window_per_key(spark, sf_tiny, name):
     plan = plan_text(getattr(jobs, name)(spark, sf_tiny))
-    assert "lead(" not in plan
+    assert "lead(" in plan and "Join" not in plan
 
 
 def test_as_of_lookup_takes_the_pair_join_when_no_key_has_many_versions(spark, sf_tiny):

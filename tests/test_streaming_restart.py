@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from loanscope.sources.sinks import complete_batches
-from loanscope.sources.tables import read_table
+from loanscope.sources.sinks import read_published
+from loanscope.sources.tables import STATUS_EVENTS_SCHEMA, read_table
 from loanscope.streaming import jobs as streams
 from loanscope.streaming.upsert import KeyedUpsert
 
@@ -94,15 +95,31 @@ def test_late_quarantine_survives_restart(spark, sf_small, scratch):
         duck(sf_small),
         reference_sql.STREAM_LATE_EVENT_QUARANTINE_SQL,
     )
-    # The routed outputs: every event id went once to quarantine or downstream, none lost or doubled.
-    routed = []
-    for folder in ("late_quarantine", "on_time"):
-        paths = list(complete_batches(spark, os.path.join(out, folder)).values())
-        routed.append(spark.read.parquet(*paths).select("event_id"))
-    ids = routed[0].unionByName(routed[1])
+    late, on_time = (read_published(spark, os.path.join(out, name)) for name in ("late_quarantine", "on_time"))
+    ids = late.select("event_id").unionByName(on_time.select("event_id"))
     assert ids.count() == ids.distinct().count() == events.select("event_id").distinct().count()
 
 
+def test_late_folders_go_by_the_earliest_delivery_even_if_it_lands_last(spark, scratch):
+    # Made-up events: 1 came on time and was sent again two days later, 2 was late both times.
+    day = dt.datetime(2026, 1, 1)
+
+    def delivered(days: dict[int, int]):
+        rows = [(i, i, "Active", day, day + dt.timedelta(days=late), "api") for i, late in days.items()]
+        return spark.createDataFrame(rows, STATUS_EVENTS_SCHEMA)
+
+    os.makedirs(os.path.join(scratch, "in"))
+    out, state = os.path.join(scratch, "out"), os.path.join(scratch, "state")
+    for name, events in (("a", delivered({1: 2, 2: 3})), ("b", delivered({1: 0, 2: 2}))):
+        events.coalesce(1).write.parquet(os.path.join(scratch, "staged", name))
+        os.link(_staged_files(os.path.join(scratch, "staged"))[-1], os.path.join(scratch, "in", f"{name}.parquet"))
+        streams.run_late_event_quarantine(spark, os.path.join(scratch, "in"), out, state).awaitTermination()
+        returned = streams.late_event_quarantine_result(spark, out)
+    assert [(r.event_id, r.received_at) for r in returned.collect()] == [(2, day + dt.timedelta(days=2))]
+    assert [r.event_id for r in read_published(spark, os.path.join(out, "late_quarantine")).collect()] == [2]
+    assert [r.event_id for r in read_published(spark, os.path.join(out, "on_time")).collect()] == [1]
+
+
 def test_snapshot_ingest_survives_restart(spark, sf_small, scratch):
     loans = read_table(spark, sf_small, "loans")
     _land(_parts(loans, 6), os.path.join(scratch, "staged"), list(range(6)), "loans")
