@@ -413,7 +413,8 @@ def build_geography_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_quarantine_invalid_loans(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Validate every loans row; publish failures to ``<out_dir>/quarantine`` and the rest to ``<out_dir>/valid``."""
     raw = RawTables(spark, data_dir)
-    validated = quality.validate_loans(raw.loans, raw.customers, raw.institutions)
+    checkpoint_root(spark)
+    validated = quality.validate_loans(raw.loans, raw.customers, raw.institutions).checkpoint()
     publish(quality.quarantine_invalid_loans(validated), os.path.join(out_dir, "quarantine"))
     publish(quality.valid_loans(validated), os.path.join(out_dir, "valid"))
     return read_published(spark, os.path.join(out_dir, "quarantine"))
