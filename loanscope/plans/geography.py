@@ -153,11 +153,15 @@ def city_tier_risk_summary(measures: DataFrame) -> DataFrame:
 def geography_risk_rollup(state_measures: DataFrame) -> DataFrame:
     """Loans and defaults per region, state and city with subtotals and a grand total.
 
-    One ``ROLLUP`` over (region, state_name, city_name); the level comes from
+    Rows are summed per city first, so that ``ROLLUP`` over (region, state_name,
+    city_name) repeats cities and not borrowers; the level comes from
     which keys are rolled up, so a null value in the data is never mistaken for
     a subtotal.
     """
-    r = state_measures.rollup("region", "state_name", "city_name").agg(
+    cities = state_measures.groupBy("region", "state_name", "city_name").agg(
+        F.sum("loans").alias("loans"), F.sum("defaulted").alias("defaulted")
+    )
+    r = cities.rollup("region", "state_name", "city_name").agg(
         F.sum("loans").cast("bigint").alias("total_loans"),
         F.sum("defaulted").cast("bigint").alias("defaulted_loans"),
         F.grouping_id().alias("_gid"),
