@@ -26,7 +26,7 @@ from loanscope.operators.joins import city_geography, sized_broadcast
 from loanscope.operators.measures import sum_measures
 from loanscope.plans import customers as cust
 from loanscope.plans import distribution as dist
-from loanscope.plans import feed, models, quality
+from loanscope.plans import feed, history, interventions, mart, models, partner_risk, quality
 from loanscope.plans import geography as geo
 from loanscope.plans import institutions as inst
 from loanscope.plans import portfolio as port
@@ -626,7 +626,7 @@ def roll_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def vintage_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative default share per disbursement year by whole months since disbursement."""
     b = BookInputs(spark, data_dir)
-    return feed.vintage_loss_curve(current_loans(b.raw.loans), b.raw.events)
+    return history.vintage_loss_curve(current_loans(b.raw.loans), b.raw.events)
 
 
 def partner_city_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -640,3 +640,45 @@ def partner_overdue_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     b = BookInputs(spark, data_dir)
     per_loan = feed.overdue_outcomes_per_loan(b.raw.events)
     return inst.partner_overdue_outcomes(per_loan, current_loans(b.raw.loans), b.partners)
+
+
+def month_end_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The disbursed book at every month end, with its default rate, portfolio at risk and losses."""
+    return history.month_end_risk_trend(RawTables(spark, data_dir).loans)
+
+
+def partner_vintage_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate per partner name and disbursement year."""
+    b = BookInputs(spark, data_dir)
+    return partner_risk.partner_vintage_default_rates(b.book, b.partners)
+
+
+def partner_defaults_adjusted_for_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partner's defaults against those its borrowers' scores and incomes predict."""
+    b = BookInputs(spark, data_dir)
+    return partner_risk.partner_defaults_adjusted_for_borrowers(current_loans(b.raw.loans), b.borrowers, b.partners)
+
+
+def halt_and_blacklist_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lending and losses that fall under the city halts and the partner blacklist."""
+    b = BookInputs(spark, data_dir)
+    return interventions.halt_and_blacklist_impact(b.book, b.borrowers, b.raw.dim_city, b.partners)
+
+
+def reconcile_feed_with_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans on which the change feed and the loan snapshot disagree."""
+    raw = RawTables(spark, data_dir)
+    return feed.reconcile_feed_with_snapshot(current_loans(raw.loans), raw.events)
+
+
+def run_publish_loan_risk_mart(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Publish the loan mart to ``out_dir``; readers see the previous one until it is complete."""
+    b = BookInputs(spark, data_dir)
+    places = city_geography(b.raw.dim_city, b.raw.dim_state)
+    publish(mart.loan_risk_mart(current_loans(b.raw.loans), b.borrowers, places, b.partners), out_dir)
+    return read_published(spark, out_dir)
+
+
+def publish_loan_risk_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per current loan, published under the working folder."""
+    return run_publish_loan_risk_mart(spark, data_dir, work_dir(spark, "loan_risk_mart"))

@@ -18,6 +18,12 @@ from pyspark.sql import functions as F
 _RANK = "_version_rank"
 
 
+def version_keys(df: DataFrame, key: str) -> list[Column]:
+    """What the versions of one row share: ``key``, or the whole content where it is null."""
+    others = [c for c in df.columns if c != key]
+    return [F.col(key), F.when(F.col(key).isNull(), F.struct(*others))]
+
+
 def latest_version(df: DataFrame, key: str, ts: str, keep_null_keys: bool = True) -> DataFrame:
     """One row per non-null ``key``: its row with the latest ``ts``.
 
@@ -25,13 +31,12 @@ def latest_version(df: DataFrame, key: str, ts: str, keep_null_keys: bool = True
     otherwise they are dropped.
     """
     if keep_null_keys:
-        others = [c for c in df.columns if c != key]
-        spread: Column = F.when(F.col(key).isNull(), F.struct(*others))
+        keys = version_keys(df, key)
         source = df
     else:
-        spread = F.lit(None)
+        keys = [F.col(key)]
         source = df.where(F.col(key).isNotNull())
-    w = Window.partitionBy(F.col(key), spread).orderBy(F.col(ts).desc())
+    w = Window.partitionBy(*keys).orderBy(F.col(ts).desc())
     return source.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
 

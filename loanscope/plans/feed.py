@@ -198,46 +198,32 @@ def whole_months_between(start: Column, end: Column) -> Column:
     return (months - F.when(F.dayofmonth(end) < F.dayofmonth(start), 1).otherwise(0)).cast("int")
 
 
-def vintage_loss_curve(current: DataFrame, events: DataFrame) -> DataFrame:
-    """Cumulative default share of each disbursement year by whole months since disbursement.
-
-    A loan's default is its first reported Defaulted event (as in
-    ``time_to_default``); loans whose first default is dated before their
-    disbursement are not placed on the curve, since the feed is not reconciled
-    with the book. One row per (vintage, month) with at least one new default.
-    The per-vintage running total runs over that aggregated table, at most
-    vintages times months rows.
+def reconcile_feed_with_snapshot(current: DataFrame, events: DataFrame) -> DataFrame:
+    """Loans whose snapshot row and last event by then differ in status, or that only the feed knows.
+
+    Case and outer blanks of a status don't matter. A loan that the snapshot lacks
+    is shown with its last event of all.
     """
-    first = (
-        timed(events)
-        .where(F.col("loan_status") == DEFAULTED)
-        .groupBy("loan_id")
-        .agg(F.min("event_time").alias("_first_default"))
-    )
-    loans = current.where(F.col("disbursement_date").isNotNull()).select(
-        "loan_id", "disbursement_date", F.year("disbursement_date").alias("vintage")
-    )
-    sizes = loans.groupBy("vintage").agg(F.count(F.lit(1)).alias("vintage_loans"))
-    months = whole_months_between(F.col("disbursement_date"), F.col("_first_default").cast("date"))
-    new = (
-        loans.join(first, "loan_id")
-        .select("vintage", months.alias("months_since_disbursement"))
-        .where(F.col("months_since_disbursement") >= 0)
-        .groupBy("vintage", "months_since_disbursement")
-        .agg(F.count(F.lit(1)).alias("new_defaults"))
-    )
-    upto = Window.partitionBy("vintage").orderBy("months_since_disbursement").rowsBetween(
-        Window.unboundedPreceding, 0
+    snapshot = current.select(
+        "loan_id", F.col("loan_status").alias("snapshot_status"), F.col("updated_at").alias("snapshot_time")
+    )
+    known = F.col("snapshot_time").isNotNull()
+    last = (
+        timed(first_deliveries(events))
+        .join(snapshot, "loan_id", "left")
+        .where(~known | (F.col("event_time") <= F.col("snapshot_time")))
+        .groupBy("loan_id", "snapshot_status", "snapshot_time")
+        .agg(F.max(F.struct("event_time", "event_id", "loan_status")).alias("last"))
+    )
+    same = F.lower(F.trim("snapshot_status")).eqNullSafe(F.lower(F.trim("last.loan_status")))
+    return last.where(~known | ~same).select(
+        "loan_id",
+        F.when(known, "status differs").otherwise("not in snapshot").alias("issue"),
+        "snapshot_status",
+        "snapshot_time",
+        F.col("last.loan_status").alias("feed_status"),
+        F.col("last.event_time").alias("feed_time"),
     )
-    curve = new.join(sizes, "vintage").withColumn("cumulative_defaults", F.sum("new_defaults").over(upto))
-    return curve.select(
-        "vintage",
-        "months_since_disbursement",
-        "vintage_loans",
-        "new_defaults",
-        F.col("cumulative_defaults").cast("bigint").alias("cumulative_defaults"),
-        pct(F.col("cumulative_defaults"), F.col("vintage_loans")).alias("cumulative_default_rate_pct"),
-    ).orderBy("vintage", "months_since_disbursement")
 
 
 def daily_new_defaults_trend(events: DataFrame, window_days: int = 7) -> DataFrame:

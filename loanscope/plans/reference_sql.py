@@ -840,30 +840,31 @@ SELECT month, from_status, CAST(COUNT(*) AS BIGINT) AS events, CAST(SUM(rolled)
 FROM flagged GROUP BY 1, 2
 """
 
+
+def _months(start: str, end: str) -> str:
+    """Whole months between two dates, -1 for an earlier ``end``."""
+    return f"""greatest(-1, (year({end}) - year({start})) * 12 + month({end}) - month({start})
+                        - CASE WHEN day({end}) < day({start}) THEN 1 ELSE 0 END)"""
+
+
 VINTAGE_LOSS_CURVE_SQL = f"""
 WITH {_CURRENT},
-f AS (SELECT loan_id, MIN(event_time) AS first_default FROM loan_status_events
-      WHERE loan_status = 'Defaulted' AND event_time IS NOT NULL GROUP BY loan_id),
-v AS (SELECT loan_id, disbursement_date, year(disbursement_date) AS vintage FROM cur
-      WHERE disbursement_date IS NOT NULL),
-sizes AS (SELECT vintage, COUNT(*) AS vintage_loans FROM v GROUP BY vintage),
-m AS (
-    SELECT v.vintage,
-           (year(CAST(f.first_default AS DATE)) - year(v.disbursement_date)) * 12
-           + month(CAST(f.first_default AS DATE)) - month(v.disbursement_date)
-           - CASE WHEN day(CAST(f.first_default AS DATE)) < day(v.disbursement_date) THEN 1 ELSE 0 END AS months
-    FROM v JOIN f ON v.loan_id = f.loan_id
-),
-n AS (SELECT vintage, months, COUNT(*) AS new_defaults FROM m WHERE months >= 0 GROUP BY 1, 2),
-c AS (
-    SELECT n.*, s.vintage_loans,
-           SUM(new_defaults) OVER (PARTITION BY n.vintage ORDER BY months
-                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
-    FROM n JOIN sizes s ON n.vintage = s.vintage
-)
-SELECT CAST(vintage AS INTEGER) AS vintage, CAST(months AS INTEGER) AS months_since_disbursement,
-       CAST(vintage_loans AS BIGINT) AS vintage_loans, CAST(new_defaults AS BIGINT) AS new_defaults,
-       CAST(cum AS BIGINT) AS cumulative_defaults, {_pct("cum", "vintage_loans")} AS cumulative_default_rate_pct
+f AS (SELECT loan_id, CAST(MIN(event_time) AS DATE) AS first_default FROM loan_status_events
+      WHERE loan_status = 'Defaulted' GROUP BY loan_id),
+feed AS (SELECT CAST(MIN(event_time) AS DATE) AS lo, CAST(MAX(event_time) AS DATE) AS hi FROM loan_status_events),
+l AS (SELECT year(disbursement_date) AS vintage, disbursement_date, {_months("disbursement_date", "hi")} AS age,
+             CASE WHEN first_default IS NOT NULL THEN {_months("disbursement_date", "first_default")} END AS default_age
+      FROM cur LEFT JOIN f ON cur.loan_id = f.loan_id CROSS JOIN feed WHERE disbursement_date IS NOT NULL),
+v AS (SELECT vintage, MAX(age) AS oldest_age, MIN(disbursement_date) < MIN(lo) AS starts_before_feed
+      FROM l CROSS JOIN feed GROUP BY vintage),
+m AS (SELECT vintage, starts_before_feed, unnest(range(-1, oldest_age + 1)) AS month FROM v),
+c AS (SELECT m.vintage, month, starts_before_feed, COUNT(*) AS observed,
+             COUNT(CASE WHEN default_age = month THEN 1 END) AS fresh, COUNT(CASE WHEN default_age <= month THEN 1 END) AS cum
+      FROM m JOIN l ON l.vintage = m.vintage AND l.age >= m.month GROUP BY ALL)
+SELECT CAST(vintage AS INTEGER) AS vintage, CAST(month AS INTEGER) AS months_since_disbursement,
+       CAST(observed AS BIGINT) AS loans_observed, CAST(fresh AS BIGINT) AS new_defaults,
+       CAST(cum AS BIGINT) AS cumulative_defaults, {_pct("cum", "observed")} AS cumulative_default_rate_pct,
+       starts_before_feed
 FROM c
 """
 
@@ -901,3 +902,83 @@ SELECT institution_name, CAST(COUNT(*) AS BIGINT) AS overdue_events, CAST(SUM(cu
        {_pct("SUM(rolled)", "COUNT(*)")} AS default_roll_rate_pct
 FROM o GROUP BY institution_name
 """
+
+# The book month by month, partners in context, and the mart
+
+MONTH_END_RISK_TREND_SQL = f"""
+WITH span AS (SELECT date_trunc('month', MIN(updated_at)) AS lo, date_trunc('month', MAX(updated_at)) AS hi FROM loans),
+months AS (SELECT unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 MONTH)) AS month FROM span),
+r AS (SELECT m.month, l.*, row_number() OVER (PARTITION BY m.month, l.loan_id ORDER BY l.updated_at DESC) AS rn
+      FROM months m JOIN (SELECT DISTINCT * FROM loans) l ON l.updated_at < m.month + INTERVAL 1 MONTH),
+d AS (SELECT * FROM r WHERE (loan_id IS NULL OR rn = 1) AND disbursement_date IS NOT NULL),
+overdue AS (SELECT month, COUNT(*) AS n FROM d WHERE loan_status = 'Overdue' GROUP BY month),
+s AS (SELECT m.month, COUNT(d.month) AS n, {_D} AS bad, COALESCE(MAX(o.n), 0) AS late,
+             COALESCE(SUM(loan_amount), 0) AS amount, {_LOSS} AS loss
+      FROM months m LEFT JOIN d ON m.month = d.month LEFT JOIN overdue o ON m.month = o.month GROUP BY m.month)
+SELECT last_day(CAST(month AS DATE)) AS month_end, CAST(n AS BIGINT) AS loans, CAST(bad AS BIGINT) AS defaulted_loans,
+       CAST(late AS BIGINT) AS overdue_loans, {_pct("bad", "n")} AS default_rate_pct,
+       {_pct("bad + late", "n")} AS portfolio_at_risk_pct, {_crores("amount")} AS portfolio_crores,
+       {_crores("loss")} AS losses_crores
+FROM s
+"""
+
+PARTNER_VINTAGE_DEFAULT_RATES_SQL = f"""
+WITH {BOOK}, {_PARTNER_ROWS}
+SELECT institution_name, CAST(year(disbursement_date) AS INTEGER) AS vintage_year,
+       CAST(COUNT(loan_id) AS BIGINT) AS total_loans, CAST({_D} AS BIGINT) AS defaulted_loans,
+       {_pct(_D, "COUNT(loan_id)")} AS default_rate_pct
+FROM partner_rows GROUP BY 1, 2
+"""
+
+PARTNER_DEFAULTS_ADJUSTED_FOR_BORROWERS_SQL = f"""
+WITH {BOOK},
+s AS (SELECT d.institution_id, CASE WHEN d.loan_status = 'Defaulted' THEN 1 ELSE 0 END AS bad,
+             floor(b.cibil_score / 50.0) AS band,
+             CASE WHEN b.annual_income < 500000 THEN 1 WHEN b.annual_income <= 1500000 THEN 2 ELSE 3 END AS bracket
+      FROM disb d JOIN borrowers b ON d.customer_id = b.customer_id WHERE d.loan_id IS NOT NULL),
+r AS (SELECT institution_id, bad, AVG(CAST(bad AS DOUBLE)) OVER (PARTITION BY band, bracket) AS rate FROM s)
+SELECT institution_name, CAST(COUNT(*) AS BIGINT) AS loans, CAST(SUM(bad) AS BIGINT) AS defaults,
+       SUM(rate) AS expected_defaults, CAST(SUM(bad) AS DOUBLE) / NULLIF(SUM(rate), 0) AS default_ratio
+FROM r JOIN partners p ON r.institution_id = p.institution_id GROUP BY institution_name HAVING COUNT(*) >= 50
+"""
+
+HALT_AND_BLACKLIST_IMPACT_SQL = f"""
+WITH {BOOK},
+halt AS (SELECT city_name FROM ({TOP3_CITIES_TO_HALT_SQL})),
+black AS (SELECT institution_name FROM ({TOP5_INSTITUTIONS_TO_BLACKLIST_SQL})),
+homes AS (SELECT customer_id FROM borrowers b JOIN dim_city c ON b.city_id = c.city_id
+          WHERE city_name IN (SELECT city_name FROM halt)),
+listed AS (SELECT institution_id FROM partners p JOIN black b ON p.institution_name IS NOT DISTINCT FROM b.institution_name),
+f AS (SELECT customer_id IN (SELECT customer_id FROM homes) AS halted_city,
+             institution_id IN (SELECT institution_id FROM listed) AS blacklisted_partner, loan_status, loan_amount FROM disb),
+s AS (SELECT halted_city, blacklisted_partner, COUNT(*) AS n, {_D} AS bad, COALESCE(SUM(loan_amount), 0) AS amount,
+             {_LOSS} AS loss FROM f GROUP BY 1, 2)
+SELECT halted_city, blacklisted_partner, CAST(n AS BIGINT) AS loans, CAST(bad AS BIGINT) AS defaulted_loans,
+       {_crores("amount")} AS portfolio_crores, {_crores("loss")} AS losses_crores,
+       {_pct("loss", "(SELECT SUM(loss) FROM s)")} AS loss_share_pct
+FROM s
+"""
+
+RECONCILE_FEED_WITH_SNAPSHOT_SQL = f"""
+WITH {_CURRENT}, {_FIRST},
+j AS (SELECT e.loan_id, e.loan_status AS feed_status, e.event_time AS feed_time, c.loan_status AS snapshot_status,
+             c.updated_at AS snapshot_time,
+             row_number() OVER (PARTITION BY e.loan_id ORDER BY e.event_time DESC, e.event_id DESC) AS pick
+      FROM firsts e LEFT JOIN cur c ON e.loan_id = c.loan_id
+      WHERE e.event_time IS NOT NULL AND (c.loan_id IS NULL OR e.event_time <= c.updated_at))
+SELECT loan_id, CASE WHEN snapshot_time IS NULL THEN 'not in snapshot' ELSE 'status differs' END AS issue,
+       snapshot_status, snapshot_time, feed_status, feed_time
+FROM j WHERE pick = 1
+  AND (snapshot_time IS NULL OR lower(trim(snapshot_status)) IS DISTINCT FROM lower(trim(feed_status)))
+"""
+
+PUBLISH_LOAN_RISK_MART_SQL = f"""
+WITH {BOOK},
+names AS (SELECT institution_id, MIN(institution_name) AS institution_name FROM institutions GROUP BY 1)
+SELECT l.loan_id, l.customer_id, l.institution_id, l.loan_amount, l.loan_status, l.disbursement_date, l.updated_at,
+       b.employment_type, b.annual_income, b.cibil_score, b.city_id, c.city_name, c.tier_classification,
+       s.state_name, s.region, n.institution_name
+FROM book l LEFT JOIN borrowers b ON l.customer_id = b.customer_id LEFT JOIN dim_city c ON b.city_id = c.city_id
+LEFT JOIN dim_state s ON c.state_id = s.state_id LEFT JOIN names n ON l.institution_id = n.institution_id
+WHERE l.loan_id IS NOT NULL
+"""
