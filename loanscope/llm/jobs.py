@@ -56,8 +56,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which near-duplicate component every document belongs to, and which one stays."""
-    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+    """Which near-duplicate component every document belongs to by its word pairs, and which one stays."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"), words=2)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ keys stay where they are (``skew.join_results``).
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,7 @@ from loanscope.llm.text import text_slices
 from loanscope.session import checkpoint_root
 
 SIMILAR_PERCENT = 80
-SHINGLE_WORDS = 2
+SHINGLE_WORDS = 5
 # At 80 % similarity a pair shares no band with probability (1 - 0.8**4)**24, about 3 in a million.
 BANDS, ROWS = 24, 4
 SKETCH_LONGS = 8
@@ -109,11 +109,11 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int = SIMILAR_PERCENT) -> boo
     return shared > 0 and 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch, texts in text_slices(batches):
         sizes, keys, bands, sketches = [], [], [], []
         for text in texts:
-            found = shingles(text)
+            found = shingles(text, words)
             sizes.append(len(found))
             keys.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
             band, sketch = signature(found) if len(found) else (None, None)
@@ -126,7 +126,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirm(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """Pairs whose full sets are similar; neighbours in the input often share ``a``."""
     last, found = None, None
     for batch, texts in text_slices(batches, "text_b"):
@@ -134,29 +134,29 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text_a, text_b in zip(batch.column("text_a").cast(pa.binary()), texts, strict=True):
             if text_a.as_py() != last:
                 last = text_a.as_py()
-                found = shingles(last)
-            keep.append(similar(found, shingles(text_b)))
+                found = shingles(last, words)
+            keep.append(similar(found, shingles(text_b, words)))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_slots(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """How many shingles fall into each slot of a table of fixed size."""
     counts = np.zeros(RARITY_SLOTS, np.int64)
     for _, texts in text_slices(batches):
         for text in texts:
-            counts += np.bincount((shingles(text) % np.uint64(RARITY_SLOTS)).astype(np.int64), minlength=RARITY_SLOTS)
+            counts += np.bincount((shingles(text, words) % np.uint64(RARITY_SLOTS)).astype(np.int64), minlength=RARITY_SLOTS)
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
 
 
-def rarest_shingles(texts: DataFrame) -> DataFrame:
+def rarest_shingles(texts: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """``node, n, rare``: the shingles of each text that any similar text shares one of at least.
 
     ``texts`` has ``node`` and ``text``. Of n shingles these are the
     n - ceil(0.8 n) + 1 rarest, by how full their slot is, rarest first. Ties go by
     hash, so all texts order their shingles alike.
     """
-    slots = texts.select("text").mapInArrow(_count_slots, "slot bigint, n bigint")
+    slots = texts.select("text").mapInArrow(partial(_count_slots, words=words), "slot bigint, n bigint")
     table = np.zeros(RARITY_SLOTS, np.int64)
     for slot, n in slots.groupBy("slot").agg(F.sum("n")).toPandas().itertuples(index=False):  # RARITY_SLOTS rows at most
         table[slot] = n
@@ -166,7 +166,7 @@ def rarest_shingles(texts: DataFrame) -> DataFrame:
         full = shipped.value
         for batch, said in text_slices(batches):
             sizes, rare = [], []
-            for found in map(shingles, said):
+            for found in (shingles(text, words) for text in said):
                 order = np.lexsort((found, full[(found % np.uint64(RARITY_SLOTS)).astype(np.int64)]))
                 most = len(found) - -(-SIMILAR_PERCENT * len(found) // 100) + 1
                 sizes.append(len(found))
@@ -217,9 +217,10 @@ def connected(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
-def find_near_duplicates(docs: DataFrame) -> DataFrame:
+def find_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
+    Texts are compared on their shingles of ``words`` words.
     ``component_id`` is the smallest ``doc_id`` that links reach, the document's
     own included, and that document is kept. Texts without words (null, empty or
     blank) are linked with nothing. Documents without an id join no component but
@@ -228,7 +229,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     schema = "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>, sketch array<bigint>"
-    marked = docs.select("doc_id", "text").mapInArrow(_sketch, schema).checkpoint()
+    marked = docs.select("doc_id", "text").mapInArrow(partial(_sketch, words=words), schema).checkpoint()
     sets = (
         marked.filter(F.col("set_key").isNotNull())
         .groupBy("set_key")
@@ -264,7 +265,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     def confirmed(pairs: DataFrame) -> DataFrame:
         for end in ("b", "a"):
             pairs = pairs.join(texts.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}")), end)
-        return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a bigint, b bigint").distinct()
+        return pairs.select("a", "b", "text_a", "text_b").mapInArrow(partial(_confirm, words=words), "a bigint, b bigint").distinct()
 
     links = confirmed(near.select("a", "b")).checkpoint()
     found = connected(links).checkpoint()
@@ -278,7 +279,8 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     open_ = placed.join(mixed, "band", "left_semi").select("node", "component").distinct().checkpoint()
     # ``left`` counts a set's shingles from this one on: the most that it can share with a
     # set whose first common shingle this is.
-    rare = rarest_shingles(texts.join(open_, "node", "left_semi")).select("node", "n", F.posexplode("rare").alias("at", "rare"))
+    rare = rarest_shingles(texts.join(open_, "node", "left_semi"), words)
+    rare = rare.select("node", "n", F.posexplode("rare").alias("at", "rare"))
     keyed = rare.select("node", "n", "rare", (F.col("n") - F.col("at")).alias("left")).distinct().join(open_, "node").checkpoint()
 
     # For each shingle, what is outside its largest component meets all the others.
@@ -318,7 +320,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with one document of each component, all columns untouched."""
-    dropped = find_near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
+    dropped = find_near_duplicates(docs, words).filter(~F.col("kept")).select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti")

@@ -5,18 +5,19 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from loanscope.llm.near_dedup import connected, drop_near_duplicates, find_near_duplicates
 
 
-def shingle_set(text):
+def shingle_set(text, size):
     words = (text or "").encode().lower().split()
-    return {tuple(words[i : i + 2]) for i in range(max(1, len(words) - 1))} if words else set()
+    return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def brute_force(rows):
+def brute_force(rows, size):
     """Smallest id that links reach, for each id."""
-    sets = [(i, shingle_set(t)) for i, t in rows if i is not None]
+    sets = [(i, shingle_set(t, size)) for i, t in rows if i is not None]
     component = {i: i for i, _ in sets}
     moved = True
     links = [
@@ -41,7 +42,8 @@ def edited(words, n, rng):
     return words
 
 
-def test_components_match_all_pairs(spark, odd_texts):
+@pytest.mark.parametrize("size", [2, 5])
+def test_components_match_all_pairs(spark, odd_texts, size):
     rng = random.Random(5)
     rows = list(odd_texts)
     for group in range(12):
@@ -50,11 +52,11 @@ def test_components_match_all_pairs(spark, odd_texts):
             base = edited(base, k % 4 * len(base) // 100 + (k == 5), rng)  # drifts, so links form chains
             rows.append((1000 + group * 10 + k, " ".join(base)))
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)
-    want = brute_force(rows)
-    got = find_near_duplicates(docs).collect()
+    want = brute_force(rows, size)
+    got = find_near_duplicates(docs, size).collect()
     assert len(got) == len(rows)
     assert {r.doc_id: r.component_id for r in got if r.doc_id is not None} == want
-    sizes = {i: len(shingle_set(t)) for i, t in rows}
+    sizes = {i: len(shingle_set(t, size)) for i, t in rows}
     assert all(r.n_shingles == sizes[r.doc_id] for r in got if r.doc_id is not None)
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
@@ -66,6 +68,14 @@ def test_dropping_keeps_one_of_each_component(odd_docs, no_docs):
     assert find_near_duplicates(no_docs).count() == 0
 
 
+def test_scattered_edits_are_no_near_copy_unless_word_pairs_are_compared(spark):
+    words = [f"w{k}" for k in range(100)]
+    changed = [f"new{k}" if k % 20 == 10 else w for k, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id bigint, text string")
+    assert {r.doc_id for r in drop_near_duplicates(docs).collect()} == {1, 2}
+    assert {r.doc_id for r in drop_near_duplicates(docs, words=2).collect()} == {1}
+
+
 def test_long_chain_is_one_component(spark):
     order = np.random.default_rng(1).permutation(300).tolist()
     links = spark.createDataFrame(list(zip(order, order[1:], strict=False)), "a bigint, b bigint")
