@@ -8,30 +8,36 @@ shorter ones. The score is the sum of the bytes' log probabilities, the end of t
 text included.
 
 A plain word model is scored beside it. Both are learned from counts over all
-training documents. Counts of words are joined to the documents: those of frequent
-words, whose number is bounded by their share of the corpus, are sent to every
-worker, and only the rest is shuffled.
+training documents. What they say is joined to the documents: that on frequent words
+and byte strings, whose number is bounded by their share of the corpus, is sent to
+every worker, and only the rest is shuffled.
+
+A byte's probability depends on the counts of 4-byte strings with the same two bytes in
+the middle, and on those of 2-byte strings, which are few. So the byte model is worked
+out in parts, each with all strings of some middle bytes, and no count is left out.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanscope.llm.skew import join_results
 from loanscope.llm.text import id_bucket, text_slices
 from loanscope.session import work_dir
 
 CONTEXT = 3
-# What makes up less than one in this many of all training tokens (or bytes) is rare: a rare word's
-# count is joined by a shuffle, and a rare context is left out of the byte model, which escapes from it.
+# What makes up less than one in this many of all training tokens (or bytes) is rare and joined by a shuffle.
 WORD_SHARE, BYTE_SHARE = 4_000_000, 1 << 24
+# Parts of the byte model; none has more strings than its middle bytes allow, 65,536 for each two.
+PARTS = 512
 
 REMEMBERED_WORDS = 300_000
 _WORDS, _BYTES = 0, 1
@@ -75,12 +81,18 @@ def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class ByteModel:
-    """Byte probabilities by partial matching, from counts of 4-byte strings."""
+    """Byte probabilities by partial matching, from counts of 4-byte strings.
+
+    With ``shorter``, a model of contexts up to one byte from all 2-byte strings, the
+    4-byte strings may be only those with certain middle bytes. The model then holds for
+    strings with these middle bytes.
+    """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        self._seen = []  # from no context to the longest: strings, their counts
-        self._contexts = []  # contexts, total count, different bytes, count of those bytes one order lower
-        for order in range(CONTEXT + 1):
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, shorter: ByteModel | None = None, context: int = CONTEXT):
+        self._seen = list(shorter._seen) if shorter else []  # from no context to the longest: strings, their counts
+        # Contexts, total count, different bytes, count of those bytes one order lower.
+        self._contexts = list(shorter._contexts) if shorter else []
+        for order in range(len(self._seen), context + 1):
             strings, n = _summed(grams & np.uint32((1 << 8 * (order + 1)) - 1), counts)
             contexts, place = np.unique(strings >> np.uint32(8), return_inverse=True)
             lower = np.zeros(len(strings))
@@ -90,8 +102,6 @@ class ByteModel:
             sums = [np.bincount(place, w, len(contexts)) for w in (n, np.ones(len(n)), lower)]
             self._seen.append((strings, n))
             self._contexts.append((contexts, *sums))
-        self._known = self._seen[CONTEXT][0]
-        self._logs = self._partial_match(self._known)
 
     @staticmethod
     def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,23 +136,27 @@ class ByteModel:
 
     def score(self, text: bytes) -> float:
         """Log10 probability of ``text`` and its end."""
-        grams = byte_grams(text)
-        at, known = self._find(self._known, grams)
-        total = float(self._logs[at[known]].sum())
-        if not known.all():
-            total += float(self._partial_match(grams[~known]).sum())
-        return total
+        return float(self._partial_match(byte_grams(text)).sum())
 
 
-_models: dict[str, ByteModel] = {}
+def _byte_chances(asked: DataFrame, counts: DataFrame, shorter: Broadcast) -> DataFrame:
+    """``asked`` (``key, rows``) with ``chance``, the log10 probability of each 4-byte string's last byte.
 
+    ``counts`` (``key, n``) are those of all training strings.
+    """
+
+    def match(part: pa.Table) -> pa.Table:
+        grams, n, rows = (part[c].to_numpy() for c in ("key", "n", "rows"))
+        seen, wanted = n > 0, rows > 0
+        model = ByteModel(grams[seen].astype(np.uint32), n[seen].astype(float), shorter.value)
+        chances = model._partial_match(grams[wanted].astype(np.uint32))
+        return pa.table({"key": grams[wanted], "rows": rows[wanted], "chance": chances})
 
-def _byte_model(name: str, grams: np.ndarray, counts: np.ndarray) -> ByteModel:
-    """The model in use, built once in each worker."""
-    if name not in _models:
-        _models.clear()
-        _models[name] = ByteModel(grams, counts)
-    return _models[name]
+    none = F.lit(0).cast("bigint")
+    both = counts.select("key", "n", none.alias("rows")).unionByName(asked.select("key", none.alias("n"), "rows"))
+    middle = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF))
+    parts = both.withColumn("part", F.pmod(F.xxhash64(middle), F.lit(PARTS))).groupBy("part")
+    return parts.applyInArrow(match, "key bigint, rows bigint, chance double")
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -168,57 +182,73 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     tokens, kinds = (totals[_WORDS].n, totals[_WORDS].v) if totals else (0, 0)
     grams = totals[_BYTES].n if totals else 0
 
-    def common(kind: int, share: int, total: int) -> tuple[np.ndarray, np.ndarray]:
-        rows = counts.filter((F.col("kind") == kind) & (F.col("n") * share >= total)).select("key", "n")
-        table = rows.toArrow().sort_by("key")  # ``share`` rows at most
-        return table["key"].to_numpy(), table["n"].to_numpy()
+    words, strings = (counts.filter(F.col("kind") == kind).select("key", "n") for kind in (_WORDS, _BYTES))
+    common_word = F.col("n") * WORD_SHARE >= tokens
+    common_string = F.col("n") * BYTE_SHARE >= grams
+
+    def collected(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        key, value = table.toArrow().sort_by("key").columns
+        return key.to_numpy(), value.to_numpy()
 
-    keys, times = common(_WORDS, WORD_SHARE, tokens)
-    strings, seen = common(_BYTES, BYTE_SHARE, grams)
-    shipped = spark.sparkContext.broadcast((keys, np.log10(times + 1.0), strings.astype(np.uint32), seen.astype(float)))
-    name, per_token = uuid.uuid4().hex, float(np.log10(tokens + kinds + 1))
+    pairs, times = collected(strings.groupBy((F.col("key") % (1 << 16)).alias("key")).agg(F.sum("n")))  # 65,536 rows at most
+    shorter = spark.sparkContext.broadcast(ByteModel(pairs.astype(np.uint32), times.astype(float), context=1))
+    known_strings = _byte_chances(strings.filter(common_string).select("key", F.col("n").alias("rows")), strings, shorter)
+    keys, times = collected(words.filter(common_word))  # ``WORD_SHARE`` rows at most, and ``BYTE_SHARE`` below
+    common_strings, chances = collected(known_strings.select("key", "chance"))
+    shipped = spark.sparkContext.broadcast((keys, np.log10(times + 1.0), common_strings.astype(np.uint32), chances))
+    per_token = float(np.log10(tokens + kinds + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, logs, *learned = shipped.value
-        model = _byte_model(name, *learned)
+        frequent, logs, common, chances = shipped.value
         for batch, texts in text_slices(batches):
             rows = []
             for text in texts:
-                words = word_keys(text)
-                at, known = ByteModel._find(frequent, words)
-                base = float(logs[at[known]].sum()) - len(words) * per_token
-                rows.append((len(words), int(known.sum()), base, model.score(text), words[~known]))
+                said = word_keys(text)
+                at, known = ByteModel._find(frequent, said)
+                base = float(logs[at[known]].sum()) - len(said) * per_token
+                grams = byte_grams(text)
+                place, found = ByteModel._find(common, grams)
+                others, times = np.unique(grams[~found], return_counts=True)
+                rows.append(
+                    (len(said), int(known.sum()), base, float(chances[place[found]].sum()), said[~known], others.astype(np.int64), times)
+                )
             columns = zip(*rows, strict=True)
-            types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
+            longs = pa.list_(pa.int64())
+            types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), longs, longs, longs)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("row"), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
-                ["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "rare"],
+                ["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "rare", "key", "times"],
             )
 
-    text = F.coalesce("text", F.lit(""))
     scored = stored(
         "scored",
-        docs.select("doc_id", F.xxhash64("doc_id", text).alias("row"), "text").mapInArrow(
+        docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text").mapInArrow(
             score,
-            "doc_id bigint, row bigint, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>",
+            "doc_id bigint, row bigint, n_tokens bigint, n_known bigint, base_score double, score double, "
+            "rare array<bigint>, key array<bigint>, times array<bigint>",
         ),
     )
     # Words that training never saw add nothing, so only counted ones matter here.
-    rare_counts = counts.filter((F.col("kind") == _WORDS) & (F.col("n") * WORD_SHARE < tokens)).select("key", "n")
+    rare_words = scored.select("row", F.explode("rare").alias("key")).join(words.filter(~common_word), "key")
+    # Strings that it never saw do: their bytes are predicted from shorter contexts.
+    rare_strings = scored.select("row", F.inline(F.arrays_zip("key", "times")))
+    asked = rare_strings.groupBy("key").agg(F.count(F.lit(1)).alias("rows"))
+    rare_strings = join_results(rare_strings, stored("chances", _byte_chances(asked, strings, shorter)), "key", "rows")
     more = (
-        scored.dropDuplicates(["row"])
-        .select("row", F.explode("rare").alias("key"))
-        .join(rare_counts, "key")
+        rare_words.select("row", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), F.lit(0.0).alias("bytes"))
+        .unionByName(
+            rare_strings.select("row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), (F.col("times") * F.col("chance")).alias("bytes"))
+        )
         .groupBy("row")
-        .agg(F.count(F.lit(1)).alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_score"))
+        .agg(F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("bytes").alias("more_score"))
     )
-    return scored.drop("rare").join(more, "row", "left").select(
+    return scored.drop("rare", "key", "times").join(more, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("more_score", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("base_score") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
     )
 
 

@@ -38,6 +38,18 @@ def test_base_scores_match_plain_counts(spark, odd_docs, odd_texts, monkeypatch,
     assert all(r.score < 0 and math.isfinite(r.score) for r in rows)
 
 
+@pytest.mark.parametrize("share", [lm.BYTE_SHARE, 50])
+def test_scores_use_every_counted_string(spark, odd_docs, odd_texts, monkeypatch, share):
+    monkeypatch.setattr(lm, "BYTE_SHARE", share)  # the smaller one makes most strings rare
+    seen = np.concatenate([lm.byte_grams((t or "").encode()) for i, t in odd_texts if i in (4, 7, 8)])
+    model = lm.ByteModel(*np.unique(seen, return_counts=True))
+    rows = lm.score_documents(odd_docs, odd_docs.filter("doc_id IN (4, 7, 8)")).collect()
+    got = sorted((r.doc_id or 0, r.score) for r in rows)
+    want = sorted((i or 0, model.score((t or "").encode())) for i, t in odd_texts)
+    assert [g[0] for g in got] == [w[0] for w in want]
+    assert [g[1] for g in got] == pytest.approx([w[1] for w in want])
+
+
 def test_empty_tables(odd_docs, odd_texts, no_docs):
     assert lm.held_out_scores(no_docs).count() == 0
     assert lm.score_documents(odd_docs, no_docs).count() == len(odd_texts)
