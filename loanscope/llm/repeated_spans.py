@@ -226,8 +226,7 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
 
     Texts are UTF-8 bytes; null is empty. Matches lie within documents, never
     across two. ``n_spans`` counts the maximal removed runs, and ``kept_text``
-    (binary, as a cut may split a character) is what remains, or null for a document
-    of which no part can repeat. Rows that repeat
+    (binary, as a cut may split a character) is what remains. Rows that repeat
     are copies of each other like any. An empty table gives an empty result.
     """
     folder = work_dir(docs.sparkSession, "repeated-spans")
@@ -309,8 +308,9 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept_text binary"
     removed = texts.filter(open_).join(spans, ["id", "row"], "left").select("doc_id", "text", "spans").mapInArrow(_remove, schema)
     none = F.lit(0).cast("bigint")
-    untouched = texts.filter(~open_).select(
-        "doc_id", "n_bytes", none.alias("n_removed"), none.alias("n_spans"), "kept_sha256",
-        F.lit(None).cast("binary").alias("kept_text"),
+    # One row per key, so Spark leaves this join out when ``kept_text`` is not asked for.
+    full = rows.groupBy("id", "row").agg(F.any_value("text").cast("binary").alias("kept_text"))
+    untouched = texts.filter(~open_).drop("text").join(full, ["id", "row"], "left").select(
+        "doc_id", "n_bytes", none.alias("n_removed"), none.alias("n_spans"), "kept_sha256", "kept_text"
     )
     return removed.unionByName(untouched)

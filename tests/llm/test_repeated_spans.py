@@ -44,5 +44,15 @@ def test_removal_matches_plain_search(spark, odd_texts, monkeypatch, sorted_byte
     assert got == sorted(((i, *f) for (i, _), f in zip(rows, found, strict=True)), key=repr)
 
 
+def test_kept_text_is_whole_where_nothing_repeats(spark):
+    texts = {1: "é" + "".join(map(str, range(300))), 2: "short", 3: None, None: "no id"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    cleaned = rs.remove_repeated_spans(docs)
+    assert {r.doc_id: bytes(r.kept_text) for r in cleaned.collect()} == {i: (t or "").encode() for i, t in texts.items()}
+    # The texts are read again only if asked for.
+    joins = [t._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") for t in (cleaned, cleaned.drop("kept_text"))]
+    assert joins == [2, 1]
+
+
 def test_empty_table(no_docs):
     assert rs.remove_repeated_spans(no_docs).count() == 0
