@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from loanscope.llm.bpe import token_digests
+from loanscope.llm.byte_bpe import byte_token_digests
 from loanscope.llm.exact_dedup import mark_exact_duplicates
 from loanscope.llm.language import held_out_languages
 from loanscope.llm.language_model import held_out_scores
@@ -20,6 +21,7 @@ from loanscope.llm.near_dedup import find_near_duplicates
 from loanscope.llm.quality_model import held_out_quality
 from loanscope.llm.quality_rules import judge_quality
 from loanscope.llm.repeated_spans import remove_repeated_spans
+from loanscope.llm.source_divergence import audit_sources
 from loanscope.llm.text import read_corpus_table
 
 
@@ -68,3 +70,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document, by models that never saw a seventh of them."""
     return held_out_scores(read_corpus_table(spark, data_dir, "documents"))
+
+
+def byte_bpe_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts and digests of every document's byte-level ids and decoded bytes."""
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return byte_token_digests(read_corpus_table(spark, data_dir, "documents"), ranks)
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms each of them overuses."""
+    return audit_sources(read_corpus_table(spark, data_dir, "documents"))
