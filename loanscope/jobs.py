@@ -26,11 +26,12 @@ from loanscope.operators.joins import city_geography, sized_broadcast
 from loanscope.operators.measures import sum_measures
 from loanscope.plans import customers as cust
 from loanscope.plans import distribution as dist
-from loanscope.plans import feed, history, interventions, mart, models, partner_risk, quality
+from loanscope.plans import arrears, early_warning, feed, forecast, history, interventions, mart, models, partner_risk, quality, reserves
 from loanscope.plans import geography as geo
 from loanscope.plans import institutions as inst
 from loanscope.plans import portfolio as port
 from loanscope.plans import runner
+from loanscope.plans.partner_totals import PartnerTotals, compare_totals
 from loanscope.session import checkpoint_root, work_dir
 from loanscope.sources import ingest
 from loanscope.sources.sinks import publish, read_published
@@ -682,3 +683,55 @@ def run_publish_loan_risk_mart(spark: SparkSession, data_dir: str, out_dir: str)
 def publish_loan_risk_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per current loan, published under the working folder."""
     return run_publish_loan_risk_mart(spark, data_dir, work_dir(spark, "loan_risk_mart"))
+
+
+# Totals kept current
+
+# Rows extracted up to here form the stored totals; later ones refresh them.
+TOTALS_CUTOFF = "2026-01-01 00:00:00"
+
+
+def refresh_partner_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Totals per partner and status as stored at the cutoff, and after applying only the rows since.
+
+    A rerun with the same ``out_dir`` goes on where the last run stopped.
+    """
+    loans = RawTables(spark, data_dir).loans
+    cutoff = F.lit(TOTALS_CUTOFF).cast("timestamp_ntz")
+    stored = PartnerTotals(spark, out_dir or work_dir(spark, "partner_totals"))
+    if not stored.refreshes():
+        stored.refresh(loans.where(F.col("updated_at") <= cutoff))
+    return compare_totals(stored.totals(0), stored.refresh(loans.where(F.col("updated_at") > cutoff)))
+
+
+# Looking ahead
+
+EARLY_WARNING_AS_OF = "2026-01-01 00:00:00"
+
+
+def early_warning_next_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each live loan is reported Defaulted within 180 days."""
+    raw = RawTables(spark, data_dir)
+    return early_warning.next_defaults(raw.events, raw.loans, raw.customers, EARLY_WARNING_AS_OF)
+
+
+def status_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans per status at the next twelve month ends, forecast and actual."""
+    return forecast.status_forecast(RawTables(spark, data_dir).events)
+
+
+def portfolio_loss_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Losses on the live loans that are not exceeded at each level of confidence."""
+    raw = RawTables(spark, data_dir)
+    return reserves.portfolio_loss_distribution(current_loans(raw.loans), current_borrowers(raw.customers))
+
+
+def partner_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partners whose loans began to default more than their own past suggests."""
+    b = BookInputs(spark, data_dir)
+    return partner_risk.partner_change_points(current_loans(b.raw.loans), b.partners)
+
+
+def overdue_days_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that each loan spent Overdue in each month."""
+    return arrears.overdue_days_by_month(RawTables(spark, data_dir).events)

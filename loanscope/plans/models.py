@@ -189,10 +189,10 @@ def default_probability(examples: DataFrame, holdout_mod: int = 5) -> DataFrame:
         prepare.transform(encoded.where(~held))
     )
     scored = prepare.transform(encoded.where(held))
-    return scored.select("loan_id", _probability(fitted, F.col("features")).alias("p_default"))
+    return scored.select("loan_id", probability(fitted, F.col("features")).alias("p_default"))
 
 
-def _probability(fitted, features: Column) -> Column:
+def probability(fitted, features: Column) -> Column:
     """P(label = 1) of a binomial logistic model, as a native expression of its coefficients.
 
     Equal to the model's own probability column, but scoring does not ship

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanscope.functions.exact import pct
 from loanscope.functions.labels import income_bracket
 from loanscope.operators.book import disbursed
-from loanscope.operators.measures import loan_measures, sum_measures
+from loanscope.operators.measures import is_defaulted, loan_measures, sum_measures
 from loanscope.session import checkpoint_root
 
 SCORE_BAND = 50
+# A partner is taken to have changed once its score reaches this.
+ALARM_SCORE = 4.0
+# The change looked for: defaults half as many again as expected.
+WORSE_BY = 1.5
 
 
 def partner_vintage_default_rates(book: DataFrame, partners: DataFrame) -> DataFrame:
@@ -72,3 +78,62 @@ def partner_defaults_adjusted_for_borrowers(
         .withColumn("default_ratio", F.when(expected > 0, F.col("defaults") / expected))
         .orderBy(F.col("default_ratio").desc_nulls_last(), F.col("institution_name").asc_nulls_last())
     )
+
+
+
+def partner_change_points(current: DataFrame, partners: DataFrame, min_loans: int = 50) -> DataFrame:
+    """Partner names whose defaults rose above their own past, and since when.
+
+    The score of a partner adds up, month by month of disbursement, how much better its
+    defaults fit a rate ``WORSE_BY`` times its usual one, and starts again whenever it
+    falls to 0. A month's expected defaults are the partner's share of the book's in that
+    month, scaled to the partner's own level. Loans are summed per partner and month
+    first; one partner's months, a few hundred at most, are then folded in one row.
+    """
+    checkpoint_root(current.sparkSession)
+    month = F.trunc("disbursement_date", "month")
+    per_id = (
+        disbursed(current)
+        .groupBy("institution_id", month.alias("month"))
+        .agg(F.count(F.lit(1)).alias("loans"), F.count(F.when(is_defaulted(), 1)).alias("defaults"))
+        .checkpoint()
+    )
+    book = per_id.groupBy("month").agg((F.sum("defaults") / F.sum("loans")).alias("rate"))
+    per_name = (
+        per_id.join(partners, "institution_id")
+        .groupBy("institution_name", "month")
+        .agg(F.sum("loans").alias("loans"), F.sum("defaults").alias("defaults"))
+        .join(F.broadcast(book), "month")
+        .withColumn("usual", F.col("loans") * F.col("rate"))
+        .groupBy("institution_name")
+        .agg(
+            F.sum("loans").alias("loans"),
+            F.coalesce(F.sum("defaults") / F.nullif(F.sum("usual"), F.lit(0.0)), F.lit(0.0)).alias("level"),
+            F.array_sort(F.collect_list(F.struct("month", "defaults", "usual"))).alias("months"),
+        )
+        .where(F.col("loans") >= min_loans)
+    )
+    nothing = F.lit(None).cast("date")
+    start = F.struct(
+        F.lit(0.0).alias("score"), F.lit(0.0).alias("peak"), nothing.alias("since"), nothing.alias("alarm"), nothing.alias("shift")
+    )
+
+    def next_month(state: Column, seen: Column) -> Column:
+        gain = seen.defaults * math.log(WORSE_BY) - (WORSE_BY - 1) * seen.usual * F.col("level")
+        score = F.greatest(state.score + gain, F.lit(0.0))
+        since = F.when(state.score > 0, state.since).otherwise(seen.month)
+        alarm = state.alarm.isNull() & (score >= ALARM_SCORE)
+        return F.struct(
+            score.alias("score"),
+            F.greatest(state.peak, score).alias("peak"),
+            since.alias("since"),
+            F.when(alarm, seen.month).otherwise(state.alarm).alias("alarm"),
+            F.when(alarm, since).otherwise(state.shift).alias("shift"),
+        )
+
+    return per_name.withColumn("end", F.aggregate("months", start, next_month)).select(
+        "institution_name",
+        F.col("end.peak").alias("peak_score"),
+        F.col("end.alarm").alias("alarm_month"),
+        F.col("end.shift").alias("shift_month"),
+    )

@@ -982,3 +982,121 @@ FROM book l LEFT JOIN borrowers b ON l.customer_id = b.customer_id LEFT JOIN dim
 LEFT JOIN dim_state s ON c.state_id = s.state_id LEFT JOIN names n ON l.institution_id = n.institution_id
 WHERE l.loan_id IS NOT NULL
 """
+
+REFRESH_PARTNER_TOTALS_SQL = """
+WITH known AS (
+    SELECT *, 1 AS late FROM loans WHERE loan_id IS NOT NULL
+    UNION ALL
+    SELECT *, 0 FROM loans WHERE loan_id IS NOT NULL AND updated_at <= TIMESTAMP '2026-01-01'
+),
+book AS (
+    SELECT * FROM known
+    QUALIFY row_number() OVER (PARTITION BY late, loan_id ORDER BY updated_at DESC) = 1
+)
+SELECT institution_id, loan_status,
+       COUNT(*) FILTER (late = 0) AS loans_before,
+       CAST(COALESCE(SUM(loan_amount) FILTER (late = 0), 0) AS DECIMAL(28,2)) AS amount_before,
+       COUNT(*) FILTER (late = 1) AS loans_after,
+       CAST(COALESCE(SUM(loan_amount) FILTER (late = 1), 0) AS DECIMAL(28,2)) AS amount_after
+FROM book WHERE disbursement_date IS NOT NULL
+GROUP BY institution_id, loan_status
+"""
+
+_TIMED_EVENTS = """
+first_sent AS (
+    SELECT * FROM loan_status_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1
+),
+timed AS (SELECT * FROM first_sent WHERE event_time IS NOT NULL)
+"""
+
+OVERDUE_DAYS_BY_MONTH_SQL = f"""
+WITH {_TIMED_EVENTS},
+days AS (
+    SELECT loan_id, CAST(event_time AS DATE) AS day, arg_max(loan_status, (event_time, event_id)) AS status
+    FROM timed GROUP BY ALL
+),
+held AS (
+    SELECT *, COALESCE(lead(day) OVER (PARTITION BY loan_id ORDER BY day) - 1,
+                       (SELECT CAST(MAX(event_time) AS DATE) FROM timed)) AS last_day
+    FROM days
+),
+single AS (
+    SELECT loan_id, CAST(unnest(generate_series(day, last_day, INTERVAL 1 DAY)) AS DATE) AS day
+    FROM held WHERE status = 'Overdue'
+)
+SELECT loan_id, CAST(date_trunc('month', day) AS DATE) AS month, CAST(COUNT(*) AS INT) AS overdue_days
+FROM single GROUP BY ALL
+"""
+
+STATUS_FORECAST_SQL = f"""
+WITH RECURSIVE {_TIMED_EVENTS},
+month_ends AS (
+    SELECT CAST(unnest(generate_series(DATE '2023-12-01', DATE '2026-12-01', INTERVAL 1 MONTH)) AS DATE) AS month
+),
+standing AS (
+    SELECT month, loan_id, arg_max(lower(trim(loan_status)), (event_time, event_id)) AS status_key
+    FROM month_ends JOIN timed ON event_time < month + INTERVAL 1 MONTH
+    GROUP BY ALL
+),
+moves AS (
+    SELECT a.status_key, b.status_key AS next_key, COUNT(*) AS loans
+    FROM standing a JOIN standing b ON a.loan_id = b.loan_id AND b.month = a.month + INTERVAL 1 MONTH
+    WHERE a.month <= DATE '2025-11-01' GROUP BY ALL
+),
+keys AS (SELECT DISTINCT lower(trim(loan_status)) AS status_key FROM loan_status_events),
+rates AS (
+    SELECT status_key, next_key, loans / SUM(loans) OVER (PARTITION BY status_key) AS rate FROM moves
+    UNION ALL
+    SELECT status_key, status_key, 1 FROM keys WHERE status_key NOT IN (SELECT status_key FROM moves)
+),
+ahead AS (
+    SELECT 0 AS step, status_key,
+           CAST((SELECT COUNT(*) FROM standing s WHERE s.month = DATE '2025-12-01' AND s.status_key = k.status_key) AS DOUBLE) AS loans
+    FROM keys k
+    UNION ALL
+    SELECT step + 1, k.status_key, COALESCE(SUM(a.loans * r.rate) FILTER (r.next_key = k.status_key), 0)
+    FROM ahead a JOIN rates r ON r.status_key = a.status_key CROSS JOIN keys k
+    WHERE step < 12 GROUP BY step, k.status_key
+)
+SELECT last_day(DATE '2025-12-01' + to_months(CAST(step AS INT))) AS month_end, a.status_key, a.loans AS forecast_loans,
+       (SELECT COUNT(*) FROM standing s
+        WHERE s.month = DATE '2025-12-01' + to_months(CAST(a.step AS INT)) AND s.status_key = a.status_key
+          AND s.loan_id IN (SELECT loan_id FROM standing WHERE month = DATE '2025-12-01')) AS actual_loans
+FROM ahead a WHERE step > 0
+"""
+
+PARTNER_CHANGE_POINTS_SQL = """
+WITH RECURSIVE current_loans AS (
+    SELECT *, CAST(date_trunc('month', disbursement_date) AS DATE) AS month, CAST(loan_status = 'Defaulted' AS INT) AS bad
+    FROM (SELECT * FROM loans WHERE loan_id IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY updated_at DESC) = 1)
+    WHERE disbursement_date IS NOT NULL
+),
+book AS (SELECT month, COALESCE(SUM(bad), 0) / COUNT(*) AS rate FROM current_loans GROUP BY month),
+named AS (
+    SELECT institution_name, month, COUNT(*) AS loans, COALESCE(SUM(bad), 0) AS d, COUNT(*) * any_value(rate) AS b
+    FROM current_loans JOIN (SELECT DISTINCT institution_id, institution_name FROM institutions) USING (institution_id)
+    JOIN book USING (month) GROUP BY ALL
+),
+numbered AS (
+    SELECT dense_rank() OVER (ORDER BY institution_name) AS p, *,
+           row_number() OVER (PARTITION BY institution_name ORDER BY month) AS n,
+           COALESCE(b * (SUM(d) OVER w / NULLIF(SUM(b) OVER w, 0)), 0) AS e
+    FROM named WINDOW w AS (PARTITION BY institution_name)
+    QUALIFY SUM(loans) OVER w >= 50
+),
+scores AS (
+    SELECT p, CAST(0 AS BIGINT) AS n, CAST(0 AS DOUBLE) AS s FROM numbered WHERE n = 1
+    UNION ALL
+    SELECT x.p, x.n, greatest(0, s + x.d * ln(1.5) - 0.5 * x.e) FROM scores JOIN numbered x ON x.p = scores.p AND x.n = scores.n + 1
+),
+alarms AS (SELECT p, MAX(s) AS peak, MIN(n) FILTER (s >= 4) AS alarm FROM scores GROUP BY p),
+shifts AS (
+    SELECT a.p, peak, alarm, 1 + MAX(n) FILTER (s = 0 AND n < alarm) AS shift
+    FROM alarms a JOIN scores USING (p) GROUP BY ALL
+)
+SELECT f.institution_name, peak AS peak_score, x.month AS alarm_month, y.month AS shift_month
+FROM shifts JOIN numbered f ON f.p = shifts.p AND f.n = 1
+LEFT JOIN numbered x ON x.p = shifts.p AND x.n = alarm
+LEFT JOIN numbered y ON y.p = shifts.p AND y.n = shift
+"""
