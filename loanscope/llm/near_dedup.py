@@ -5,9 +5,9 @@ part of two sets reaches ``SIMILAR_PERCENT`` of their union, and a component is
 what links connect.
 
 1. Each document gets MinHash samples. Groups of samples form bands; similar sets
-   agree on some band. The samples are also folded into an odd sketch, a bitmap
-   in which each sample flips one bit. The population count of two sketches' XOR
-   estimates high similarities precisely.
+   agree on some band. Many more samples, the least hash of each of ``BINS`` ranges,
+   are folded into an odd sketch, a bitmap in which each sample flips one bit. The
+   population count of two sketches' XOR estimates high similarities precisely.
 2. Equal sets are one node from then on, however many copies there are.
 3. In every band, each node is paired with the band's smallest node: as many
    pairs as nodes, not all pairs. Pairs whose sketches are far apart are dropped,
@@ -20,6 +20,9 @@ what links connect.
    pairs that can't share enough after the shingle they meet on. The rest is
    compared in full.
 
+Full comparisons are dealt out in blocks, each with the pairs between two shares of the
+documents. A document's text reaches a block once, however many pairs it has there.
+
 Nothing is collected: links and components stay in tables, and rows of frequent
 keys stay where they are (``skew.join_results``).
 """
@@ -43,10 +46,12 @@ SIMILAR_PERCENT = 80
 SHINGLE_WORDS = 5
 # At 80 % similarity a pair shares no band with probability (1 - 0.8**4)**24, about 3 in a million.
 BANDS, ROWS = 24, 4
-SKETCH_LONGS = 8
-# Largest XOR count of two sketches that is compared in full: the mean at a similarity of 0.55,
-# five deviations beyond that at 0.8.
-SKETCH_FAR = round(32 * SKETCH_LONGS * (1 - (1 - 1 / (32 * SKETCH_LONGS)) ** (2 * BANDS * ROWS * 0.45)))
+# Samples and bits of an odd sketch.
+BINS = 8192
+SKETCH_LONGS = 32
+# Text that one side of a block of comparisons holds, and the fewest sides to deal texts into.
+BLOCK_BYTES = 8 << 20
+BLOCK_SIDES = 6
 
 RARITY_SLOTS = 1 << 18
 REMEMBERED_WORDS = 300_000
@@ -54,7 +59,6 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _rng = np.random.default_rng(20)
 _FACTORS = (_rng.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
 _BAND_FACTORS = _rng.integers(1, 1 << 62, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SAMPLE = np.arange(BANDS * ROWS, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
 
 
 class _Hashes(dict):
@@ -99,9 +103,28 @@ def signature(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         np.minimum(least, (low[start : start + 2048] * _FACTORS).min(axis=1), out=least)
     samples = least.astype(np.uint64)
     keys = _scramble((samples.reshape(BANDS, ROWS) * _BAND_FACTORS).sum(axis=1, dtype=np.uint64))
-    bits = np.zeros(64 * SKETCH_LONGS, np.uint8)
-    np.bitwise_xor.at(bits, (_scramble(samples + _SAMPLE) % np.uint64(len(bits))).astype(np.int64), 1)
-    return keys.view(np.int64), np.packbits(bits).view(np.int64)
+    # The set is sorted, so the least hash of each range comes first in it.
+    ranges = found // np.uint64((1 << 64) // BINS)
+    leasts = found[np.append(True, ranges[1:] != ranges[:-1])]
+    flips = np.bincount((_scramble(leasts) % np.uint64(64 * SKETCH_LONGS)).astype(np.int64), minlength=64 * SKETCH_LONGS)
+    return keys.view(np.int64), np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
+def far_limit(total, m=F):
+    """Largest XOR count of the sketches of two sets that are as similar as asked for.
+
+    ``total`` is the sum of their sizes, a column, or an array with ``m`` = numpy. The
+    limit lies five standard deviations above the mean count at that similarity.
+    """
+    alike, bits = SIMILAR_PERCENT / 100, 64 * SKETCH_LONGS
+    union = total / (1 + alike)
+    samples = BINS * (1 - m.exp(-union / BINS))
+    lonely = m.exp(-total / (2 * BINS))  # the other set has nothing in the range
+    differ = samples * (1 - alike) * (2 - lonely)
+    spread = 4 * samples * alike * (1 - alike) * (1 - samples / union) + differ * lonely * (1 - lonely)
+    fade = m.exp(-2 * differ / bits)  # differences that meet on one bit cancel out
+    noise = bits / 4 * (1 - fade * fade) - differ * fade * fade
+    return bits / 2 * (1 - fade) + 5 * m.sqrt(fade * fade * spread + noise) + 2
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int = SIMILAR_PERCENT) -> bool:
@@ -126,17 +149,17 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
         )
 
 
-def _confirm(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Pairs whose full sets are similar; neighbours in the input often share ``a``."""
-    last, found = None, None
-    for batch, texts in text_slices(batches, "text_b"):
-        keep = []
-        for text_a, text_b in zip(batch.column("text_a").cast(pa.binary()), texts, strict=True):
-            if text_a.as_py() != last:
-                last = text_a.as_py()
-                found = shingles(last, words)
-            keep.append(similar(found, shingles(text_b, words)))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def _confirm(pairs: pa.Table, texts: pa.Table, words: int) -> pa.Table:
+    """The pairs ``a, b`` of one block whose full sets are similar."""
+    sets: dict[int, list[np.ndarray]] = {}
+    for node, text in zip(texts.column("node").to_pylist(), texts.column("text").cast(pa.binary()), strict=True):
+        sets.setdefault(node, []).append(shingles(text.as_py(), words))
+    pairs = pairs.select(["a", "b"])
+    keep = [
+        any(similar(x, y) for x in sets[a] for y in sets[b])
+        for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist(), strict=True)
+    ]
+    return pairs.filter(pa.array(keep, pa.bool_()))
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -178,9 +201,9 @@ def rarest_shingles(texts: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     return texts.select("node", "text").mapInArrow(choose, "node bigint, n bigint, rare array<bigint>")
 
 
-def _far_apart(a: str, b: str) -> Column:
+def _far_apart(a: str, b: str, total: Column) -> Column:
     counts = [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_LONGS)]
-    return reduce(lambda x, y: x + y, counts) > SKETCH_FAR
+    return reduce(lambda x, y: x + y, counts) > far_limit(total)
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -238,6 +261,7 @@ def find_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFra
             F.count(F.lit(1)).alias("copies"),
             F.any_value("bands").alias("bands"),
             F.any_value("sketch").alias("sketch"),
+            F.any_value("n_shingles").alias("n"),
         )
         .checkpoint()
     )
@@ -251,21 +275,31 @@ def find_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFra
         .checkpoint()
     )
     members = join_results(banded, shared, "band", "size").checkpoint()
-    sketches = nodes.select("node", "sketch")
+    sketches = nodes.select("node", "sketch", "n")
 
     def with_sketch(pairs: DataFrame, end: str) -> DataFrame:
-        return pairs.join(sketches.select(F.col("node").alias(end), F.col("sketch").alias(f"sketch_{end}")), end)
+        return pairs.join(sketches.select(*[F.col(c).alias(n) for c, n in (("node", end), ("sketch", f"sketch_{end}"), ("n", f"n_{end}"))]), end)
 
     pairs = members.filter(F.col("node") != F.col("lead")).select(F.col("lead").alias("a"), F.col("node").alias("b"))
-    near = with_sketch(with_sketch(pairs.distinct(), "b"), "a").filter(~_far_apart("sketch_a", "sketch_b"))
+    near = with_sketch(with_sketch(pairs.distinct(), "b"), "a").filter(
+        ~_far_apart("sketch_a", "sketch_b", F.col("n_a") + F.col("n_b"))
+    )
 
     touched = members.select("node").distinct()
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(touched, "node", "left_semi").checkpoint()
 
+    held = texts.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    sides = max(BLOCK_SIDES, -(-held // BLOCK_BYTES))
+    side = lambda node: F.pmod(F.xxhash64(node), F.lit(sides))
+
     def confirmed(pairs: DataFrame) -> DataFrame:
-        for end in ("b", "a"):
-            pairs = pairs.join(texts.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}")), end)
-        return pairs.select("a", "b", "text_a", "text_b").mapInArrow(partial(_confirm, words=words), "a bigint, b bigint").distinct()
+        pairs = pairs.withColumn("block", side("a") * sides + side("b")).checkpoint()
+        ends = pairs.select(F.col("block").alias("place"), F.col("a").alias("node")).union(pairs.select("block", "b")).distinct()
+        return (
+            pairs.groupBy("block")
+            .cogroup(ends.join(texts, "node").groupBy("place"))
+            .applyInArrow(lambda some, said: _confirm(some, said, words), "a bigint, b bigint")
+        )
 
     links = confirmed(near.select("a", "b")).checkpoint()
     found = connected(links).checkpoint()
@@ -290,13 +324,13 @@ def find_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFra
     )
     several = (
         keyed.join(most.filter(F.col("parts") > 1), "rare")
-        .join(sketches, "node")
+        .join(sketches.drop("n"), "node")
         .select("rare", "node", "n", "left", "component", "main", "sketch")
         .checkpoint()
     )
     strays = several.filter(F.col("component") != F.col("main")).drop("main").alias("x")
     enough = (100 + SIMILAR_PERCENT) * F.least("x.left", "y.left") >= SIMILAR_PERCENT * (F.col("x.n") + F.col("y.n"))
-    may_link = (F.col("x.component") != F.col("y.component")) & enough & ~_far_apart("x.sketch", "y.sketch")
+    may_link = (F.col("x.component") != F.col("y.component")) & enough & ~_far_apart("x.sketch", "y.sketch", F.col("x.n") + F.col("y.n"))
     met = strays.join(several.alias("y"), (F.col("x.rare") == F.col("y.rare")) & may_link)
     more = met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     late = confirmed(more).checkpoint()

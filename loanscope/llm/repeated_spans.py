@@ -5,7 +5,9 @@ somewhere else. Strings that repeat are found without comparing documents:
 
 1. Each string of ``SPAN`` bytes is keyed by the ``ANCHOR`` bytes in it whose hash
    is least. The key depends on the string alone, so equal strings share it, and
-   neighbouring strings mostly do too: they form one segment of text.
+   neighbouring strings mostly do too: they form one segment of text. Where text
+   repeats itself, as a run of blanks does, neighbours share a key at several places;
+   they form two segments or more, so that such a key never counts as single.
 2. Segments whose key occurs once can't repeat and are dropped. Equal segments
    are merged and counted.
 3. Different segments with one key are suffix-sorted together, in two stages:
@@ -37,6 +39,10 @@ ANCHOR = 100
 # Strings keyed at once, and bytes that one suffix sort takes.
 CHUNK = 1 << 18
 SORTED_BYTES = 1 << 20
+# Most strings in a segment of text that repeats itself.
+JOINED_STARTS = 1000
+# Bytes that suffixes are first sorted by; only equal ones are compared further.
+SHORT = 16
 
 _FACTOR = 0x9E3779B97F4A7C15
 _inverse = pow(_FACTOR, -1, 1 << 64)
@@ -65,13 +71,19 @@ def _anchors(data: np.ndarray, span: int, anchor: int) -> tuple[np.ndarray, np.n
 
 
 def segments(text: bytes, span: int = SPAN, anchor: int = ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Key, first start and number of starts of each run of strings with one anchor."""
+    """Key, first start and number of starts of each segment: a run of strings with one key."""
     keys, firsts, counts = [], [], []
     for begin in range(0, len(text) - span + 1, CHUNK):
         data = np.frombuffer(text, np.uint8, min(len(text) - begin, CHUNK + span - 1), begin).astype(np.uint64)
         at, hashes = _anchors(data, span, anchor)
-        first = np.flatnonzero(np.diff(at, prepend=-1))
-        keys.append(hashes[at[first]].view(np.int64))
+        key = hashes[at]
+        run = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        length = np.diff(run, append=len(at))
+        many = at[run] != at[run + length - 1]
+        size = np.where(many, np.minimum(JOINED_STARTS, -(-length // 2)), length)
+        cuts = -(-length // size)
+        first = np.repeat(run, cuts) + np.repeat(size, cuts) * (np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts))
+        keys.append(key[first].view(np.int64))
         firsts.append(first + begin)
         counts.append(np.diff(first, append=len(at)))
     if not keys:
@@ -79,6 +91,20 @@ def segments(text: bytes, span: int = SPAN, anchor: int = ANCHOR) -> tuple[np.nd
     return np.concatenate(keys), np.concatenate(firsts), np.concatenate(counts)
 
 
+def _sort_directly(text: bytes, starts: np.ndarray, depth: int) -> np.ndarray:
+    """``starts`` of suffixes ordered by their first ``depth`` bytes, without a long key for each."""
+    places = sorted(starts.tolist(), key=lambda i: text[i : i + SHORT])
+    at = 0
+    while at < len(places):
+        end, head = at + 1, text[places[at] : places[at] + SHORT]
+        while end < len(places) and text.startswith(head, places[end]) and len(head) == SHORT:
+            end += 1
+        if end - at > 1:
+            places[at:end] = sorted(places[at:end], key=lambda i: text[i + SHORT : i + depth])
+        at = end
+    return np.array(places, np.int64)
+
+
 def suffix_order(text: bytes, depth: int = SPAN) -> np.ndarray:
     """Starts of all suffixes of ``text``, ordered by their first ``depth`` bytes at least.
 
@@ -93,7 +119,7 @@ def suffix_order(text: bytes, depth: int = SPAN) -> np.ndarray:
     step = np.append(np.sign(np.diff(data.astype(np.int16))), -1)  # the end is smaller than any byte
     after = np.minimum.accumulate(np.where(step != 0, np.arange(n), n)[::-1])[::-1]
     rising = step[after] > 0
-    direct = np.array(sorted(np.flatnonzero(rising).tolist(), key=lambda i: text[i : i + depth]), np.int64)
+    direct = _sort_directly(text, np.flatnonzero(rising), depth)
     direct_first = data[direct]
 
     induced: dict[int, list[np.ndarray]] = {int(data[-1]): [np.array([n - 1])]}

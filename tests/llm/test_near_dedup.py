@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from loanscope.llm.near_dedup import connected, drop_near_duplicates, find_near_duplicates
+from loanscope.llm.near_dedup import connected, drop_near_duplicates, far_limit, find_near_duplicates, shingles, signature
 
 
 def shingle_set(text, size):
@@ -81,3 +81,34 @@ def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame(list(zip(order, order[1:], strict=False)), "a bigint, b bigint")
     rows = connected(links).collect()
     assert len(rows) == 300 and {r.component for r in rows} == {0}
+
+
+def sketch(found):
+    return signature(found)[1].view(np.uint64)
+
+
+@pytest.mark.parametrize("size", [9, 45, 180, 900, 4500, 45_000])
+def test_sketches_keep_pairs_at_the_limit(size):
+    """Sets that share exactly 80 % of their union stay below the sketch limit."""
+    rng = np.random.default_rng(size)
+    for _ in range(60):
+        union = np.unique(rng.integers(0, 1 << 64, size * 10 // 9, np.uint64))
+        apart = rng.permutation(len(union))[: len(union) // 5]
+        of_a = rng.random(len(apart)) < rng.random()
+        a, b = np.delete(union, apart[of_a]), np.delete(union, apart[~of_a])
+        assert np.bitwise_count(sketch(a) ^ sketch(b)).sum() <= far_limit(len(a) + len(b), np)
+
+
+def test_sketches_tell_most_pairs_short_of_the_limit_apart():
+    """Of 600 made-up texts that are 73 % alike on average, less than half of the pairs need a full comparison."""
+    rng = random.Random(8)
+    base = [f"w{k}" for k in range(150)]
+    sets = [shingles(" ".join(edited(base, rng.choice((2, 3)), rng)).encode()) for _ in range(600)]
+    sketches = np.array([sketch(s) for s in sets])
+    sizes = np.array([len(s) for s in sets])
+    near = sum(
+        int((np.bitwise_count(sketches[i] ^ sketches[:i]).sum(axis=1) <= far_limit(sizes[i] + sizes[:i], np)).sum())
+        for i in range(1, 600)
+    )
+    alike = np.mean([len(np.intersect1d(a, b)) / len(np.union1d(a, b)) for a, b in zip(sets, sets[1:], strict=False)])
+    assert 0.68 < alike < 0.78 and near < 600 * 599 / 4, (alike, near)

@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from loanscope.llm import repeated_spans as rs
@@ -44,6 +45,15 @@ def test_removal_matches_plain_search(spark, odd_texts, monkeypatch, sorted_byte
     assert got == sorted(((i, *f) for (i, _), f in zip(rows, found, strict=True)), key=repr)
 
 
+def test_text_that_repeats_itself_makes_few_segments():
+    """Its segments hold little more than the text, and no key in them is single."""
+    for text in (b" " * 1_000_000, b"abcdefg" * 100_000, b" " * 402):
+        keys, firsts, counts = rs.segments(text)
+        assert firsts.tolist() == (np.cumsum(counts) - counts).tolist() and counts.sum() == len(text) - rs.SPAN + 1
+        assert counts.sum() + len(counts) * rs.SPAN < 1.5 * len(text) + 2 * rs.SPAN
+        assert min(Counter(keys.tolist()).values()) > 1
+
+
 def test_kept_text_is_whole_where_nothing_repeats(spark):
     texts = {1: "é" + "".join(map(str, range(300))), 2: "short", 3: None, None: "no id"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
