@@ -178,7 +178,13 @@ def identify_languages(docs: DataFrame, model: dict) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: dict) -> DataFrame:
-    """``docs`` without those whose language can't be told, all columns untouched."""
+    """``docs`` without those whose language can't be told, all columns untouched.
+
+    These are null texts and texts without a letter. If no language could be learned,
+    nothing can be told of any document, and all of them stay.
+    """
+    if not model["langs"]:
+        return docs
     predict = _predictions(docs, model)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from loanscope.llm.language import UNKNOWN, held_out_languages, keep_identified, learn_languages
 from loanscope.llm.quality_model import held_out_quality
 from loanscope.llm.text import read_corpus_table
@@ -35,3 +37,8 @@ def test_odd_rows(spark, odd_docs, odd_texts, no_docs, sf_small):
     kept = keep_identified(odd_docs, model)
     want = sum(any(c.isalpha() for c in t or "") for _, t in odd_texts)
     assert kept.columns == odd_docs.columns and kept.count() == want
+
+
+def test_all_documents_stay_when_no_language_is_known(odd_docs, odd_texts):
+    unmarked = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    assert keep_identified(unmarked, learn_languages(unmarked)).count() == len(odd_texts)
