@@ -2,8 +2,11 @@
 
 ``data_dir`` is a folder holding the raw tables as ``<name>.parquet``. Each
 function reads what it needs with the fixed schemas, derives the current views
-(book, borrowers, partners) and returns the report lazily; nothing runs until
-the caller writes or collects the result.
+(book, borrowers, partners) and returns the report. Some reports run Spark jobs
+first, to store what they use more than once.
+
+Jobs that write tables also take ``out_dir``. Run again with the same folder, they go on
+from what is there; without one, they start in a new folder of the session's working folder.
 """
 
 from __future__ import annotations
@@ -239,9 +242,11 @@ def customers_without_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.customers_without_loans(b.borrowers, b.raw.loans)
 
 
-def customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 borrower history with validity intervals, merged from the versioned extract."""
-    return cust.merge_customer_history(None, RawTables(spark, data_dir).customers)
+def customer_history_scd2(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Type-2 borrower history: the versioned extract merged into the history published in ``out_dir``."""
+    folder = out_dir or work_dir(spark, "customer_history")
+    merged = cust.merge_customer_history(read_published(spark, folder), RawTables(spark, data_dir).customers)
+    return spark.read.parquet(publish(merged, folder))
 
 
 # Partner institutions
@@ -355,9 +360,9 @@ def run_apply_loan_status_feed(spark: SparkSession, data_dir: str, out_dir: str)
     return read_published(spark, os.path.join(out_dir, "loan_status"))
 
 
-def apply_loan_status_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_loan_status_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each current loan's status after the change feed, published under the working folder."""
-    return run_apply_loan_status_feed(spark, data_dir, work_dir(spark, "apply_loan_status_feed"))
+    return run_apply_loan_status_feed(spark, data_dir, out_dir or work_dir(spark, "apply_loan_status_feed"))
 
 
 def customer_profile_at_loan_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,19 +395,19 @@ def customer_profile_at_loan_snapshot(spark: SparkSession, data_dir: str) -> Dat
 # Ingestion and data quality
 
 
-def ingest_loan_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_loan_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the current loan table (one row per loan) under the working folder."""
-    return ingest.ingest_loan_snapshot(spark, data_dir, work_dir(spark, "ingest_loan_snapshot"))
+    return ingest.ingest_loan_snapshot(spark, data_dir, out_dir or work_dir(spark, "ingest_loan_snapshot"))
 
 
-def ingest_customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_customer_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the current borrower table under the working folder."""
-    return ingest.ingest_customer_snapshot(spark, data_dir, work_dir(spark, "ingest_customer_snapshot"))
+    return ingest.ingest_customer_snapshot(spark, data_dir, out_dir or work_dir(spark, "ingest_customer_snapshot"))
 
 
-def ingest_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_institutions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the partner table under the working folder."""
-    return ingest.ingest_institutions(spark, data_dir, work_dir(spark, "ingest_institutions"))
+    return ingest.ingest_institutions(spark, data_dir, out_dir or work_dir(spark, "ingest_institutions"))
 
 
 def build_geography_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,9 +426,9 @@ def run_quarantine_invalid_loans(spark: SparkSession, data_dir: str, out_dir: st
     return read_published(spark, os.path.join(out_dir, "quarantine"))
 
 
-def quarantine_invalid_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_invalid_loans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw loan rows failing validation, each with the first rule broken."""
-    return run_quarantine_invalid_loans(spark, data_dir, work_dir(spark, "quarantine_invalid_loans"))
+    return run_quarantine_invalid_loans(spark, data_dir, out_dir or work_dir(spark, "quarantine_invalid_loans"))
 
 
 def loan_data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -494,8 +499,8 @@ def audit_sample_per_institution(spark: SparkSession, data_dir: str) -> DataFram
 # Streaming jobs, run over the table files of ``data_dir`` until drained
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = work_dir(spark, name)
+def _stream_dirs(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:
+    base = out_dir or work_dir(spark, name)
     return os.path.join(base, "out"), os.path.join(base, "checkpoint")
 
 
@@ -505,30 +510,30 @@ def _drain(query) -> None:
         raise query.exception()
 
 
-def stream_loan_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_loan_snapshot_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the loan snapshot file into the current loan table; return the table."""
-    out, ckpt = _stream_dirs(spark, "stream_loan_snapshot_ingest")
+    out, ckpt = _stream_dirs(spark, "stream_loan_snapshot_ingest", out_dir)
     _drain(streams.run_loan_snapshot_ingest(spark, data_dir, out, ckpt, file_glob="loans.parquet"))
     return streams.snapshot_ingest_result(spark, out)
 
 
-def stream_loan_status_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_loan_status_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the change feed into each loan's latest status; return the table."""
-    out, ckpt = _stream_dirs(spark, "stream_loan_status_feed")
+    out, ckpt = _stream_dirs(spark, "stream_loan_status_feed", out_dir)
     _drain(streams.run_loan_status_feed(spark, data_dir, out, ckpt, file_glob="loan_status_events.parquet"))
     return streams.loan_status_feed_result(spark, out)
 
 
-def stream_status_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_status_event_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the change feed into distinct-event counts per day and status."""
-    out, ckpt = _stream_dirs(spark, "stream_status_event_counts")
+    out, ckpt = _stream_dirs(spark, "stream_status_event_counts", out_dir)
     _drain(streams.run_status_event_counts(spark, data_dir, out, ckpt, file_glob="loan_status_events.parquet"))
     return streams.status_event_counts_result(spark, out)
 
 
-def stream_late_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_event_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the change feed, quarantining events that arrive more than a day late."""
-    out, ckpt = _stream_dirs(spark, "stream_late_event_quarantine")
+    out, ckpt = _stream_dirs(spark, "stream_late_event_quarantine", out_dir)
     _drain(streams.run_late_event_quarantine(spark, data_dir, out, ckpt, file_glob="loan_status_events.parquet"))
     return streams.late_event_quarantine_result(spark, out)
 
@@ -552,9 +557,9 @@ def loan_partner_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("loan_id", "institution_name").checkpoint()
 
 
-def stream_city_default_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_city_default_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the change feed into new defaults per borrower city and day."""
-    out, ckpt = _stream_dirs(spark, "stream_city_default_alerts")
+    out, ckpt = _stream_dirs(spark, "stream_city_default_alerts", out_dir)
     lookup = loan_city_lookup(spark, data_dir)
     _drain(
         streams.run_city_default_alerts(spark, data_dir, lookup, out, ckpt, file_glob="loan_status_events.parquet")
@@ -562,9 +567,9 @@ def stream_city_default_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.city_default_alerts_result(spark, out)
 
 
-def stream_institution_default_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_institution_default_watch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the change feed into defaulted loans per partner name."""
-    out, ckpt = _stream_dirs(spark, "stream_institution_default_watch")
+    out, ckpt = _stream_dirs(spark, "stream_institution_default_watch", out_dir)
     lookup = loan_partner_lookup(spark, data_dir)
     _drain(
         streams.run_institution_default_watch(
@@ -574,9 +579,9 @@ def stream_institution_default_watch(spark: SparkSession, data_dir: str) -> Data
     return streams.institution_default_watch_result(spark, out)
 
 
-def run_all_risk_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_all_risk_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the twenty risk reports under the working folder; return the manifest."""
-    return runner.run_all_risk_reports(spark, data_dir, work_dir(spark, "run_all_risk_reports"))
+    return runner.run_all_risk_reports(spark, data_dir, out_dir or work_dir(spark, "run_all_risk_reports"))
 
 
 # Learned views
@@ -680,9 +685,9 @@ def run_publish_loan_risk_mart(spark: SparkSession, data_dir: str, out_dir: str)
     return read_published(spark, out_dir)
 
 
-def publish_loan_risk_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_loan_risk_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One wide row per current loan, published under the working folder."""
-    return run_publish_loan_risk_mart(spark, data_dir, work_dir(spark, "loan_risk_mart"))
+    return run_publish_loan_risk_mart(spark, data_dir, out_dir or work_dir(spark, "loan_risk_mart"))
 
 
 # Totals kept current
