@@ -127,7 +127,7 @@ def test_native_probability_equals_the_logistic_formula(spark):
     rows = [(Vectors.dense([float(i % 7), float((i * 3) % 5) - 2.0]), float(i % 7 > 3 or i % 11 == 0)) for i in range(80)]
     df = spark.createDataFrame(rows, ["features", "label"])
     fitted = LogisticRegression(maxIter=50, regParam=0.01).fit(df)
-    got = [r[0] for r in df.select(models._probability(fitted, F.col("features"))).collect()]
+    got = [r[0] for r in df.select(models.probability(fitted, F.col("features"))).collect()]
     w, b = fitted.coefficients.toArray(), fitted.intercept
     want = [1.0 / (1.0 + np.exp(-(float(np.dot(w, v.toArray())) + b))) for v, _ in rows]
     assert np.allclose(got, want, rtol=0, atol=1e-12)
