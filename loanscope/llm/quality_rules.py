@@ -1,17 +1,19 @@
 """Quality rules: does a document's make-up diverge from that of its language?
 
 Two histograms describe a document: how its characters fall into classes, and
-how often the commonest words of the known languages occur in it. Each language
-has the same histograms, averaged over its documents. A document is compared
-with every language by the Jensen-Shannon distance, and it fails if it is far
-from all of them. Short documents have unsteady histograms, so each comparison
-starts at a least number of words. Plain counting rules (too short, too
-repetitive) come first. Everything is a DataFrame expression.
+how often the commonest words of the corpus's languages occur in it. Each language
+with enough documents has the same histograms, averaged over them; its commonest
+words are counted in all of its documents. A document is compared with every
+language by the Jensen-Shannon distance, and it fails if it is far from all of
+them. Short documents have unsteady histograms, so each comparison starts at a
+least number of words. Plain counting rules (too short, too repetitive) come
+first. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,22 +21,20 @@ from pyspark.sql import functions as F
 from loanscope.llm.text import WORD, text_or_empty
 from loanscope.session import checkpoint_root
 
-LANGUAGES = ("de", "en", "es", "fr")
-
-# Common words of German, English, Spanish and French.
-COMMON_WORDS = "der die und in den von the of and to a is de la que el y los le et les des une un".split()
+# A language is a reference if ``lang`` gives it to this many documents and to one in a thousand
+# of all those with a language, so there are at most a thousand references.
+LANGUAGE_DOCS, LANGUAGE_SHARE = 30, 0.001
+# Share of a language's words from which a word is a common one: at most a hundred words each.
+COMMON_SHARE = 0.01
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # Least words before a histogram is judged, and the largest distance that passes. Short texts
 # stray further by chance, so a distance may exceed its limit by SLACK over the number of words.
 CLASS_LEAST, CLASS_DISTANCE = 50, 0.125
-COMMON_LEAST, COMMON_DISTANCE = 150, 0.17
+COMMON_LEAST, COMMON_DISTANCE = 50, 0.17
 SLACK = 10.0
 
-# One character stands for each common word while they are counted.
-_CODES = "".join(chr(0x100 + i) for i in range(len(COMMON_WORDS)))
-
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once."""
@@ -64,21 +64,47 @@ def _repeated_words(words: Column) -> Column:
     return _let(in_order, covered)
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """Counts and histograms of every document: the base counts, ``classes`` and ``common``."""
+def reference_languages(docs: DataFrame) -> list[str]:
+    """Languages with enough documents to judge others by."""
+    by_lang = docs.filter(F.col("lang").isNotNull()).groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    all_docs = by_lang.agg(F.sum("n").alias("all"))
+    enough = by_lang.join(all_docs, (F.col("n") >= LANGUAGE_DOCS) & (F.col("n") >= LANGUAGE_SHARE * F.col("all")))
+    return sorted(r.lang for r in enough.select("lang").collect())
+
+
+def common_words(docs: DataFrame, languages: list[str]) -> list[str]:
+    """Words that make up at least ``COMMON_SHARE`` of the words of one of ``languages``."""
+    words = F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    counted = (
+        docs.filter(F.col("lang").isin(languages))
+        .select("lang", words.alias("word"))
+        .groupBy("lang", "word")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()
+    )
+    totals = {r.lang: r.n for r in counted.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    often = [(F.col("lang") == lang) & (F.col("n") >= COMMON_SHARE * n) for lang, n in totals.items()]
+    found = counted.filter(reduce(Column.__or__, often, F.lit(False))).select("word").distinct()
+    return sorted(r.word for r in found.collect())
+
+
+def measure(docs: DataFrame, common: list[str]) -> DataFrame:
+    """Counts and histograms of every document: the base counts, ``classes`` and ``common``.
+
+    ``common`` counts the words of the list of that name in order, then all others.
+    """
+    # One character stands for each common word while they are counted.
+    signs = [chr(0x100 + i) for i in range(len(common))]
     text = F.col("_text")
     split = docs.select("doc_id", "lang", text_or_empty().alias("_text")).select(
         "*", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("_words")
     )
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    common = F.array(*[F.lit(w) for w in COMMON_WORDS])
-    codes = F.array_join(
-        F.transform(
-            "_words", lambda w: F.substr(F.lit(_CODES), F.array_position(common, w).cast("int"), F.lit(1))
-        ),
-        "",
+    listed = F.array(*[F.lit(w) for w in common]).cast("array<string>")
+    codes = F.transform(
+        F.filter("_words", lambda w: w.isin(common)),
+        lambda w: F.substr(F.lit("".join(signs)), F.array_position(listed, w).cast("int"), F.lit(1)),
     )
-    coded = F.when(F.size("_words") > 0, codes).otherwise(F.lit(""))
     counted = split.select(
         "doc_id",
         "lang",
@@ -90,7 +116,7 @@ def measure(docs: DataFrame) -> DataFrame:
         _removed(text, r"\p{Lu}+").alias("_upper"),
         _removed(text, r"\p{N}+").alias("_digits"),
         _removed(text, r"[.,;:'\"?()\-]+").alias("_marks"),
-        coded.alias("_codes"),
+        F.array_join(codes, "").alias("_codes"),
     )
     other = F.col("word_chars") - F.col("_upper") - F.col("_digits") - F.col("_marks") - F.col("n_symbols")
     return counted.select(
@@ -103,7 +129,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_repeat_words",
         F.array("_upper", "_digits", "_marks", "n_symbols", other).alias("classes"),
         F.array(
-            *[(F.length("_codes") - F.length(F.replace("_codes", F.lit(c), F.lit("")))) for c in _CODES],
+            *[(F.length("_codes") - F.length(F.replace("_codes", F.lit(c), F.lit("")))) for c in signs],
             F.col("n_words") - F.length("_codes"),
         ).alias("common"),
     )
@@ -128,25 +154,28 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """One row per document: counts, distances, ``base_failed`` and ``kept``.
 
     ``class_distance`` and ``common_distance`` are those to the nearest language.
-    Documents with too few words for a comparison pass it, and all pass when no
-    document has one of ``LANGUAGES``. A null text has no words and fails.
+    Documents with too few words for a comparison pass it. So do those whose
+    ``lang`` has too few documents to be a reference, and all if there is no
+    reference. A null text has no words and fails.
     Repeated rows are judged alike; an empty table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
+    languages = reference_languages(docs)
+    common = common_words(docs, languages)
     shares = (
-        measure(docs)
+        measure(docs, common)
         .withColumns({"base_failed": failed, "classes": _shares(F.col("classes")), "common": _shares(F.col("common"))})
         .checkpoint()
     )
     mean = lambda column, bins: F.array(*[F.avg(F.col(column)[i]) for i in range(bins)]).alias(column)
     references = (
-        shares.filter(F.col("lang").isin(*LANGUAGES) & ~F.col("base_failed"))
+        shares.filter(F.col("lang").isin(languages) & ~F.col("base_failed"))
         .groupBy("lang")
-        .agg(mean("classes", 5), mean("common", len(COMMON_WORDS) + 1))
-        .collect()  # a row per language of LANGUAGES
+        .agg(mean("classes", 5), mean("common", len(common) + 1))
+        .collect()  # a row per reference language
     )
 
     def nearest(column: str) -> Column:
@@ -160,6 +189,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     like = ((F.col("n_words") < CLASS_LEAST) | (F.col("class_distance") <= CLASS_DISTANCE + excess)) & (
         (F.col("n_words") < COMMON_LEAST) | (F.col("common_distance") <= COMMON_DISTANCE + excess)
     )
+    unknown = F.col("lang").isNotNull() & ~F.col("lang").isin(languages)
     return near.select(
         "doc_id",
         "n_words",
@@ -168,7 +198,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         "n_dup_lines",
         "n_repeat_words",
         "base_failed",
-        (~F.col("base_failed") & like).alias("kept"),
+        (~F.col("base_failed") & (unknown | like)).alias("kept"),
         "class_distance",
         "common_distance",
     )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
-from loanscope.llm.quality_rules import judge_quality
+import pytest
+
+from loanscope.llm.quality_rules import common_words, judge_quality, reference_languages
 
 
 def counts(text):
@@ -47,5 +50,59 @@ def test_prose_is_kept_and_junk_is_not(spark):
     assert kept == set(range(1, 30))
 
 
+def shares(counts):
+    return [n / sum(counts) for n in counts]
+
+
+def distance(p, q):
+    half = [(a + b) / 2 for a, b in zip(p, q, strict=True)]
+    terms = [x * math.log2(x / m) for side in (p, q) for x, m in zip(side, half, strict=True) if x > 0]
+    return math.sqrt(max(0.0, sum(terms) / 2))
+
+
+def histograms(text, common):
+    """Shares of character classes and of common words, the last bin of each being the rest."""
+    words = text.split()
+    classes = [
+        sum(c.isupper() for c in text),
+        sum(c.isdigit() for c in text),
+        sum(c in ".,;:'\"?()-" for c in text),
+        sum(c in "#*$%&|<>" for c in text),
+    ]
+    listed = [words.count(w) for w in common]
+    return (
+        shares([*classes, sum(map(len, words)) - sum(classes)]),
+        shares([*listed, len(words) - sum(listed)]),
+    )
+
+
+def test_distances_match_plain_python(spark):
+    # Made-up texts of two languages: two frequent words each, and rare ones that differ from text to text.
+    def text(i, often):
+        rare = [f"{often[0]}{i}x{j}" for j in range(60)]
+        return " ".join(w for j, r in enumerate(rare) for w in (r.title(), often[(i + j) % 2], "a-b," * (j % 3 == 0)) if w)
+
+    said = {"xx": ("ab", "cd"), "yy": ("ef", "gh")}
+    rows = [(n * 100 + i, text(i, often), lang) for n, (lang, often) in enumerate(said.items()) for i in range(30 + n)]
+    rows += [(900, "zebra apple ab the fox " + text(7, ("new", "old")), None), (901, text(8, ("new", "old")), "zz")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+
+    assert reference_languages(docs) == ["xx", "yy"]
+    common = common_words(docs, ["xx", "yy"])
+    assert common == ["a-b,", "ab", "cd", "ef", "gh"]
+
+    made = {i: histograms(t, common) for i, t, _ in rows}
+    means = [
+        [[sum(x) / len(x) for x in zip(*(made[i][k] for i, _, of in rows if of == lang), strict=True)] for k in (0, 1)]
+        for lang in said
+    ]
+    got = {r.doc_id: r for r in judge_quality(docs).collect()}
+    for i, found in made.items():
+        nearest = [min(distance(found[k], mean[k]) for mean in means) for k in (0, 1)]
+        assert [got[i].class_distance, got[i].common_distance] == pytest.approx(nearest, abs=1e-6)
+    assert not got[900].kept  # of no known language, and not marked as of another
+    assert got[901].kept  # a language with too few documents to compare with
+
+
 def test_empty_table(no_docs):
     assert judge_quality(no_docs).count() == 0
