@@ -44,7 +44,8 @@ def reply_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     ``messages`` has ``tree, node, parent, score``; ``node`` is unique, and a
     parent that is null or missing makes its child a root. There is one row per
     message of a chosen path, ``height`` counted from the leaf. Branches with
-    equal scores rank by leaf.
+    equal scores rank by leaf. Messages that reply to each other in a circle, and
+    replies to those, have no root and so are on no path.
     """
     checkpoint_root(messages.sparkSession)
     links = messages.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).alias("gain"))
@@ -54,13 +55,16 @@ def reply_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         .select("tree", "node", F.when(F.col("_known"), F.col("parent")).alias("up"), "gain")
         .checkpoint()
     )
-    jumps, rooted = [], []
+    jumps, rooted, before = [], [], None
     while True:  # after turn k, ``up`` is 2**k messages above ``node`` and ``gain`` sums those between
         # Messages whose jump has passed the root are settled and take no further part but as targets.
         rooted.append(jump.filter(F.col("up").isNull()))
         reach = jump.filter(F.col("up").isNotNull())
-        if reach.isEmpty():
+        # Each turn settles at least the nearest message below a root. If none was, only circles are left.
+        left = reach.count()
+        if left in (0, before):
             break
+        before = left
         jumps.append(reach.select("node", "up"))
         above = reduce(DataFrame.unionByName, rooted, reach).select(
             F.col("node").alias("up"), F.col("up").alias("_up"), F.col("gain").alias("_gain")

@@ -52,6 +52,13 @@ def test_best_branches_of_a_tree(spark):
         assert {(r.tree, "".join(t.text for t in r.turns)) for r in rows} == want
 
 
+def test_replies_in_a_circle_have_no_path(spark):
+    tree = [(1, 1, None), (1, 2, 1), (1, 3, 2), (2, 10, 12), (2, 11, 10), (2, 12, 11), (2, 13, 12), (3, 20, 20), (3, 21, None)]
+    messages = spark.createDataFrame(tree, "tree int, node int, parent int").selectExpr("*", "1D AS score")
+    got = {(r.tree, r.node, r.height) for r in reply_paths(messages, 9).collect()}
+    assert got == {(1, 1, 2), (1, 2, 1), (1, 3, 0), (3, 21, 0)}
+
+
 def test_empty_table(spark):
     rows = spark.createDataFrame([], "conv_id int, turn int, role string, text string")
     assert conversation_digests(format_conversations(rows)).count() == 0
