@@ -6,7 +6,9 @@ if the model knows any of them, else by those of three, and so on. The language
 with the largest sum over a document's words is predicted.
 
 The model is learned from documents whose language is given, and has a fixed
-greatest size: the commonest words and n-grams of a bounded sample.
+greatest size: the commonest words and n-grams of a bounded sample. Documents,
+words and n-grams are shared out evenly among the languages, so that a large
+language takes no room from a small one.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanscope.llm.text import id_bucket, text_slices
@@ -52,14 +54,19 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_languages(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> dict:
     """Term counts per language from documents with a text and a ``lang``.
 
-    If there are more than ``training_docs`` of them, about that many are drawn,
-    evenly by a hash of the id. The result has ``langs`` and, for words and for
+    Each language may give an equal part of ``training_docs``. If it has more, about
+    that many are drawn by a hash of the id. Of more than ``training_docs`` languages
+    the largest are learned. The result has ``langs`` and, for words and for
     n-grams (with a blank at each end of a word), their counts in each language.
     """
     checkpoint_root(docs.sparkSession)
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
-    share = min(1.0, training_docs / max(1, known.select("lang").count()))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 30)) < int(share * (1 << 30))
+    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(training_docs).collect()
+    if not sizes:
+        return {"words": {}, "ngrams": {}, "langs": []}
+    part = training_docs / len(sizes)
+    chances = F.create_map(*[F.lit(x) for lang, n in sizes for x in (lang, min(1.0, part / n))])
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 30)) < chances[F.col("lang")] * (1 << 30)
     words = (
         known.filter(draw)
         .mapInArrow(_count_words, "lang string, term string, n bigint")
@@ -79,10 +86,11 @@ def learn_languages(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> dict
 
     def commonest(terms: DataFrame, most: int) -> dict[str, dict[str, int]]:
         by_lang = terms.groupBy("term", "lang").agg(F.sum("n").alias("n"))
-        ranked = by_lang.groupBy("term").agg(
-            F.sum("n").alias("all"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by")
+        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "term"))
+        ranked = by_lang.withColumn("place", place).groupBy("term").agg(
+            F.min("place").alias("best"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by")
         )
-        return {r.term: r.by for r in ranked.orderBy(F.desc("all"), "term").limit(most).collect()}
+        return {r.term: r.by for r in ranked.orderBy("best", "term").limit(most).collect()}
 
     model = {"words": commonest(words, MODEL_WORDS), "ngrams": commonest(ngrams, MODEL_NGRAMS)}
     return model | {"langs": sorted({lang for by in model["words"].values() for lang in by})}
@@ -181,7 +189,8 @@ def keep_identified(docs: DataFrame, model: dict) -> DataFrame:
     """``docs`` without those whose language can't be told, all columns untouched.
 
     These are null texts and texts without a letter. If no language could be learned,
-    nothing can be told of any document, and all of them stay.
+    nothing can be told of any document, and all of them stay. Repeated rows stay or
+    go together; an empty table gives an empty result.
     """
     if not model["langs"]:
         return docs

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from loanscope.llm.language import UNKNOWN, held_out_languages, keep_identified, learn_languages
+from loanscope.llm.language import UNKNOWN, held_out_languages, identify_languages, keep_identified, learn_languages
 from loanscope.llm.quality_model import held_out_quality
 from loanscope.llm.text import read_corpus_table
 
@@ -39,6 +39,15 @@ def test_odd_rows(spark, odd_docs, odd_texts, no_docs, sf_small):
     assert kept.columns == odd_docs.columns and kept.count() == want
 
 
+def test_small_language_is_learned_beside_a_large_one(spark):
+    # Made-up words: 3,000 texts of one language, each with words of its own, and 3 of another.
+    large = spark.range(3000).selectExpr("id AS doc_id", "concat_ws(' ', 'the', 'of', translate(sha2(string(id), 512), '0123456789', ' ghijk lmn')) AS text", "'aa' AS lang")
+    small = spark.range(3).selectExpr("-1 - id AS doc_id", "'kuusi vuotta yöllä hyvää' AS text", "'bb' AS lang")
+    model = learn_languages(large.unionByName(small), training_docs=300)
+    asked = spark.createDataFrame([(1, "vuotta hyvää"), (2, "yöllä kuusia"), (3, "the of the")], "doc_id bigint, text string")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(asked, model).collect()} == {1: "bb", 2: "bb", 3: "aa"}
+
+
 def test_all_documents_stay_when_no_language_is_known(odd_docs, odd_texts):
     unmarked = odd_docs.withColumn("lang", F.lit(None).cast("string"))
     assert keep_identified(unmarked, learn_languages(unmarked)).count() == len(odd_texts)
