@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanscope.llm.skew import join_results
-from loanscope.llm.text import ascii_lower, text_or_empty
+from loanscope.llm.text import ascii_lower, text_or_empty, unused_name
 from loanscope.session import checkpoint_root
 
 SALTS = 32
@@ -72,15 +72,17 @@ def drop_exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """``docs`` with one row per distinct text, all columns untouched.
 
     The winners' texts are compared by digest with the documents' own, and rows
-    that repeat an id and a text are reduced to one.
+    that repeat an id and a text are reduced to one. Null and empty texts are one
+    text, of which one document stays. An empty table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
     groups = duplicate_groups(docs, salts).checkpoint()
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    keyed = docs.withColumn("_dedup_sha", F.sha2(ascii_lower(text_or_empty()), 256)).withColumn("_dedup_id", key)
+    names = [unused_name(docs, "dedup_sha"), unused_name(docs, "dedup_id")]
+    keyed = docs.withColumns(dict(zip(names, (F.sha2(ascii_lower(text_or_empty()), 256), key), strict=True)))
     winners = groups.select(
-        F.col("text_sha256").alias("_dedup_sha"), F.coalesce(F.col("keep_id").cast("string"), F.lit("")).alias("_dedup_id")
+        F.col("text_sha256").alias(names[0]), F.coalesce(F.col("keep_id").cast("string"), F.lit("")).alias(names[1])
     )
     # Both steps need the same placement of rows, so the texts are shuffled once.
-    kept = keyed.join(winners, ["_dedup_sha", "_dedup_id"], "left_semi").dropDuplicates(["_dedup_sha", "_dedup_id"])
+    kept = keyed.join(winners, names, "left_semi").dropDuplicates(names)
     return kept.select(*docs.columns)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanscope.llm.text import count_words, text_or_empty
+from loanscope.llm.text import count_words, text_or_empty, unused_name
 from loanscope.operators.ranking import ranked_within
 from loanscope.session import checkpoint_root
 
@@ -76,9 +76,14 @@ def mix_sources(
     volume: float = VOLUME,
     passes: int = MOST_PASSES,
     seed: int = 17,
+    quality: Column | None = None,
 ) -> DataFrame:
     """One row per document: ``doc_id, size, source_size, target, taken``.
 
+    ``quality`` is the sampling weight of a document, an expression of the columns
+    of ``docs`` such as a classifier's score; by default ``quality_weight`` of the
+    text. Weights that are null or not positive count as very small.
+
     ``size`` counts the document's words (0 for a null text), ``taken`` the words
     that the mix takes from it, repeats counted: whole passes times the size, plus
     the size if the sample holds it, plus a part of the one document on which the
@@ -88,9 +93,10 @@ def mix_sources(
     spark = docs.sparkSession
     checkpoint_root(spark)
     text = text_or_empty()
+    weight = quality_weight(text) if quality is None else F.greatest(F.coalesce(quality, F.lit(0.0)), F.lit(1e-6))
     u = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", text), F.lit(1 << 52)) + F.lit(0.5)) / float(1 << 52)
     sized = docs.select(
-        "doc_id", "source", count_words(text).alias("size"), (-F.log(u) / quality_weight(text)).alias("_key")
+        "doc_id", "source", count_words(text).alias("size"), (-F.log(u) / weight).alias("_key")
     ).checkpoint()
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_docs"))
     largest = sources.agg(F.max("_docs")).first()[0] or 0
@@ -126,11 +132,14 @@ def draw_mix(docs: DataFrame, **options) -> DataFrame:
     """``docs`` as the mix takes them: left out, once or repeated, all columns untouched.
 
     A document of which the mix takes a part counts as whole from one half on.
-    Rows that share an id are taken as often as the one taken most.
+    Rows that share an id are taken as often as the one taken most, those without
+    an id included. Texts without words, null ones included, add nothing to the mix
+    and are left out. An empty table gives an empty result.
     """
+    id_name, times_name = unused_name(docs, "mix_id"), unused_name(docs, "mix_times")
     size = F.greatest("size", F.lit(1))
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_mix_id")
-    times = mix_sources(docs, **options).groupBy(key).agg(F.max(F.floor(F.col("taken") / size + 0.5)).alias("_mix_times"))
-    drawn = docs.withColumn("_mix_id", key).join(times.filter(F.col("_mix_times") > 0), "_mix_id")
-    repeated = F.explode(F.array_repeat(F.lit(1), F.col("_mix_times").cast("int"))).alias("_mix_copy")
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias(id_name)
+    times = mix_sources(docs, **options).groupBy(key).agg(F.max(F.floor(F.col("taken") / size + 0.5)).alias(times_name))
+    drawn = docs.withColumn(id_name, key).join(times.filter(F.col(times_name) > 0), id_name)
+    repeated = F.explode(F.array_repeat(F.lit(1), F.col(times_name).cast("int"))).alias(unused_name(docs, "mix_copy"))
     return drawn.select(*docs.columns, repeated).select(*docs.columns)

@@ -355,6 +355,10 @@ def find_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFra
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` with one document of each component, all columns untouched."""
+    """``docs`` with one document of each component, all columns untouched.
+
+    Texts without words (null, empty or blank) and documents without an id all stay.
+    Rows that repeat an id stay or go together. An empty table gives an empty result.
+    """
     dropped = find_near_duplicates(docs, words).filter(~F.col("kept")).select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti")
