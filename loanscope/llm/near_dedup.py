@@ -314,8 +314,10 @@ def find_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFra
     # ``left`` counts a set's shingles from this one on: the most that it can share with a
     # set whose first common shingle this is.
     rare = rarest_shingles(texts.join(open_, "node", "left_semi"), words)
-    rare = rare.select("node", "n", F.posexplode("rare").alias("at", "rare"))
-    keyed = rare.select("node", "n", "rare", (F.col("n") - F.col("at")).alias("left")).distinct().join(open_, "node").checkpoint()
+    rare = rare.select("node", "n", F.col("rare").alias("all"), F.posexplode("rare").alias("at", "rare"))
+    before = [F.get("all", F.col("at") - k).alias(f"before{k}") for k in (1, 2)]
+    rare = rare.select("node", "n", "rare", (F.col("n") - F.col("at")).alias("left"), *before)
+    keyed = rare.distinct().join(open_, "node").checkpoint()
 
     # For each shingle, what is outside its largest component meets all the others.
     parts = keyed.groupBy("rare", "component").agg(F.count(F.lit(1)).alias("part"))
@@ -325,12 +327,17 @@ def find_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFra
     several = (
         keyed.join(most.filter(F.col("parts") > 1), "rare")
         .join(sketches.drop("n"), "node")
-        .select("rare", "node", "n", "left", "component", "main", "sketch")
+        .select("rare", "node", "n", "left", "before1", "before2", "component", "main", "sketch")
         .checkpoint()
     )
     strays = several.filter(F.col("component") != F.col("main")).drop("main").alias("x")
+    # Two strays meet once, not once from either side. A pair that shares one of the shingles
+    # just before this one has met there already, where it could share more.
+    once = (F.col("y.component") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))
+    steps = (("before1", "before1"), ("before1", "before2"), ("before2", "before1"), ("before2", "before2"))
+    met_before = reduce(lambda p, q: p | q, [F.col(f"x.{i}").eqNullSafe(F.col(f"y.{j}")) & F.col(f"x.{i}").isNotNull() for i, j in steps])
     enough = (100 + SIMILAR_PERCENT) * F.least("x.left", "y.left") >= SIMILAR_PERCENT * (F.col("x.n") + F.col("y.n"))
-    may_link = (F.col("x.component") != F.col("y.component")) & enough & ~_far_apart("x.sketch", "y.sketch", F.col("x.n") + F.col("y.n"))
+    may_link = (F.col("x.component") != F.col("y.component")) & once & enough & ~met_before & ~_far_apart("x.sketch", "y.sketch", F.col("x.n") + F.col("y.n"))
     met = strays.join(several.alias("y"), (F.col("x.rare") == F.col("y.rare")) & may_link)
     more = met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     late = confirmed(more).checkpoint()
