@@ -19,7 +19,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -196,11 +195,14 @@ def keep_identified(docs: DataFrame, model: dict) -> DataFrame:
         return docs
     predict = _predictions(docs, model)
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, found in predict(batches):
-            yield batch.filter(pc.not_equal(pa.array([f[0] for f in found]), UNKNOWN))
+    # Only the texts go to the workers, and only the languages come back.
+    @F.arrow_udf("string")
+    def language(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in columns:
+            slices = predict([pa.RecordBatch.from_arrays([texts], ["text"])])
+            yield pa.array([lang for _, found in slices for lang, _ in found], pa.string())
 
-    return docs.mapInArrow(rows, docs.schema)
+    return docs.filter(language("text") != UNKNOWN)
 
 
 def held_out_languages(docs: DataFrame, folds: int = 3) -> DataFrame:
