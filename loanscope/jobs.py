@@ -29,7 +29,7 @@ from loanscope.operators.joins import city_geography, sized_broadcast
 from loanscope.operators.measures import sum_measures
 from loanscope.plans import customers as cust
 from loanscope.plans import distribution as dist
-from loanscope.plans import arrears, early_warning, feed, forecast, history, interventions, mart, models, partner_risk, quality, reserves
+from loanscope.plans import arrears, early_warning, feed, forecast, history, interventions, mart, models, partner_risk, quality, rate_change, reserves
 from loanscope.plans import geography as geo
 from loanscope.plans import institutions as inst
 from loanscope.plans import portfolio as port
@@ -538,6 +538,13 @@ def stream_late_event_quarantine(spark: SparkSession, data_dir: str, out_dir: st
     return streams.late_event_quarantine_result(spark, out)
 
 
+def stalled_overdue_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the change feed into alerts for loans that stay Overdue for 30 days without another event."""
+    out, ckpt = _stream_dirs(spark, "stalled_overdue_alerts", out_dir)
+    _drain(streams.run_stalled_overdue_alerts(spark, data_dir, out, ckpt, file_glob="loan_status_events.parquet"))
+    return streams.stalled_overdue_alerts_result(spark, out)
+
+
 def loan_city_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """loan_id -> borrower city_name for current loans, materialised for stream joins."""
     raw = RawTables(spark, data_dir)
@@ -740,3 +747,9 @@ def partner_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def overdue_days_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days that each loan spent Overdue in each month."""
     return arrears.overdue_days_by_month(RawTables(spark, data_dir).events)
+
+
+def default_rate_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each partner moved the default rate since the earlier book: by its weight and by its own rate."""
+    loans = RawTables(spark, data_dir).loans
+    return rate_change.default_rate_change_drivers(book_as_of(loans, PARTNER_STATUS_BASELINE), current_book(loans))

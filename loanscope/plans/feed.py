@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanscope.functions.exact import pct
-from loanscope.functions.labels import DEFAULTED
+from loanscope.functions.labels import DEFAULTED, OVERDUE
 
 MICROS_PER_SECOND = 1_000_000
 LATE_AFTER_MICROS = 24 * 3600 * MICROS_PER_SECOND
@@ -247,3 +247,22 @@ def daily_new_defaults_trend(events: DataFrame, window_days: int = 7) -> DataFra
     )
     w = Window.orderBy("event_date").rowsBetween(-(window_days - 1), 0)
     return filled.withColumn("avg_7d", F.avg(F.col("defaults").cast("double")).over(w)).orderBy("event_date")
+
+
+def stalled_overdue(events: DataFrame, days: int = 30) -> DataFrame:
+    """Overdue events after which their loan had no other event for ``days`` days.
+
+    ``events`` has one row per event id. The latest event time of all is taken as now, so
+    an alert needs no further event of its own loan. ``alert_time`` is when it became due.
+    """
+    known = timed(events).select("event_id", "loan_id", "loan_status", "event_time").checkpoint()
+    now = known.agg(F.max("event_time")).scalar()
+    order = Window.partitionBy("loan_id").orderBy("event_time", "event_id")
+    alert_time = F.col("event_time") + F.make_dt_interval(F.lit(days))
+    return (
+        known.withColumn("next_time", F.lead("event_time").over(order))
+        .withColumn("alert_time", alert_time)
+        .where((F.col("loan_status") == OVERDUE) & (F.col("alert_time") <= now))
+        .where(F.col("next_time").isNull() | (F.col("next_time") > F.col("alert_time")))
+        .select("event_id", "loan_id", F.col("event_time").alias("overdue_since"), "alert_time")
+    )

@@ -1100,3 +1100,48 @@ FROM shifts JOIN numbered f ON f.p = shifts.p AND f.n = 1
 LEFT JOIN numbered x ON x.p = shifts.p AND x.n = alarm
 LEFT JOIN numbered y ON y.p = shifts.p AND y.n = shift
 """
+
+STALLED_OVERDUE_ALERTS_SQL = """
+WITH firsts AS (
+    SELECT * FROM loan_status_events
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY received_at) = 1
+), timed AS (
+    SELECT *, LEAD(event_time) OVER (PARTITION BY loan_id ORDER BY event_time, event_id) AS next_time
+    FROM firsts WHERE event_time IS NOT NULL
+)
+SELECT event_id, loan_id, event_time AS overdue_since, event_time + INTERVAL 30 DAY AS alert_time
+FROM timed
+WHERE loan_status = 'Overdue' AND (next_time IS NULL OR next_time > event_time + INTERVAL 30 DAY)
+  AND event_time + INTERVAL 30 DAY <= (SELECT MAX(event_time) FROM timed)
+"""
+
+# Effects as quotients of whole numbers, with r0 = d0 / n0 or, without old rows, R0.
+DEFAULT_RATE_CHANGE_DRIVERS_SQL = """
+WITH rows AS (
+    SELECT DISTINCT *, FALSE AS is_new FROM loans WHERE updated_at <= TIMESTAMP '2026-01-01 00:00:00'
+    UNION ALL SELECT DISTINCT *, TRUE FROM loans
+), books AS (
+    SELECT * FROM rows
+    QUALIFY loan_id IS NULL OR ROW_NUMBER() OVER (PARTITION BY is_new, loan_id ORDER BY updated_at DESC) = 1
+), counts AS (
+    SELECT institution_id,
+           COUNT(*) FILTER (NOT is_new)::HUGEINT AS n0, COUNT(*) FILTER (is_new)::HUGEINT AS n1,
+           COUNT(*) FILTER (NOT is_new AND loan_status = 'Defaulted')::HUGEINT AS d0,
+           COUNT(*) FILTER (is_new AND loan_status = 'Defaulted')::HUGEINT AS d1
+    FROM books WHERE disbursement_date IS NOT NULL GROUP BY institution_id
+), totals AS (
+    SELECT *, (SUM(n0) OVER ())::HUGEINT AS a0, (SUM(n1) OVER ())::HUGEINT AS a1, (SUM(d0) OVER ())::HUGEINT AS b0
+    FROM counts
+), rates AS (
+    SELECT *, CASE WHEN n0 = 0 THEN b0 ELSE d0 END AS top, CASE WHEN n0 = 0 THEN a0 ELSE n0 END AS bottom FROM totals
+), quotients AS (
+    SELECT *, (n1 * a0 - n0 * a1) * (top * a0 - b0 * bottom) AS mix, a0 * a1 * bottom * a0 AS mix_by,
+           d1 * bottom - n1 * top AS rate, a1 * bottom AS rate_by
+    FROM rates
+)
+SELECT institution_id, n0::BIGINT AS old_loans, n1::BIGINT AS new_loans,
+       (SIGN(mix) * ((200000000 * ABS(mix) + mix_by) // NULLIF(2 * mix_by, 0)))::DECIMAL(18,0) * 0.000001 AS mix_effect_pct,
+       CASE WHEN a0 > 0 THEN
+       (SIGN(rate) * ((200000000 * ABS(rate) + rate_by) // NULLIF(2 * rate_by, 0)))::DECIMAL(18,0) * 0.000001 END AS rate_effect_pct
+FROM quotients
+"""

@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from loanscope.functions.labels import DEFAULTED
-from loanscope.plans.feed import LATE_AFTER_MICROS, lateness_micros, whole_seconds_floor
+from loanscope.plans.feed import LATE_AFTER_MICROS, lateness_micros, stalled_overdue, whole_seconds_floor
+from loanscope.session import checkpoint_root
 from loanscope.sources.sinks import append_batch, publish, read_appended
 from loanscope.sources.tables import LOANS_SCHEMA, STATUS_EVENTS_SCHEMA
 from loanscope.streaming.upsert import KeyedUpsert
@@ -239,6 +240,39 @@ def late_event_quarantine_result(spark: SparkSession, out_dir: str) -> DataFrame
     return spark.read.parquet(publish(_late_columns(firsts.where(_is_late())), os.path.join(out_dir, "late_quarantine")))
 
 
+# Loans stuck in Overdue
+
+
+def run_stalled_overdue_alerts(
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    file_glob: str = "*.parquet",
+    max_files: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Log each event id's earliest delivery; ``stalled_overdue_alerts_result`` judges the log.
+
+    Events may arrive any time late, which rules out a watermark: it would drop those
+    that disprove an alert.
+    """
+    stream = file_stream(spark, source_dir, STATUS_EVENTS_SCHEMA, file_glob, max_files)
+    writer = stream.writeStream.foreachBatch(first_delivery_sink(out_dir))
+    return _start(writer, checkpoint, available_now, "stalled_overdue_alerts")
+
+
+def stalled_overdue_alerts_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Publish the alerts that stand by now to ``alerts`` and return them.
+
+    Each call raises the alerts that came due since the last one and withdraws those
+    that late events disproved.
+    """
+    checkpoint_root(spark)
+    alerts = stalled_overdue(first_delivery_sink(out_dir).result(spark))
+    return spark.read.parquet(publish(alerts, os.path.join(out_dir, "alerts")))
+
+
 # Defaults per city and day, defaults per partner
 
 CITY_DEFAULT_SCHEMA = T.StructType(

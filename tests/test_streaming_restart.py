@@ -143,3 +143,27 @@ def test_replayed_batch_is_applied_once(spark, scratch):
     sink(spark.createDataFrame([(3, "Closed", 4)], df.schema), 2)
     got = sorted(tuple(r) for r in sink.result(spark).collect())
     assert got == [(1, "Overdue", 2), (2, "Closed", 1), (3, "Active", 5)]
+
+
+def test_stalled_alerts_survive_restart(spark, sf_small, scratch):
+    events = read_table(spark, sf_small, "loan_status_events")
+    _land(_parts(events, 4), os.path.join(scratch, "staged"), list(range(4)), "events")
+    out = _run_twice(spark, streams.run_stalled_overdue_alerts, scratch, "events")
+    alerts = streams.stalled_overdue_alerts_result(spark, out)
+    assert_same_rows(alerts, duck(sf_small), reference_sql.STALLED_OVERDUE_ALERTS_SQL)
+
+
+def test_stalled_alert_is_raised_by_time_and_withdrawn_by_a_late_event(spark, scratch):
+    """Made-up events: loan 1 falls overdue, loan 2 moves time on, then loan 1's payment arrives late."""
+
+    def deliver(event_id, loan_id, status, when):
+        row = (event_id, loan_id, status, when, dt.datetime(2025, 6, event_id), None)
+        spark.createDataFrame([row], STATUS_EVENTS_SCHEMA).write.mode("append").parquet(os.path.join(scratch, "in"))
+        args = (os.path.join(scratch, name) for name in ("in", "out", "ckpt"))
+        streams.run_stalled_overdue_alerts(spark, *args).awaitTermination()
+        return [r.event_id for r in streams.stalled_overdue_alerts_result(spark, os.path.join(scratch, "out")).collect()]
+
+    assert deliver(1, 1, "Overdue", dt.datetime(2025, 1, 1)) == []
+    assert deliver(2, 2, "Active", dt.datetime(2025, 1, 30)) == []
+    assert deliver(3, 2, "Active", dt.datetime(2025, 1, 31)) == [1]
+    assert deliver(4, 1, "Active", dt.datetime(2025, 1, 20)) == []
