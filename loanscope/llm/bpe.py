@@ -20,17 +20,17 @@ import json
 import struct
 import unicodedata
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from operator import itemgetter
 
 import ahocorasick
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from loanscope.llm.text import text_slices
+from loanscope.llm.text import held_in_worker, text_slices
 
 # Words whose encoding a worker remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 # The last symbol of a word is shifted by this much, so it differs from the same symbol inside.
 _LAST = 0x1000
 
@@ -73,8 +73,8 @@ class Vocabulary:
         for n, token in enumerate(ranked):
             self._ending.add_word(self._inner(token), n)
         self._ending.make_automaton()
-        self._apart: dict[tuple[int, int], bool] = {}
-        self._words: dict[str, tuple[bytes, str]] = {}
+        self._apart: dict[int, bool] = {}
+        self._words: dict[str, bytes] = {}
 
     def _inner(self, token: str) -> str:
         """A token as symbols, the word end folded into the last one."""
@@ -89,7 +89,8 @@ class Vocabulary:
         Merges are undone from the latest on; at each step the two tokens that
         touch must not have been merged before the one just undone was made.
         """
-        known = self._apart.get((left, right))
+        pair = left * len(self._id) + right
+        known = self._apart.get(pair)
         if known is not None:
             return known
         a, b, before, apart = left, right, len(self._id), True
@@ -107,7 +108,7 @@ class Vocabulary:
                 before, b = b + 1, self._halves[b][0]  # of equal merges, the left one comes first
         if len(self._apart) >= 4 * REMEMBERED_WORDS:
             self._apart.clear()
-        self._apart[left, right] = apart
+        self._apart[pair] = apart
         return apart
 
     def encode_word(self, word: str) -> list[int]:
@@ -127,39 +128,31 @@ class Vocabulary:
             at -= self._length[last[at]]
         return ids[::-1]
 
-    def _remember(self, word: str) -> tuple[bytes, str]:
+    def _remember(self, word: str) -> bytes:
         ids = self.encode_word(word)
         if len(self._words) >= REMEMBERED_WORDS:
             self._words.clear()
-        found = self._words[word] = struct.pack(f"<{len(ids)}I", *ids), " ".join(map(self.tokens.__getitem__, ids))
+        found = self._words[word] = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
     def encode(self, text: str) -> tuple[bytes, str]:
         """Ids as little-endian 32-bit integers, and the decoded text."""
-        ids, said = [], []
+        ids = []
         for n, part in enumerate(self._special.split(text) if "<|" in text else (text,)):
             if n % 2:
                 ids.append(struct.pack("<I", self._specials[part]))
-                said.append(part)
                 continue
             if not part.isascii():
                 # Characters are lower-cased one by one, so a final sigma is like any other.
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
             for word in self._pieces.findall(part.lower()):
-                found = self._words.get(word) or self._remember(word)
-                ids.append(found[0])
-                said.append(found[1])
-        return b"".join(ids), " ".join(said)
+                ids.append(self._words.get(word) or self._remember(word))
+        packed = b"".join(ids)
+        return packed, self.decode(packed)
 
     def decode(self, ids: bytes) -> str:
         """Text of packed ids: their tokens, special ones too, with spaces between."""
-        return " ".join(self.tokens[i] for (i,) in struct.iter_unpack("<I", ids))
-
-
-@lru_cache(maxsize=2)
-def _vocabulary(definition: str) -> Vocabulary:
-    """The vocabulary, built once in each worker."""
-    return Vocabulary(definition)
+        return " ".join(map(self.tokens.__getitem__, map(itemgetter(0), struct.iter_unpack("<I", ids))))
 
 
 TOKENS = "doc_id bigint, token_ids binary, decoded string"
@@ -168,10 +161,11 @@ DIGESTS = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 str
 
 def _run(docs: DataFrame, vocabulary: str, rows: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
     with open(vocabulary, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        text = file.read()
+    definition, name = docs.sparkSession.sparkContext.broadcast(text), hashlib.sha256(text.encode()).hexdigest()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _vocabulary(definition.value)
+        words = held_in_worker(name, lambda: Vocabulary(definition.value))
         for batch, texts in text_slices(batches):
             yield rows(batch.column("doc_id"), [words.encode(t.decode()) for t in texts])
 

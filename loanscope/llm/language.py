@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanscope.llm.text import id_bucket, text_slices
+from loanscope.llm.text import held_in_worker, id_bucket, text_slices
 from loanscope.session import checkpoint_root
 
 UNKNOWN = "und"
@@ -144,23 +144,12 @@ class _Scorer(dict):
         return self.langs[best], float(share[best] / share.sum())
 
 
-_scorers: dict[str, _Scorer] = {}
-
-
-def _scorer(name: str, model: dict) -> _Scorer:
-    """The scorer of the model in use, built once in each worker."""
-    if name not in _scorers:
-        _scorers.clear()
-        _scorers[name] = _Scorer(model)
-    return _scorers[name]
-
-
 def _predictions(docs: DataFrame, model: dict):
     """A function of Arrow batches that gives slices with their predictions."""
     shipped, name = docs.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
 
     def predict(batches: Iterator[pa.RecordBatch]):
-        scorer = _scorer(name, shipped.value)
+        scorer = held_in_worker(name, lambda: _Scorer(shipped.value))
         for batch, texts in text_slices(batches):
             yield batch, [scorer.predict(t.decode()) for t in texts]
 

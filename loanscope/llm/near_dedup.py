@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanscope.llm.skew import join_results
-from loanscope.llm.text import text_slices
+from loanscope.llm.text import held_in_worker, text_slices
 from loanscope.session import checkpoint_root
 
 SIMILAR_PERCENT = 80
@@ -69,9 +69,6 @@ class _Hashes(dict):
         return value
 
 
-_hashes = _Hashes()
-
-
 def _scramble(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * _MIX
     return x ^ (x >> np.uint64(29))
@@ -86,7 +83,8 @@ def shingles(text: bytes, words: int = SHINGLE_WORDS) -> np.ndarray:
     said = text.lower().split()
     if not said:
         return np.empty(0, np.uint64)
-    hashed = np.fromiter(map(_hashes.__getitem__, said), np.uint64, len(said))
+    hashes = held_in_worker(_Hashes, _Hashes)
+    hashed = np.fromiter(map(hashes.__getitem__, said), np.uint64, len(said))
     size = min(words, len(hashed))
     rows = len(hashed) - size + 1
     value = np.full(rows, size, np.uint64)

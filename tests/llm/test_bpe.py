@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import os
 import struct
+import weakref
 
 import pytest
 from tokenizers import Tokenizer
 
 from loanscope.llm.bpe import Vocabulary, encode_documents, token_digests
+from loanscope.llm.text import held_in_worker
 
 # Made-up texts with special tokens, contractions, joined characters and case oddities.
 TRICKY = [
@@ -48,3 +50,13 @@ def test_decoding_packed_ids(odd_docs, path):
 
 def test_empty_table(no_docs, path):
     assert token_digests(no_docs, path).count() == 0
+
+
+def test_a_worker_holds_the_memory_of_one_operator():
+    class Model:
+        pass
+
+    first = weakref.ref(held_in_worker("first", Model))
+    assert held_in_worker("first", Model) is first()
+    held_in_worker("second", Model)
+    assert first() is None
