@@ -84,3 +84,9 @@ def test_as_of_lookup_takes_the_pair_join_when_no_key_has_many_versions(spark, s
     # Borrowers here have one to three versions, so the sequence path is not planned.
     plan = plan_text(jobs.customer_profile_at_loan_snapshot(spark, sf_tiny))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_overdue_months_are_not_gathered_again(spark, sf_tiny):
+    # A loan can stay overdue for years, so there are many more months than events.
+    plan = plan_text(jobs.overdue_days_by_month(spark, sf_tiny))
+    assert "lead(" in plan and not re.search(r"Aggregate\(keys=\[loan_id", plan)
