@@ -6,6 +6,8 @@ cluster centres, a coefficient vector) ever reach the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -22,6 +24,8 @@ from loanscope.session import checkpoint_root
 SEGMENT_FEATURES = ("f_score", "f_income", "f_exposure")
 # A borrower changes cluster only for a mean that is closer by more than this.
 CLOSER = 1e-9
+# How many times their last move the centres are expected to go on at most.
+DRIFT = 16
 
 # Lookup tables (per partner, per city) at or below this many rows are broadcast.
 ENCODING_BROADCAST_ROWS = 2_000_000
@@ -50,17 +54,29 @@ def _sq_distance(center: list[float]) -> Column:
     return sum(((F.col(f) - F.lit(c)) ** 2 for f, c in zip(SEGMENT_FEATURES, center)), F.lit(0.0))
 
 
+def _distances(centers: list[list[float] | None]) -> Column:
+    """``d`` (squared distance) and ``j`` of every centre."""
+    return F.array(*[F.struct(_sq_distance(c).alias("d"), F.lit(j).alias("j")) for j, c in enumerate(centers) if c])
+
+
 def _nearest(centers: list[list[float] | None]) -> Column:
-    """``d`` (squared distance) and ``j`` of the nearest centre, the first on ties."""
-    placed = [F.struct(_sq_distance(c).alias("d"), F.lit(j).alias("j")) for j, c in enumerate(centers) if c]
-    return F.array_min(F.array(*placed))
+    """``d`` and ``j`` of the nearest centre, the first on ties."""
+    return F.array_min(_distances(centers))
+
+
+def _sums(points: DataFrame, *more: Column) -> dict[int, list[float]]:
+    """Size and feature sums of every cluster that has borrowers, then ``more`` aggregates."""
+    rows = points.groupBy("cluster").agg(F.count(F.lit(1)), *[F.sum(f) for f in SEGMENT_FEATURES], *more).collect()
+    return {r[0]: list(r[1:]) for r in rows}
 
 
-def _means(points: DataFrame, k: int) -> list[list[float] | None]:
-    """Mean of every cluster; None for an empty one."""
-    rows = points.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in SEGMENT_FEATURES]).collect()
-    by_id = {r["cluster"]: [r[f] for f in SEGMENT_FEATURES] for r in rows}
-    return [by_id.get(j) for j in range(k)]
+def _means(k: int, *parts: dict[int, list[float]]) -> list[list[float] | None]:
+    """Mean of every cluster over all ``parts`` of its sums; None for an empty one."""
+    means: list[list[float] | None] = []
+    for j in range(k):
+        size, *sums = map(sum, zip(*[p[j] for p in parts if j in p])) if any(j in p for p in parts) else [0]
+        means.append([s / size for s in sums] if size else None)
+    return means
 
 
 def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
@@ -81,31 +97,44 @@ def settle_clusters(points: DataFrame, k: int) -> DataFrame:
     """``points`` with ``cluster`` moved until none is closer to another cluster's mean.
 
     A borrower moves when another mean is closer by more than ``CLOSER``. Every
-    move shortens the distances as a whole, so the rounds come to an end. An empty
+    round shortens the distances as a whole, so the rounds come to an end. An empty
     cluster starts again at the borrower farthest from its mean; it stays empty
-    only if no borrower is away from its mean. Each round is one distributed pass,
-    checkpointed to cut the lineage.
+    only if no borrower is away from its mean.
+
+    Borrowers much closer to their own centre than to any other can't move while the
+    centres stay near where they are. They are summed up once, and the rounds go
+    over the others only, until a centre has gone too far. ``points`` is read several
+    times.
     """
-    points = points.checkpoint()
+    centers = _restarted(points, _means(k, _sums(points)))
+    if not any(centers):
+        return points
     while True:
-        centers = _means(points, k)
-        own = _sq_distance_to_own(points, centers)
-        if None in centers:
-            far = points.agg(F.max_by(F.struct(*SEGMENT_FEATURES), own).alias("at"), F.max(own).alias("d")).first()
-            if far["d"] is None:
-                return points
-            if far["d"] > CLOSER**2:
-                centers[centers.index(None)] = list(far["at"])
-        near = points.withColumn("_own", own).withColumn("_near", _nearest(centers))
-        moves = F.sqrt("_near.d") + F.lit(CLOSER) < F.sqrt("_own")
-        moved = near.withColumn("_to", F.when(moves, F.col("_near.j")).otherwise(F.col("cluster"))).checkpoint()
-        settled = moved.where(F.col("_to") != F.col("cluster")).isEmpty()
-        points = moved.withColumn("cluster", F.col("_to")).drop("_own", "_near", "_to")
-        if settled:
-            return points
-
-
-def _sq_distance_to_own(points: DataFrame, centers: list[list[float] | None]) -> Column:
+        placed = points.withColumn("cluster", _nearest(centers)["j"])
+        means = _restarted(placed, _means(k, _sums(placed)))
+        reach = DRIFT * _farthest_move(centers, means)
+        # Two centres may each come or go by ``reach``.
+        by = F.sort_array(_distances(centers))
+        lead = F.sqrt(F.get(by, F.lit(1))["d"]) - F.sqrt(F.get(by, F.lit(0))["d"])
+        split = placed.withColumn("_firm", F.coalesce(lead > 2 * reach + CLOSER, F.lit(True)))
+        firm = _sums(split.where("_firm"))
+        loose = split.where(~F.col("_firm")).select(*SEGMENT_FEATURES).checkpoint()
+        start, before, centers = centers, centers, means
+        while _farthest_move(start, centers) <= reach:
+            # The labels that gave these centres are judged by them.
+            near = loose.withColumn("cluster", _nearest(before)["j"]).withColumn("_near", _nearest(centers))
+            moves = F.sqrt("_near.d") + F.lit(CLOSER) < F.sqrt(_sq_distance_to_own(centers))
+            judged = near.withColumn("_moves", moves).withColumn("cluster", F.col("_near.j"))
+            found = _sums(judged, F.count_if("_moves"))
+            if not any(moved for *_, moved in found.values()):
+                return points.withColumn("cluster", _nearest(before)["j"])
+            means = _means(k, firm, {j: sums[:-1] for j, sums in found.items()})
+            if None in means:
+                break
+            before, centers = centers, means
+
+
+def _sq_distance_to_own(centers: list[list[float] | None]) -> Column:
     expr = F.lit(0.0)
     for j, c in enumerate(centers):
         if c is not None:
@@ -113,6 +142,23 @@ def _sq_distance_to_own(points: DataFrame, centers: list[list[float] | None]) ->
     return expr
 
 
+def _restarted(points: DataFrame, centers: list[list[float] | None]) -> list[list[float] | None]:
+    """``centers`` with the first empty one at the borrower farthest from its own, if any is away from it."""
+    if None not in centers or not any(centers):
+        return centers
+    own = _sq_distance_to_own(centers)
+    far = points.agg(F.max_by(F.struct(*SEGMENT_FEATURES), own).alias("at"), F.max(own).alias("d")).first()
+    if far["d"] <= CLOSER**2:
+        return centers
+    empty = centers.index(None)
+    return [*centers[:empty], list(far["at"]), *centers[empty + 1 :]]
+
+
+def _farthest_move(old: list[list[float] | None], new: list[list[float] | None]) -> float:
+    """Longest way of a centre from ``old`` to ``new``; endless if one appears or vanishes."""
+    return max(0.0 if a == b else math.dist(a, b) if a and b else math.inf for a, b in zip(old, new, strict=True))
+
+
 # Default probability
 
 

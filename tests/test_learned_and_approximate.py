@@ -41,6 +41,22 @@ def test_clusters_settle_from_a_poor_start(spark):
     assert all((own <= (pdf["f_score"] - m).abs() + 1e-9).all() for m in means)
 
 
+def test_rounds_leave_out_borrowers_deep_inside_their_cluster(spark, monkeypatch):
+    # Made-up points: two crowds far apart and a few between them, one of those in the wrong cluster.
+    at = [i / 1e5 for i in range(100)] + [10 + i / 1e5 for i in range(100)] + [4.99, 5.0, 5.02]
+    rows = [(i, x, 0.0, 0.0, int(x > 5.01)) for i, x in enumerate(at)]
+    points = spark.createDataFrame(rows, "customer_id long, f_score double, f_income double, f_exposure double, cluster int")
+    written, checkpoint = [], type(points).checkpoint
+
+    def counted(frame, *args, **kwargs):
+        written.append(frame.count())
+        return checkpoint(frame, *args, **kwargs)
+
+    monkeypatch.setattr(type(points), "checkpoint", counted)
+    assert models.settle_clusters(points, 2).count() == len(rows)
+    assert max(written) <= 3
+
+
 def test_fewer_different_points_than_clusters(spark):
     rows = [(i, float(i % 2), 0.0, 0.0, 0) for i in range(10)]
     points = spark.createDataFrame(rows, "customer_id long, f_score double, f_income double, f_exposure double, cluster int")
