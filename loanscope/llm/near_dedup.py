@@ -9,9 +9,11 @@ what links connect.
    are folded into an odd sketch, a bitmap in which each sample flips one bit. The
    population count of two sketches' XOR estimates high similarities precisely.
 2. Equal sets are one node from then on, however many copies there are.
-3. In every band, each node is paired with the band's smallest node: as many
-   pairs as nodes, not all pairs. Pairs whose sketches are far apart are dropped,
-   the others are compared on their full sets, and links form components.
+3. In every band, each node is paired with the band's most central node, the one
+   that meets the most others over all its bands: as many pairs as nodes, not all
+   pairs. Edited copies of one text resemble that text more than each other, so few
+   are left over. Pairs whose sketches are far apart are dropped, the others are
+   compared on their full sets, and links form components.
 4. Where a band still holds several components, its nodes are joined on their
    rarest shingles. Two sets as similar as asked for always share one of the
    rarest fifth, in whatever order rarity is measured, so this finds every link
@@ -265,20 +267,27 @@ def find_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFra
     )
     nodes = sets.filter(F.col("node").isNotNull())
 
-    # The nodes of every band that has more than one, with the band's smallest node.
+    # The nodes of every band that has more than one, with the band's most central node.
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    shared = (
-        banded.groupBy("band").agg(F.min("node").alias("lead"), F.count(F.lit(1)).alias("size"))
-        .filter(F.col("size") > 1)
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > 1).checkpoint()
+    met_by = (
+        join_results(banded, shared, "band", "size")
+        .groupBy("node")
+        .agg(F.sum("size").alias("meets"), F.collect_list("band").alias("bands"))
+        .select("node", "meets", F.explode("bands").alias("band"))
         .checkpoint()
     )
-    members = join_results(banded, shared, "band", "size").checkpoint()
+    central = F.max_by("node", F.struct("meets", "node")).alias("lead")
+    leads = met_by.groupBy("band").agg(central, F.count(F.lit(1)).alias("size")).checkpoint()
+    members = join_results(met_by.drop("meets"), leads, "band", "size").checkpoint()
     sketches = nodes.select("node", "sketch", "n")
 
     def with_sketch(pairs: DataFrame, end: str) -> DataFrame:
         return pairs.join(sketches.select(*[F.col(c).alias(n) for c, n in (("node", end), ("sketch", f"sketch_{end}"), ("n", f"n_{end}"))]), end)
 
-    pairs = members.filter(F.col("node") != F.col("lead")).select(F.col("lead").alias("a"), F.col("node").alias("b"))
+    pairs = members.filter(F.col("node") != F.col("lead")).select(
+        F.least("lead", "node").alias("a"), F.greatest("lead", "node").alias("b")
+    )
     near = with_sketch(with_sketch(pairs.distinct(), "b"), "a").filter(
         ~_far_apart("sketch_a", "sketch_b", F.col("n_a") + F.col("n_b"))
     )

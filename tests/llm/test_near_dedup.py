@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from loanscope.llm import near_dedup
 from loanscope.llm.near_dedup import connected, drop_near_duplicates, far_limit, find_near_duplicates, shingles, signature
 
 
@@ -76,6 +77,19 @@ def test_scattered_edits_are_no_near_copy_unless_word_pairs_are_compared(spark):
     assert {r.doc_id for r in drop_near_duplicates(docs, words=2).collect()} == {1}
 
 
+def test_edited_copies_are_linked_through_their_common_text(spark, monkeypatch):
+    """Made-up copies that resemble only the text they come from need no second search, whatever their ids."""
+    base = [f"w{k}" for k in range(150)]
+    rows = [(60, " ".join(base))]
+    for k in range(60):
+        rows.append((k, " ".join(f"new{k}" if at in (k + 5, k + 75) else w for at, w in enumerate(base))))
+    searches = []
+    monkeypatch.setattr(near_dedup, "connected", lambda links: searches.append(1) or connected(links))
+    got = find_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.component_id for r in got} == {0} and len(got) == 61
+    assert len(searches) == 1
+
+
 def test_long_chain_is_one_component(spark):
     order = np.random.default_rng(1).permutation(300).tolist()
     links = spark.createDataFrame(list(zip(order, order[1:], strict=False)), "a bigint, b bigint")
