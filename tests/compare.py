@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-RAW_TABLES = ("loans", "customers", "institutions", "dim_city", "dim_state", "loan_status_events")
+RAW_TABLES = ("loans", "customers", "institutions", "dim_city", "dim_state", "loan_status_events", "documents")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -75,8 +75,12 @@ def test_borrower_scan_reads_only_needed_columns(spark, sf_tiny):
 @pytest.mark.parametrize(
     "name", ["status_transition_matrix", "cure_rate_by_month", "roll_rate_by_month", "customer_history_scd2"]
 )
-def test_next_rows_come_from_one_window_per_key(spark, sf_tiny, name):
-    plan = plan_text(getattr(jobs, name)(spark, sf_tiny))
+def test_next_rows_come_from_one_window_per_key(spark, sf_tiny, monkeypatch, name):
+    # A published table is read back as a plain scan, so the plan that wrote it counts too.
+    published, publish = [], jobs.publish
+    monkeypatch.setattr(jobs, "publish", lambda table, folder: published.append(table) or publish(table, folder))
+    result = getattr(jobs, name)(spark, sf_tiny)
+    plan = "\n".join(plan_text(table) for table in (*published, result))
     assert "lead(" in plan and "Join" not in plan
 
 
