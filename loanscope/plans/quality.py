loan_data_quality_profile: count each column on its own

Symptom: On large tables the profile spilled tens of times its input while counting distinct values.
Evidence: All distinct counts of a table shared one aggregation, so every row was copied once per column and a task held the wide keys of all columns together.
Fix: One aggregation per column, which reads only that column and holds only its distinct values.
Effect: at 1 GB of input CPU 1374 -> 508 s, shuffle 1.30 -> 1.20 GB, spill 1.51 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 51 -> 3 s, peak JVM execution memory of a task 839 -> 168 MB; at 6 GB of input CPU 4945 -> 1950 s, shuffle 7.37 -> 7.03 GB, spill 12.51 -> 1.09 GB, read 6.56 -> 6.61 GB, longest task 49 -> 17 s, peak JVM execution memory of a task 1376 -> 772 MB; with hot keys, at 1 GB of input CPU 964 -> 534 s, shuffle 1.28 -> 1.19 GB, spill 1.46 -> 0.00 GB, read 1.09 -> 1.10 GB, longest task 29 -> 4 s, peak JVM execution memory of a task 1007 -> 168 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanscope.functions.labels import STATUSES
@@ -110,31 +110,26 @@ def namesake_institutions(institutions: DataFrame) -> DataFrame:
     return m.where(F.col("ids") >= 2).orderBy("name_key")
 
 
-def column_profile(table_name: str, df: DataFrame) -> DataFrame:
-    """Row, null and distinct counts of every column of one table, one row per column.
-
-    One aggregation pass per table; the per-column results are unpacked from
-    the single aggregate row with ``inline``.
-    """
-    aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count(F.col(f"`{c}`")).alias(f"_nn{i}"))
-        aggs.append(F.count_distinct(F.col(f"`{c}`")).alias(f"_d{i}"))
-    one = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(c).alias("column_name"),
-            F.col("_rows").alias("row_count"),
-            (F.col("_rows") - F.col(f"_nn{i}")).alias("null_count"),
-            F.col(f"_d{i}").alias("distinct_count"),
-        )
-        for i, c in enumerate(df.columns)
-    ]
-    return one.select(F.inline(F.array(*entries)))
+def column_profile(table_name: str, df: DataFrame, column: str) -> DataFrame:
+    """Row, null and distinct counts of one column of a table, as one row."""
+    value = F.col(f"`{column}`")
+    rows = F.count(F.lit(1))
+    return df.select(value).agg(
+        F.lit(table_name).alias("table_name"),
+        F.lit(column).alias("column_name"),
+        rows.alias("row_count"),
+        (rows - F.count(value)).alias("null_count"),
+        F.count_distinct(value).alias("distinct_count"),
+    )
 
 
 def loan_data_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Row, null and distinct counts for every column of every given raw table."""
-    parts = [column_profile(name, df) for name, df in tables.items()]
+    """Row, null and distinct counts for every column of every given raw table.
+
+    Each column is counted on its own, so a task holds the distinct values of one
+    column only. Distinct counts of several columns in one aggregation would copy
+    every row once per column and hold the values of all of them together. A table
+    is read once per column, so it is best stored by column.
+    """
+    parts = [column_profile(name, df, c) for name, df in tables.items() for c in df.columns]
     return reduce(DataFrame.unionByName, parts).orderBy("table_name", "column_name")

@@ -268,3 +268,20 @@ def test_roll_rates_follow_each_loan_in_time_order(spark):
     events = spark.createDataFrame(rows, STATUS_EVENTS_SCHEMA)
     got = {(r["from_status"], r["events"], r["rolled_forward"]) for r in roll_rate_by_month(events).collect()}
     assert got == {("Active", 2, 1), ("Overdue", 2, 1)}
+
+
+def test_profile_counts_nulls_repeated_rows_and_empty_tables(spark):
+    from loanscope.plans.quality import loan_data_quality_profile
+
+    nan = float("nan")
+    rows = [(1, "a", nan), (1, "a", nan), (2, "A", 0.0), (3, None, -0.0), (None, None, None)]
+    table = spark.createDataFrame(rows, "id int, `the name` string, x double")
+    got = [tuple(r) for r in loan_data_quality_profile({"t": table, "none": table.limit(0)}).collect()]
+    assert got == [
+        ("none", "id", 0, 0, 0),
+        ("none", "the name", 0, 0, 0),
+        ("none", "x", 0, 0, 0),
+        ("t", "id", 5, 1, 3),
+        ("t", "the name", 5, 2, 2),
+        ("t", "x", 5, 1, 2),
+    ]

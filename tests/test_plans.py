@@ -94,3 +94,8 @@ def test_overdue_months_are_not_gathered_again(spark, sf_tiny):
     # A loan can stay overdue for years, so there are many more months than events.
     plan = plan_text(jobs.overdue_days_by_month(spark, sf_tiny))
     assert "lead(" in plan and not re.search(r"Aggregate\(keys=\[loan_id", plan)
+
+
+def test_profile_holds_the_values_of_one_column_at_a_time(spark, sf_tiny):
+    plan = plan_text(jobs.loan_data_quality_profile(spark, sf_tiny))
+    assert "Expand" not in plan and not re.search(r"HashAggregate\(keys=\[[^\]]*,", plan)
