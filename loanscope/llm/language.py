op2_language_id: score unknown words together

Symptom: Language identification spent most of its CPU time in the Python workers.
Evidence: A profile of the scorer put three quarters of the time into words that the model doesn't know, each averaged by several small numpy calls of its own.
Fix: The n-grams of unknown words are looked up once each and averaged for many words in one numpy call. Scores are the same to the last bit.
Effect: at 0.6 GB of input CPU 920 -> 574 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 61 -> 32 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 6711 -> 3689 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 176 -> 82 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 437 -> 304 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -33,6 +33,8 @@ TRAINING_DOCS = 3_000
 MODEL_WORDS, MODEL_NGRAMS = 20_000, 40_000
 # Words that a worker remembers beside those of the model; the memory is emptied when full.
 REMEMBERED_WORDS = 200_000
+# Unknown words are scored together once this many of their n-grams wait.
+WAITING_NGRAMS = 4_096
 
 _letters = regex.compile(r"\p{L}+")
 
@@ -101,7 +103,9 @@ class _Scorer(dict):
     def __init__(self, model: dict):
         super().__init__()
         self.langs = model["langs"]
-        self._ngrams = dict(zip(model["ngrams"], self._logs(model["ngrams"]), strict=True))
+        self._ngram_rows = self._logs(model["ngrams"])
+        self._ngrams = {ngram: i for i, ngram in enumerate(model["ngrams"]) if ngram != " "}
+        self._waiting, self._sizes = [], []
         rows = self._logs(model["words"])
         self._known = len(rows)
         self.rows = np.vstack([rows, np.zeros((REMEMBERED_WORDS, len(self.langs)))])
@@ -114,19 +118,28 @@ class _Scorer(dict):
         return np.log(counts / counts.sum(axis=0))
 
     def __missing__(self, word: str) -> int:
-        row = len(self)
+        """The row of a word outside the model, which ``_fill_rows`` fills from its n-grams."""
         padded = f" {word} "
         for size in range(LONGEST, 0, -1):
-            grams = (padded[i : i + size] for i in range(len(padded) - size + 1))
-            found = [self._ngrams[g] for g in grams if g in self._ngrams and g != " "]
+            grams = [padded[i : i + size] for i in range(len(padded) - size + 1)]
+            found = [row for row in map(self._ngrams.get, grams) if row is not None]
             if found:
-                self.rows[row] = np.mean(found, axis=0)
                 break
-        else:
-            self.rows[row] = 0.0
-        self[word] = row
+        self._waiting += found
+        self._sizes.append(len(found))
+        row = self[word] = len(self)
+        if len(self._waiting) >= WAITING_NGRAMS:
+            self._fill_rows()
         return row
 
+    def _fill_rows(self) -> None:
+        """Give the newest words the means of their n-grams' rows; 0 without a known n-gram."""
+        new = len(self._sizes)
+        sums = np.zeros((new, len(self.langs)))
+        np.add.at(sums, np.repeat(np.arange(new), self._sizes), self._ngram_rows[self._waiting])
+        self.rows[len(self) - new : len(self)] = sums / np.maximum(self._sizes, 1)[:, None]
+        self._waiting, self._sizes = [], []
+
     def predict(self, text: str) -> tuple[str, float]:
         """Language and its share of the likelihood; ``UNKNOWN`` without a letter or a model."""
         words = _letters.findall(text.lower())
@@ -138,7 +151,10 @@ class _Scorer(dict):
                 self.clear()
                 self.update(self._words)
             part = words[start : start + REMEMBERED_WORDS // 2]
-            total += self.rows[np.fromiter(map(self.__getitem__, part), np.int64, len(part))].sum(axis=0)
+            rows = np.fromiter(map(self.__getitem__, part), np.int64, len(part))
+            if self._sizes:
+                self._fill_rows()
+            total += self.rows[rows].sum(axis=0)
         share = np.exp(total - total.max())
         best = int(share.argmax())
         return self.langs[best], float(share[best] / share.sum())

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
+import pytest
 from pyspark.sql import functions as F
 
+from loanscope.llm import language
 from loanscope.llm.language import UNKNOWN, held_out_languages, identify_languages, keep_identified, learn_languages
 from loanscope.llm.quality_model import held_out_quality
 from loanscope.llm.text import read_corpus_table
@@ -51,3 +55,28 @@ def test_small_language_is_learned_beside_a_large_one(spark):
 def test_all_documents_stay_when_no_language_is_known(odd_docs, odd_texts):
     unmarked = odd_docs.withColumn("lang", F.lit(None).cast("string"))
     assert keep_identified(unmarked, learn_languages(unmarked)).count() == len(odd_texts)
+
+
+def test_unknown_words_are_scored_together_from_their_longest_ngrams(monkeypatch):
+    # Made-up counts of one word and some n-grams in two languages.
+    words = {"ab": {"aa": 9, "bb": 1}}
+    ngrams = {" ": {"aa": 50}, "kuus": {"bb": 4}, "uusi": {"aa": 1, "bb": 3}, "k": {"aa": 7}, "o": {"aa": 2, "bb": 5}}
+    fills, fill = [], language._Scorer._fill_rows
+    monkeypatch.setattr(language._Scorer, "_fill_rows", lambda self: fills.append(len(self._sizes)) or fill(self))
+    scorer = language._Scorer({"words": words, "ngrams": ngrams, "langs": ["aa", "bb"]})
+
+    def logs(terms, term, lang):
+        total = sum(by.get(lang, 0) + 0.5 for by in terms.values())
+        return math.log((terms[term].get(lang, 0) + 0.5) / total)
+
+    def likelihood(lang):
+        kuusi = (logs(ngrams, "kuus", lang) + logs(ngrams, "uusi", lang)) / 2
+        oko = (2 * logs(ngrams, "o", lang) + logs(ngrams, "k", lang)) / 3
+        return logs(words, "ab", lang) + 2 * kuusi + oko  # no n-gram of "xyz" is known
+
+    aa, bb = math.exp(likelihood("aa")), math.exp(likelihood("bb"))
+    for _ in range(2):
+        lang, share = scorer.predict("Kuusi ab 12 oko xyz kuusi")
+        assert lang == "bb" and share == pytest.approx(bb / (aa + bb))
+    assert fills == [3]
+    assert scorer.predict("xyz") == ("aa", 0.5)
