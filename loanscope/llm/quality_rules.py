op7_quality_rules: count only words that can be common

Symptom: Finding the few common words of each language sent nearly every distinct word of the corpus through the shuffle and into a checkpoint.
Evidence: On 0.10 GB, 3.7 million (language, word) rows were shuffled to keep about twenty words.
Fix: Words are first counted in 4,096 hash groups per language. A common word makes its group at least as frequent as itself, so only words of frequent groups are counted one by one. The result is exact; the texts are read once more.
Effect: at 0.6 GB of input CPU 782 -> 722 s, shuffle 0.26 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.82 GB, longest task 37 -> 48 s, peak JVM execution memory of a task 134 -> 67 MB; at 6 GB of input CPU 6043 -> 5271 s, shuffle 1.83 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 18.17 GB, longest task 143 -> 88 s, peak JVM execution memory of a task 235 -> 67 MB; with hot keys, at 0.6 GB of input CPU 412 -> 356 s, shuffle 0.11 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.56 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 84 -> 34 MB.

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanscope.llm.text import WORD, text_or_empty
@@ -26,6 +26,8 @@ from loanscope.session import checkpoint_root
 LANGUAGE_DOCS, LANGUAGE_SHARE = 30, 0.001
 # Share of a language's words from which a word is a common one: at most a hundred words each.
 COMMON_SHARE = 0.01
+# Words are first counted in this many groups per language.
+WORD_GROUPS = 4_096
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -73,19 +75,31 @@ def reference_languages(docs: DataFrame) -> list[str]:
 
 
 def common_words(docs: DataFrame, languages: list[str]) -> list[str]:
-    """Words that make up at least ``COMMON_SHARE`` of the words of one of ``languages``."""
-    words = F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
-    counted = (
+    """Words that make up at least ``COMMON_SHARE`` of the words of one of ``languages``.
+
+    Nearly all distinct words are rare, so they are not all counted. A common word
+    makes its group, dealt by a hash, at least as frequent as itself. Only words of
+    such groups, at most a hundred per language, are counted one by one.
+    """
+    words = (
         docs.filter(F.col("lang").isin(languages))
-        .select("lang", words.alias("word"))
-        .groupBy("lang", "word")
+        .select("lang", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
+        .withColumn("group", F.pmod(F.xxhash64("word"), F.lit(WORD_GROUPS)))
+    )
+    common = F.col("n") >= COMMON_SHARE * F.col("all")
+    groups = (
+        words.groupBy("lang", "group")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("all", F.sum("n").over(Window.partitionBy("lang")))
+        .filter(common)
+        .select("lang", "group", "all")
+    )
+    counted = (
+        words.join(F.broadcast(groups), ["lang", "group"])
+        .groupBy("lang", "word", "all")
         .agg(F.count(F.lit(1)).alias("n"))
-        .checkpoint()
     )
-    totals = {r.lang: r.n for r in counted.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    often = [(F.col("lang") == lang) & (F.col("n") >= COMMON_SHARE * n) for lang, n in totals.items()]
-    found = counted.filter(reduce(Column.__or__, often, F.lit(False))).select("word").distinct()
-    return sorted(r.word for r in found.collect())
+    return sorted(r.word for r in counted.filter(common).select("word").distinct().collect())
 
 
 def measure(docs: DataFrame, common: list[str]) -> DataFrame:

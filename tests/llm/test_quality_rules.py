@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from loanscope.llm import quality_rules
 from loanscope.llm.quality_rules import common_words, judge_quality, reference_languages
 
 
@@ -104,5 +105,28 @@ def test_distances_match_plain_python(spark):
     assert got[901].kept  # a language with too few documents to compare with
 
 
+@pytest.mark.parametrize("groups", [1, 4_096])
+def test_common_words_are_found_without_counting_rare_ones(spark, monkeypatch, groups):
+    # Made-up texts: one word just common enough, one just too rare, and rare ones; a null text and a repeated row.
+    rare = " ".join(f"w{i}" for i in range(970))
+    rows = [
+        (1, f"{'edge ' * 10}{'below ' * 9}{'often ' * 11}{rare}", "xx"),
+        (2, None, "xx"),
+        (3, "below edge", "yy"),
+        (3, "below edge", "yy"),
+        (4, "other words", None),
+        (5, "more words", "zz"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    monkeypatch.setattr(quality_rules, "WORD_GROUPS", groups)
+    plans, frame = [], type(docs)
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: plans.append(df._jdf.queryExecution().toString()) or collect(df))
+    assert common_words(docs, ["xx"]) == ["edge", "often"]
+    assert common_words(docs, ["xx", "yy"]) == ["below", "edge", "often"]
+    assert common_words(docs, []) == []
+    assert "BroadcastHashJoin [lang" in plans[0]
+
+
 def test_empty_table(no_docs):
     assert judge_quality(no_docs).count() == 0
